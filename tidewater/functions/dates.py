@@ -13,7 +13,7 @@ _ISO_DATETIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}
 
 def safe_parse_date(text: Column) -> Column:
     """Text 'yyyy-M-d' naming a real calendar date -> DATE; anything else -> NULL, never an error."""
-    return F.when(text.rlike(_LOOSE_DATE), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(text.rlike(_LOOSE_DATE), F.try_to_date(text, "yyyy-M-d"))
 
 
 def year_month_label(day: Column) -> Column:

@@ -32,13 +32,25 @@ def field(record: Column, name: str) -> Column:
     return F.try_variant_get(record, f"$['{name}']", "variant")
 
 
-def kind(v: Column) -> Column:
+class Typed:
+    """A variant value together with its schema string, so the schema is computed once per value."""
+
+    def __init__(self, value: Column, schema: Column | None = None):
+        self.value = value
+        self.schema = schema if schema is not None else F.schema_of_variant(value)
+
+
+def kind(v) -> Column:
     """Schema of a variant value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, OBJECT<..>, ARRAY<..>."""
-    return F.schema_of_variant(v)
+    return v.schema if isinstance(v, Typed) else F.schema_of_variant(v)
+
+
+def raw(v) -> Column:
+    return v.value if isinstance(v, Typed) else v
 
 
-def is_null(v: Column) -> Column:
-    return F.coalesce(F.is_variant_null(v), F.lit(False))
+def is_null(v) -> Column:
+    return F.coalesce(kind(v) == "VOID", F.lit(False))
 
 
 def is_string(v: Column) -> Column:
@@ -67,7 +79,7 @@ def _is_number(v: Column) -> Column:
 
 def as_text(v: Column) -> Column:
     """A string value as its text; other values as their JSON text; absent stays NULL."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
+    return F.when(is_string(v), F.try_variant_get(raw(v), "$", "string")).otherwise(F.to_json(raw(v)))
 
 
 def _result(value: Column, error: Column) -> tuple[Column, Column]:
@@ -77,28 +89,28 @@ def _result(value: Column, error: Column) -> tuple[Column, Column]:
 def coerce_string(v: Column, nullable: bool = True, required: bool = False) -> tuple[Column, Column]:
     """JSON strings only; numbers, booleans and containers are rejected."""
     error = (
-        F.when(v.isNull(), F.lit(MISSING) if required else F.lit(None))
+        F.when(raw(v).isNull(), F.lit(MISSING) if required else F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(~is_string(v), F.lit(TYPE))
     )
-    return _result(F.try_variant_get(v, "$", "string"), error)
+    return _result(F.try_variant_get(raw(v), "$", "string"), error)
 
 
 def coerce_long(v: Column, nullable: bool = True, required: bool = False) -> tuple[Column, Column]:
     """Integers, numbers with zero fraction, decimal integer text and booleans; 5.5 and other text fail."""
-    text = F.try_variant_get(v, "$", "string")
-    dbl = F.try_variant_get(v, "$", "double")
+    text = F.try_variant_get(raw(v), "$", "string")
+    dbl = F.try_variant_get(raw(v), "$", "double")
     from_double = F.when(
         (dbl == F.floor(dbl)) & (F.abs(dbl) < F.lit(9.2e18)), dbl.cast("long")
     )
     value = (
-        F.when(is_bool(v), F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("long"))
-        .when(_is_integral(v), F.try_variant_get(v, "$", "long"))
+        F.when(is_bool(v), F.when(F.try_variant_get(raw(v), "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("long"))
+        .when(_is_integral(v), F.try_variant_get(raw(v), "$", "long"))
         .when(_is_number(v), from_double)
         .when(is_string(v) & text.rlike(_INT_TEXT), F.trim(text).try_cast("long"))
     )
     error = (
-        F.when(v.isNull(), F.lit(MISSING) if required else F.lit(None))
+        F.when(raw(v).isNull(), F.lit(MISSING) if required else F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(~(is_bool(v) | _is_number(v) | is_string(v)), F.lit(TYPE))
         .when(value.isNull(), F.lit(PARSE))
@@ -108,14 +120,14 @@ def coerce_long(v: Column, nullable: bool = True, required: bool = False) -> tup
 
 def coerce_double(v: Column, nullable: bool = True) -> tuple[Column, Column]:
     """Numbers, numeric text and booleans; '' and other text fail."""
-    text = F.try_variant_get(v, "$", "string")
+    text = F.try_variant_get(raw(v), "$", "string")
     value = (
-        F.when(is_bool(v), F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when(_is_number(v), F.try_variant_get(v, "$", "double"))
+        F.when(is_bool(v), F.when(F.try_variant_get(raw(v), "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(_is_number(v), F.try_variant_get(raw(v), "$", "double"))
         .when(is_string(v) & text.rlike(_FLOAT_TEXT), F.trim(text).try_cast("double"))
     )
     error = (
-        F.when(v.isNull(), F.lit(None))
+        F.when(raw(v).isNull(), F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(~(is_bool(v) | _is_number(v) | is_string(v)), F.lit(TYPE))
         .when(value.isNull(), F.lit(PARSE))
@@ -125,17 +137,17 @@ def coerce_double(v: Column, nullable: bool = True) -> tuple[Column, Column]:
 
 def coerce_bool(v: Column, nullable: bool = True) -> tuple[Column, Column]:
     """Booleans, the numbers 0 and 1, and the words true/false/t/f/yes/no/y/n/on/off/1/0 in any case."""
-    word = F.lower(F.try_variant_get(v, "$", "string"))
-    num = F.try_variant_get(v, "$", "double")
+    word = F.lower(F.try_variant_get(raw(v), "$", "string"))
+    num = F.try_variant_get(raw(v), "$", "double")
     value = (
-        F.when(is_bool(v), F.try_variant_get(v, "$", "boolean"))
+        F.when(is_bool(v), F.try_variant_get(raw(v), "$", "boolean"))
         .when(_is_number(v) & (num == 1), F.lit(True))
         .when(_is_number(v) & (num == 0), F.lit(False))
         .when(is_string(v) & word.isin(TRUE_WORDS), F.lit(True))
         .when(is_string(v) & word.isin(FALSE_WORDS), F.lit(False))
     )
     error = (
-        F.when(v.isNull(), F.lit(None))
+        F.when(raw(v).isNull(), F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(value.isNull(), F.lit(PARSE))
     )
@@ -144,10 +156,10 @@ def coerce_bool(v: Column, nullable: bool = True) -> tuple[Column, Column]:
 
 def coerce_date(v: Column, nullable: bool = True) -> tuple[Column, Column]:
     """'YYYY-MM-DD' text naming a real calendar date; '' and impossible dates fail."""
-    text = F.try_variant_get(v, "$", "string")
-    value = F.when(is_string(v) & text.rlike(_ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    text = F.try_variant_get(raw(v), "$", "string")
+    value = F.when(is_string(v) & text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     error = (
-        F.when(v.isNull(), F.lit(None))
+        F.when(raw(v).isNull(), F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(~is_string(v), F.lit(TYPE))
         .when(value.isNull(), F.lit(PARSE))
@@ -157,12 +169,12 @@ def coerce_date(v: Column, nullable: bool = True) -> tuple[Column, Column]:
 
 def coerce_long_array(v: Column, nullable: bool = True) -> tuple[Column, Column]:
     """An array whose every element passes as an integer; non-arrays and null elements fail."""
-    items = F.try_variant_get(v, "$", "array<variant>")
+    items = F.try_variant_get(raw(v), "$", "array<variant>")
     coerced = F.transform(items, lambda x: F.struct(*[c.alias(n) for c, n in zip(coerce_long(x, nullable=False), ("v", "e"))]))
     all_ok = F.forall(coerced, lambda s: s["e"].isNull())
     value = F.transform(coerced, lambda s: s["v"])
     error = (
-        F.when(v.isNull(), F.lit(None))
+        F.when(raw(v).isNull(), F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(~is_array(v), F.lit(TYPE))
         .when(~all_ok, F.lit("element"))

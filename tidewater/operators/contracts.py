@@ -32,16 +32,38 @@ def _not_object_errors() -> Column:
     return F.array(F.struct(F.lit("").alias("field"), F.lit("not_object").alias("code")))
 
 
-def apply_contract(df: DataFrame, value: str, rules: dict[str, Rule]) -> DataFrame:
+_COMPILED: dict[str, tuple[list[Column], Column]] = {}
+
+
+def _rule_columns(key: str, rules: dict[str, Rule]) -> tuple[list[Column], Column]:
+    """Typed columns and the errors column of a rule set, built once per process.
+
+    The rules read only the staged helper columns, so the same Column objects serve every frame.
+    """
+    if key not in _COMPILED:
+        typed, checks = [], []
+        for i, (name, rule) in enumerate(rules.items()):
+            val, err = rule(lax.Typed(F.col(f"_f_{i}"), F.col(f"_k_{i}")))
+            typed.append(val.alias(name))
+            checks.append((name, err))
+        errors = F.when(F.col("_is_object"), _errors(checks)).otherwise(_not_object_errors()).alias("errors")
+        _COMPILED[key] = (typed, errors)
+    return _COMPILED[key]
+
+
+def apply_contract(df: DataFrame, value: str, rules: dict[str, Rule], key: str | None = None) -> DataFrame:
     """Add one typed column per rule and an ``errors`` array; a value that is not an object fails as ''."""
     v = F.col(value)
-    typed, checks = [], []
-    for name, rule in rules.items():
-        val, err = rule(lax.field(v, name))
-        typed.append(val.alias(name))
-        checks.append((name, err))
-    errors = F.when(lax.is_object(v), _errors(checks)).otherwise(_not_object_errors())
-    return df.select("*", *typed, errors.alias("errors"))
+    # First project each field's variant and its schema string once; the rules then only read
+    # those columns, which keeps the generated code small and the schema computed once per field.
+    staged = df.select(
+        "*",
+        lax.is_object(v).alias("_is_object"),
+        *[lax.field(v, name).alias(f"_f_{i}") for i, name in enumerate(rules)],
+    )
+    staged = staged.select("*", *[F.schema_of_variant(F.col(f"_f_{i}")).alias(f"_k_{i}") for i in range(len(rules))])
+    typed, errors = _rule_columns(key or ",".join(rules), rules) if key else _rule_columns(repr(id(rules)), rules)
+    return staged.select(*df.columns, *typed, errors)
 
 
 def error_fields(errors: Column) -> Column:
@@ -81,19 +103,19 @@ def movie_rules() -> dict[str, Rule]:
 
 def movie_contract(records: DataFrame, value: str = "value") -> DataFrame:
     """Records with the 14 typed movie columns and ``errors``; unknown fields are dropped."""
-    return apply_contract(records, value, movie_rules())
+    return apply_contract(records, value, movie_rules(), key="movie")
 
 
 # --- listings -------------------------------------------------------------------------------
 
 def county_rule(v: Column) -> tuple[Column, Column]:
     """County: absent passes as NULL, '' passes, other text is stripped and must be an allowed county."""
-    text = F.try_variant_get(v, "$", "string")
+    text = F.try_variant_get(lax.raw(v), "$", "string")
     stripped = strip_unicode(text)
     allowed = stripped.isin(ALLOWED_COUNTIES)
     value = F.when(lax.is_string(v) & (text == ""), F.lit("")).when(lax.is_string(v) & allowed, stripped)
     error = (
-        F.when(v.isNull(), F.lit(None))
+        F.when(lax.raw(v).isNull(), F.lit(None))
         .when(lax.is_null(v), F.lit(lax.NULL))
         .when(~lax.is_string(v), F.lit(lax.TYPE))
         .when(value.isNull(), F.lit("not_allowed"))
@@ -116,7 +138,7 @@ def listing_rules() -> dict[str, Rule]:
 
 def listing_contract(records: DataFrame, value: str = "value") -> DataFrame:
     """Records with the 13 typed listing columns and ``errors``."""
-    return apply_contract(records, value, listing_rules())
+    return apply_contract(records, value, listing_rules(), key="listing")
 
 
 def county_allowlist(records: DataFrame, value: str = "value") -> DataFrame:

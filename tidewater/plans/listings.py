@@ -241,3 +241,60 @@ def listing_cycle(spark: SparkSession, folder: str, run_ts: datetime = LISTING_R
     as_of = run_ts.astimezone(timezone.utc).date()
     synced = sync_listings(spark, [seed_listings, appended], [seed_notes, f"{run}/listing_notes"], as_of, f"{run}/home_listings_synced")
     return publish_call_list(synced, f"{run}/call_list")
+
+
+def listing_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate landed listing pages as a stream; returns the valid rows appended over all batches."""
+    from tidewater.plans.logs import landing_glob
+    from tidewater.streaming.pages import run_listing_ingest
+    from tidewater.streaming.runner import read_output
+
+    run = run_folder(spark, "listing_ingest_stream")
+    run_listing_ingest(spark, landing_glob(folder, "listing_pages"), f"{run}/out", f"{run}/checkpoint", 1)
+    return read_output(spark, f"{run}/out", "listings").select("fetched_at", "pos", *LISTING_FIELDS, "ingestion_ts")
+
+
+def listing_reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation rejects of listing and movie records counted by source, field and reason code."""
+    from tidewater.operators import movies as movie_ops
+    from tidewater.operators.contracts import movie_contract
+
+    run = run_folder(spark, "listing_reject_report")
+    listing = _checked(spark, folder).select(F.lit("listing").alias("source"), "errors")
+    movie = movie_contract(movie_ops.batch_records(read_table(spark, folder, "movie_pages"))).select(F.lit("movie").alias("source"), "errors")
+    listing = write_state(listing.filter(F.size("errors") > 0), f"{run}/listing_errors")
+    movie = write_state(movie.filter(F.size("errors") > 0), f"{run}/movie_errors")
+    both = listing.unionByName(movie)
+    pairs = both.select("source", F.explode("errors").alias("e"))
+    return (
+        pairs.groupBy("source", F.col("e.field").alias("field"), F.col("e.code").alias("code"))
+        .agg(F.count(F.lit(1)).alias("rejects"))
+    )
+
+
+def listing_history_replay(spark: SparkSession, folder: str, system: str = SYSTEM) -> DataFrame:
+    """Replay the daily listing cycle for every fetch day in date order, from the stored listings and notes.
+
+    Each day appends that day's validated listings, syncs the notes recorded up to the day's run
+    and purges as of the day; its state is written before the next day starts, which also cuts
+    the lineage.  Days whose counts do not reconcile append nothing, as in a live run.
+    """
+    from tidewater.operators.listings import ReconcileError
+
+    run = run_folder(spark, "listing_history_replay")
+    records = _records(spark, folder)
+    days = [r["fetch_date"] for r in records.select("fetch_date").distinct().orderBy("fetch_date").collect()]
+    state = table_path(folder, "home_listings")
+    notes = _notes(spark, table_path(folder, "listing_notes"))
+    for i, day in enumerate(days):
+        run_ts = datetime(day.year, day.month, day.day, 7, 0, tzinfo=timezone.utc)
+        paths = [state]
+        try:
+            paths.append(ingest_listings(spark, records, run_ts, system, f"{run}/day={i:04d}"))
+        except ReconcileError:
+            pass
+        known = notes.filter(F.col("ts_job") <= F.lit(run_ts))
+        synced = merges.notes_sync(_listings(spark, *paths), known, day)
+        state = f"{run}/state={i:04d}"
+        write_state(synced.select(*LISTINGS_COLUMNS), state, inputs=tuple(paths))
+    return _listings(spark, state)
