@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.contracts import movie_contract, split_valid
 from tidewater.schemas import BATCH, MOVIE_COLUMNS
+from tidewater.session import checkpoint_root
 from tidewater.sources.pages import latest_landing, unnest
 
 PAGE = BATCH + ["page"]
@@ -123,11 +124,15 @@ def silver_clean(records: DataFrame, max_invalid_share: float = 0.05, materializ
     Dedup runs before the undated-row drop, so an id whose first valid row has no date vanishes.
     ``materialize`` (a function DataFrame -> DataFrame, e.g. a write and read-back) is applied to
     the checked records, so the gate, the valid rows and the rejects read one parsed result
-    instead of each re-parsing the pages.
+    instead of each re-parsing the pages; by default they are checkpointed into the shared
+    checkpoint folder.  Either way the wide contract expressions stay out of the join plans.
     """
     checked = movie_contract(records).drop("value")
     if materialize is not None:
         checked = materialize(checked)
+    else:
+        checkpoint_root(checked.sparkSession)
+        checked = checked.checkpoint(eager=True)
     gate = invalid_gate(checked, max_invalid_share)
     valid, rejects = split_valid(checked)
     passed = valid.join(gate.filter("passed").select(*BATCH), BATCH, "left_semi")

@@ -50,7 +50,13 @@ def as_cells(df: DataFrame) -> DataFrame:
 
 
 def export_sheet(df: DataFrame, path: str, include_header: bool = True) -> None:
-    """Replace the export at ``path`` wholly with ``df`` as a CSV text grid (header optional)."""
+    """Replace the export at ``path`` wholly with ``df`` as a CSV text grid (header optional).
+
+    Refuses when ``df`` itself reads from ``path``: the overwrite would delete its own input.
+    """
+    target = path.rstrip("/")
+    if any(f.split("://", 1)[-1].lstrip("/").startswith(target.split("://", 1)[-1].lstrip("/") + "/") for f in df.inputFiles()):
+        raise ValueError(f"the export at {path} is also an input of the rows being exported")
     (
         as_cells(df).write.mode("overwrite").options(**CSV_OPTIONS)
         .option("header", "true" if include_header else "false")
