@@ -57,12 +57,36 @@ def is_string(v: Column) -> Column:
     return F.coalesce(kind(v) == "STRING", F.lit(False))
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
+# Casting a variant to a one-field struct succeeds exactly for objects and only reads one key,
+# so it tests "is an object" without rendering the value's whole schema.
+_OBJECT_PROBE = "struct<`__object_probe__`: variant>"
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("ARRAY"), F.lit(False))
+def is_object(v) -> Column:
+    if isinstance(v, Typed):
+        return F.coalesce(v.schema.startswith("OBJECT"), F.lit(False))
+    return F.try_variant_get(v, "$", _OBJECT_PROBE).isNotNull()
+
+
+def is_array(v) -> Column:
+    if isinstance(v, Typed):
+        return F.coalesce(v.schema.startswith("ARRAY"), F.lit(False))
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
+
+
+def is_nonempty_object(v: Column) -> Column:
+    return F.coalesce(F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0, F.lit(False))
+
+
+def compute_once(df, columns: list[str]):
+    """Return ``df`` with ``columns`` computed exactly once per row.
+
+    The columns are passed through a one-row ``inline``: Catalyst does not push later filters or
+    projections below a generator, so expensive values (a parsed JSON document, a schema string)
+    are not copied into every expression that reads them.
+    """
+    keep = [c for c in df.columns if c not in columns]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
 
 
 def is_bool(v: Column) -> Column:

@@ -62,6 +62,8 @@ def apply_contract(df: DataFrame, value: str, rules: dict[str, Rule], key: str |
         *[lax.field(v, name).alias(f"_f_{i}") for i, name in enumerate(rules)],
     )
     staged = staged.select("*", *[F.schema_of_variant(F.col(f"_f_{i}")).alias(f"_k_{i}") for i in range(len(rules))])
+    helpers = ["_is_object"] + [f"_f_{i}" for i in range(len(rules))] + [f"_k_{i}" for i in range(len(rules))]
+    staged = lax.compute_once(staged, helpers)
     typed, errors = _rule_columns(key or ",".join(rules), rules) if key else _rule_columns(repr(id(rules)), rules)
     return staged.select(*df.columns, *typed, errors)
 
