@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tidewater.operators.contracts import movie_contract, split_valid
 from tidewater.schemas import BATCH, MOVIE_COLUMNS
 from tidewater.session import checkpoint_root
-from tidewater.sources.pages import latest_landing, unnest
+from tidewater.sources.pages import json_array_elements, latest_landing
 
 PAGE = BATCH + ["page"]
+# Batches up to this many are broadcast as a key list; beyond it the semi join shuffles.
+BROADCAST_BATCHES = 200_000
 # Statuses that are retried: rate limit, server errors, and a connection error (no status).
 TRANSIENT = [429, 500, 502, 503, 504]
 
@@ -49,24 +51,35 @@ def fetch_outcomes(movie_pages: DataFrame) -> DataFrame:
 
 
 def fetched_pages(movie_pages: DataFrame) -> DataFrame:
-    """The successful landing that counts for each page: latest fetched_at, then largest fetch_id."""
-    cols = movie_pages.select(*PAGE, "fetched_at", "fetch_id", "body", "http_status")
-    return latest_landing(cols, PAGE, ["fetched_at", "fetch_id"])
+    """The successful landing that counts for each page: latest fetched_at, then largest fetch_id.
 
+    Landings are hash-partitioned by batch once; the per-page choice and the per-batch arrival
+    order below both run inside that partitioning, so the page bodies cross the network once.
+    """
+    cols = movie_pages.select(*PAGE, "fetched_at", "fetch_id", "body", "http_status").filter(F.col("http_status") == 200)
+    return latest_landing(cols.repartition(*BATCH), PAGE, ["fetched_at", "fetch_id"])
 
-def with_arrival_order(records: DataFrame) -> DataFrame:
-    """Add ``seq``: records of earlier pages of the batch, plus the position in the page."""
-    sizes = records.groupBy(*PAGE).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*BATCH).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*PAGE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return records.join(offsets, PAGE).withColumn("seq", (F.col("_offset") + F.col("pos")).cast("long")).drop("_offset")
 
+def batch_records(movie_pages: DataFrame, keep: DataFrame | None = None) -> DataFrame:
+    """Every record of every fetched page (of the batches in ``keep``, when given).
 
-def batch_records(movie_pages: DataFrame) -> DataFrame:
-    """Every record of every fetched page, batches failing later included: feed, run_date, fetch_id, page, pos, seq, record, value."""
+    Columns: feed, run_date, page, fetch_id, pos, record, value, seq.  ``seq`` is the number of
+    records on earlier pages of the batch plus the position, from a running sum over the batch's
+    page rows (a handful per batch), never a window over all of its records.
+    """
     pages = fetched_pages(movie_pages)
-    recs = unnest(pages, "body", "results", [*PAGE, "fetch_id"])
-    return with_arrival_order(recs)
+    if keep is not None:
+        pages = pages.join(keep, BATCH, "left_semi")
+    pages = pages.select(*PAGE, "fetch_id", json_array_elements(F.col("body"), "results").alias("_e"))
+    before = Window.partitionBy(*BATCH).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    count = F.coalesce(F.size(F.col("_e")), F.lit(0))
+    count = F.when(count < 0, F.lit(0)).otherwise(count)
+    pages = pages.withColumn("_offset", F.coalesce(F.sum(count).over(before), F.lit(0)))
+    recs = pages.select(*PAGE, "fetch_id", "_offset", F.posexplode("_e").alias("pos", "_r"))
+    return recs.select(
+        *PAGE, "fetch_id", F.col("pos").cast("int").alias("pos"), F.col("_r.record").alias("record"),
+        F.col("_r.value").alias("value"), (F.col("_offset") + F.col("pos")).cast("long").alias("seq"),
+    )
 
 
 def batch_status(movie_pages: DataFrame, pages: int = 3) -> DataFrame:
@@ -89,7 +102,7 @@ def complete_batch_records(movie_pages: DataFrame, pages: int = 3) -> tuple[Data
     status = batch_status(movie_pages, pages)
     good = status.filter("complete").select(*BATCH)
     failed = status.filter(~F.col("complete")).select(*BATCH, "missing_pages")
-    return batch_records(movie_pages).join(good, BATCH, "left_semi"), failed
+    return batch_records(movie_pages, keep=good), failed
 
 
 def invalid_gate(checked: DataFrame, max_invalid_share: float = 0.05) -> DataFrame:
@@ -135,7 +148,10 @@ def silver_clean(records: DataFrame, max_invalid_share: float = 0.05, materializ
         checked = checked.checkpoint(eager=True)
     gate = invalid_gate(checked, max_invalid_share)
     valid, rejects = split_valid(checked)
-    passed = valid.join(gate.filter("passed").select(*BATCH), BATCH, "left_semi")
+    passed_batches = gate.filter("passed").select(*BATCH)
+    if passed_batches.count() <= BROADCAST_BATCHES:
+        passed_batches = F.broadcast(passed_batches)
+    passed = valid.join(passed_batches, BATCH, "left_semi")
     typed = passed.select(*BATCH, "seq", *MOVIE_COLUMNS)
     silver = drop_null_rows(dedup_first(fill_defaults(typed))).select(*BATCH, *MOVIE_COLUMNS)
     return silver, rejects, gate
