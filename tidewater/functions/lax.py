@@ -33,11 +33,20 @@ def field(record: Column, name: str) -> Column:
 
 
 class Typed:
-    """A variant value together with its schema string, so the schema is computed once per value."""
+    """A variant value with its schema string (computed once) and, optionally, its already coerced value.
 
-    def __init__(self, value: Column, schema: Column | None = None):
+    When ``coerced`` is given, a rule's error expression reads it instead of repeating the
+    coercion, which keeps generated code small.
+    """
+
+    def __init__(self, value: Column, schema: Column | None = None, coerced: Column | None = None):
         self.value = value
         self.schema = schema if schema is not None else F.schema_of_variant(value)
+        self.coerced = coerced
+
+
+def _staged(v, value: Column) -> Column:
+    return v.coerced if isinstance(v, Typed) and v.coerced is not None else value
 
 
 def kind(v) -> Column:
@@ -107,7 +116,8 @@ def as_text(v: Column) -> Column:
 
 
 def _result(value: Column, error: Column) -> tuple[Column, Column]:
-    return F.when(error.isNull(), value), error
+    """(coerced value, error code); callers keep the value only where the error is NULL."""
+    return value, error
 
 
 def coerce_string(v: Column, nullable: bool = True, required: bool = False) -> tuple[Column, Column]:
@@ -137,7 +147,7 @@ def coerce_long(v: Column, nullable: bool = True, required: bool = False) -> tup
         F.when(raw(v).isNull(), F.lit(MISSING) if required else F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(~(is_bool(v) | _is_number(v) | is_string(v)), F.lit(TYPE))
-        .when(value.isNull(), F.lit(PARSE))
+        .when(_staged(v, value).isNull(), F.lit(PARSE))
     )
     return _result(value, error)
 
@@ -154,7 +164,7 @@ def coerce_double(v: Column, nullable: bool = True) -> tuple[Column, Column]:
         F.when(raw(v).isNull(), F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(~(is_bool(v) | _is_number(v) | is_string(v)), F.lit(TYPE))
-        .when(value.isNull(), F.lit(PARSE))
+        .when(_staged(v, value).isNull(), F.lit(PARSE))
     )
     return _result(value, error)
 
@@ -173,7 +183,7 @@ def coerce_bool(v: Column, nullable: bool = True) -> tuple[Column, Column]:
     error = (
         F.when(raw(v).isNull(), F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
-        .when(value.isNull(), F.lit(PARSE))
+        .when(_staged(v, value).isNull(), F.lit(PARSE))
     )
     return _result(value, error)
 
@@ -186,7 +196,7 @@ def coerce_date(v: Column, nullable: bool = True) -> tuple[Column, Column]:
         F.when(raw(v).isNull(), F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(~is_string(v), F.lit(TYPE))
-        .when(value.isNull(), F.lit(PARSE))
+        .when(_staged(v, value).isNull(), F.lit(PARSE))
     )
     return _result(value, error)
 
@@ -194,13 +204,12 @@ def coerce_date(v: Column, nullable: bool = True) -> tuple[Column, Column]:
 def coerce_long_array(v: Column, nullable: bool = True) -> tuple[Column, Column]:
     """An array whose every element passes as an integer; non-arrays and null elements fail."""
     items = F.try_variant_get(raw(v), "$", "array<variant>")
-    coerced = F.transform(items, lambda x: F.struct(*[c.alias(n) for c, n in zip(coerce_long(x, nullable=False), ("v", "e"))]))
-    all_ok = F.forall(coerced, lambda s: s["e"].isNull())
-    value = F.transform(coerced, lambda s: s["v"])
+    kinded = F.transform(items, lambda x: F.struct(x.alias("v"), F.schema_of_variant(x).alias("k")))
+    value = F.transform(kinded, lambda e: coerce_long(Typed(e["v"], e["k"]), nullable=False)[0])
     error = (
         F.when(raw(v).isNull(), F.lit(None))
         .when(is_null(v), F.lit(None) if nullable else F.lit(NULL))
         .when(~is_array(v), F.lit(TYPE))
-        .when(~all_ok, F.lit("element"))
+        .when(F.exists(_staged(v, value), lambda x: x.isNull()), F.lit("element"))
     )
     return _result(value, error)

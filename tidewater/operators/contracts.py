@@ -41,13 +41,15 @@ def _rule_columns(key: str, rules: dict[str, Rule]) -> tuple[list[Column], Colum
     The rules read only the staged helper columns, so the same Column objects serve every frame.
     """
     if key not in _COMPILED:
-        typed, checks = [], []
+        values, typed, checks = [], [], []
         for i, (name, rule) in enumerate(rules.items()):
-            val, err = rule(lax.Typed(F.col(f"_f_{i}"), F.col(f"_k_{i}")))
-            typed.append(val.alias(name))
-            checks.append((name, err))
-        errors = F.when(F.col("_is_object"), _errors(checks)).otherwise(_not_object_errors()).alias("errors")
-        _COMPILED[key] = (typed, errors)
+            values.append(rule(lax.Typed(F.col(f"_f_{i}"), F.col(f"_k_{i}")))[0].alias(f"_v_{i}"))
+            err = rule(lax.Typed(F.col(f"_f_{i}"), F.col(f"_k_{i}"), coerced=F.col(f"_v_{i}")))[1]
+            checks.append((name, err.alias(f"_e_{i}")))
+            typed.append(F.when(F.col(f"_e_{i}").isNull(), F.col(f"_v_{i}")).alias(name))
+        errors = F.when(F.col("_is_object"), _errors([(n, F.col(f"_e_{i}")) for i, (n, _) in enumerate(checks)]))
+        errors = errors.otherwise(_not_object_errors()).alias("errors")
+        _COMPILED[key] = (values, [e for _, e in checks], typed, errors)
     return _COMPILED[key]
 
 
@@ -64,7 +66,11 @@ def apply_contract(df: DataFrame, value: str, rules: dict[str, Rule], key: str |
     staged = staged.select("*", *[F.schema_of_variant(F.col(f"_f_{i}")).alias(f"_k_{i}") for i in range(len(rules))])
     helpers = ["_is_object"] + [f"_f_{i}" for i in range(len(rules))] + [f"_k_{i}" for i in range(len(rules))]
     staged = lax.compute_once(staged, helpers)
-    typed, errors = _rule_columns(key or ",".join(rules), rules) if key else _rule_columns(repr(id(rules)), rules)
+    values, codes, typed, errors = _rule_columns(key or repr(id(rules)), rules)
+    # Coerced values, then error codes, each computed once; the output keeps a value only
+    # where its field has no error.
+    staged = lax.compute_once(staged.select("*", *values), [f"_v_{i}" for i in range(len(rules))])
+    staged = lax.compute_once(staged.select("*", *codes), [f"_e_{i}" for i in range(len(rules))])
     return staged.select(*df.columns, *typed, errors)
 
 
@@ -120,9 +126,9 @@ def county_rule(v: Column) -> tuple[Column, Column]:
         F.when(lax.raw(v).isNull(), F.lit(None))
         .when(lax.is_null(v), F.lit(lax.NULL))
         .when(~lax.is_string(v), F.lit(lax.TYPE))
-        .when(value.isNull(), F.lit("not_allowed"))
+        .when(lax._staged(v, value).isNull(), F.lit("not_allowed"))
     )
-    return F.when(error.isNull(), value), error
+    return value, error
 
 
 def listing_rules() -> dict[str, Rule]:
@@ -147,7 +153,7 @@ def county_allowlist(records: DataFrame, value: str = "value") -> DataFrame:
     """The county rule alone: county_raw (JSON text, NULL when absent), county, valid."""
     v = lax.field(F.col(value), "CountyOrParish")
     county, error = county_rule(v)
-    return records.select("*", F.to_json(v).alias("county_raw"), county.alias("county"), error.isNull().alias("valid"))
+    return records.select("*", F.to_json(v).alias("county_raw"), F.when(error.isNull(), county).alias("county"), error.isNull().alias("valid"))
 
 
 def project_listing_defaults(value: Column) -> Column:

@@ -82,7 +82,7 @@ BRONZE_SCHEMA = "page int, pos int, record string, feed string, run_date date"
 
 def land_bronze(records: DataFrame, path: str) -> DataFrame:
     """Land batch records unchanged as JSON Lines, one folder per batch, replacing that batch only."""
-    files.land_json_lines(records.select("page", "pos", "record", *BATCH), path, partition_by=BATCH)
+    files.land_json_lines(records.select("page", "pos", "record", *BATCH).repartition(*BATCH), path, partition_by=BATCH)
     from pyspark.sql.types import _parse_datatype_string
 
     return files.read_json_lines(records.sparkSession, path, _parse_datatype_string(BRONZE_SCHEMA)).select(*BATCH, "page", "pos", "record")
@@ -148,14 +148,19 @@ def safe_parse_date(spark: SparkSession, folder: str) -> DataFrame:
     return recs.filter(v.isNotNull()).select(*BATCH, "seq", text.alias("release_text"), day.alias("release_date"))
 
 
+def per_batch(df: DataFrame, path: str) -> None:
+    """Write one folder per batch, replacing only the batches present (one file per batch folder)."""
+    df.repartition(*BATCH).write.mode("overwrite").partitionBy(*BATCH).parquet(path)
+
+
 def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows of every batch that passed; rejects quarantined and silver written per batch."""
     run = run_folder(spark, "movie_silver_clean")
     records, _ = movies.complete_batch_records(_pages(spark, folder))
     silver, rejects, gate = movies.silver_clean(records, materialize=lambda df: write_state(df, f"{run}/checked"))
-    rejects.select(*BATCH, "seq", "record", "error_fields", "errors").write.mode("overwrite").partitionBy(*BATCH).parquet(f"{run}/quarantine")
+    per_batch(rejects.select(*BATCH, "seq", "record", "error_fields", "errors"), f"{run}/quarantine")
     gate.write.mode("overwrite").parquet(f"{run}/gate")
-    silver.write.mode("overwrite").partitionBy(*BATCH).parquet(f"{run}/silver")
+    per_batch(silver, f"{run}/silver")
     return spark.read.parquet(f"{run}/silver").select(*BATCH, *MOVIE_COLUMNS)
 
 
