@@ -82,7 +82,7 @@ BRONZE_SCHEMA = "page int, pos int, record string, feed string, run_date date"
 
 def land_bronze(records: DataFrame, path: str) -> DataFrame:
     """Land batch records unchanged as JSON Lines, one folder per batch, replacing that batch only."""
-    files.land_json_lines(records.select("page", "pos", "record", *BATCH).repartition(*BATCH), path, partition_by=BATCH)
+    files.land_json_lines(records.select("page", "pos", "record", *BATCH), path, partition_by=BATCH)
     from pyspark.sql.types import _parse_datatype_string
 
     return files.read_json_lines(records.sparkSession, path, _parse_datatype_string(BRONZE_SCHEMA)).select(*BATCH, "page", "pos", "record")
@@ -149,8 +149,12 @@ def safe_parse_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_batch(df: DataFrame, path: str) -> None:
-    """Write one folder per batch, replacing only the batches present (one file per batch folder)."""
-    df.repartition(*BATCH).write.mode("overwrite").partitionBy(*BATCH).parquet(path)
+    """Write one folder per batch, replacing only the batches present.
+
+    No shuffle by batch first: every task writes its own share of each batch, so a batch holding
+    most of the rows is still written by all tasks.
+    """
+    df.write.mode("overwrite").partitionBy(*BATCH).parquet(path)
 
 
 def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
