@@ -53,29 +53,29 @@ def fetch_outcomes(movie_pages: DataFrame) -> DataFrame:
 def fetched_pages(movie_pages: DataFrame) -> DataFrame:
     """The successful landing that counts for each page: latest fetched_at, then largest fetch_id.
 
-    Landings are hash-partitioned by batch once; the per-page choice and the per-batch arrival
-    order below both run inside that partitioning, so the page bodies cross the network once.
+    A partial ``max(struct)`` aggregate, so a page landed very many times costs one row per task.
     """
-    cols = movie_pages.select(*PAGE, "fetched_at", "fetch_id", "body", "http_status").filter(F.col("http_status") == 200)
-    return latest_landing(cols.repartition(*BATCH), PAGE, ["fetched_at", "fetch_id"])
+    cols = movie_pages.select(*PAGE, "fetched_at", "fetch_id", "body", "http_status")
+    return latest_landing(cols, PAGE, ["fetched_at", "fetch_id"])
 
 
 def batch_records(movie_pages: DataFrame, keep: DataFrame | None = None) -> DataFrame:
     """Every record of every fetched page (of the batches in ``keep``, when given).
 
     Columns: feed, run_date, page, fetch_id, pos, record, value, seq.  ``seq`` is the number of
-    records on earlier pages of the batch plus the position, from a running sum over the batch's
-    page rows (a handful per batch), never a window over all of its records.
+    records on earlier pages of the batch plus the position.  The per-page counts (one small row
+    per page) get a running sum per batch and are joined back on the page key; the page rows are
+    already partitioned by that key, so only the small side moves and no task holds a batch.
     """
     pages = fetched_pages(movie_pages)
     if keep is not None:
         pages = pages.join(keep, BATCH, "left_semi")
     pages = pages.select(*PAGE, "fetch_id", json_array_elements(F.col("body"), "results").alias("_e"))
-    before = Window.partitionBy(*BATCH).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     count = F.coalesce(F.size(F.col("_e")), F.lit(0))
-    count = F.when(count < 0, F.lit(0)).otherwise(count)
-    pages = pages.withColumn("_offset", F.coalesce(F.sum(count).over(before), F.lit(0)))
-    recs = pages.select(*PAGE, "fetch_id", "_offset", F.posexplode("_e").alias("pos", "_r"))
+    sizes = pages.select(*PAGE, F.when(count < 0, F.lit(0)).otherwise(count).alias("_n"))
+    before = Window.partitionBy(*BATCH).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*PAGE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    recs = pages.join(offsets, PAGE).select(*PAGE, "fetch_id", "_offset", F.posexplode("_e").alias("pos", "_r"))
     return recs.select(
         *PAGE, "fetch_id", F.col("pos").cast("int").alias("pos"), F.col("_r.record").alias("record"),
         F.col("_r.value").alias("value"), (F.col("_offset") + F.col("pos")).cast("long").alias("seq"),
