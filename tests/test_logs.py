@@ -120,3 +120,21 @@ def test_alert_run_equals_batch_parse(spark, folder):
     want = sorted(tuple(r) for r in jobs.log_entry_parse(spark, folder).collect())
     got = sorted(tuple(r) for r in jobs.log_stream_restart(spark, folder).collect())
     assert got == want
+
+
+def test_distinct_estimate_within_five_percent(spark, folder):
+    from collections import defaultdict
+
+    exact = defaultdict(set)
+    rows = defaultdict(int)
+    parsed = ops.parse_log_messages(spark.read.parquet(f"{folder}/log_messages.parquet")).filter(F.col("reason").isNull())
+    for r in parsed.select("severity", F.to_date("publish_time").alias("day"), "message_id_entry").collect():
+        rows[(r["severity"], r["day"])] += 1
+        if r["message_id_entry"] is not None:
+            exact[(r["severity"], r["day"])].add(r["message_id_entry"])
+    got = {(r["severity"], r["day"]): r for r in jobs.distinct_entry_estimate(spark, folder).collect()}
+    assert set(got) == set(rows)
+    for key, r in got.items():
+        n = len(exact[key])
+        assert r["rows"] == rows[key]
+        assert abs(r["estimate"] - n) <= 0.05 * n
