@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import lax
@@ -27,11 +27,13 @@ def window_start(run_ts: datetime) -> datetime:
     return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
 
 
-def pending_window_filter(records: DataFrame, run_ts: datetime, system: str, status: str = "Pending", value: str = "value") -> DataFrame:
+def pending_window_filter(records: DataFrame, run_ts, system: str, status: str = "Pending", value: str = "value") -> DataFrame:
     """Records of one originating system and status, modified at or after 00:00 UTC of the day before the run.
 
-    Both strings are compared exactly; the modification time is read as ISO-8601 with its offset
-    applied.  Absent, null or unparseable fields drop the record.  There is no upper bound.
+    ``run_ts`` is a timestamp, or a Column giving each record's window start directly (as when
+    many days are processed at once).  Both strings are compared exactly; the modification time
+    is read as ISO-8601 with its offset applied.  Absent, null or unparseable fields drop the
+    record.  There is no upper bound.
     """
     v = F.col(value)
     sys_v, status_v, mod_v = (lax.field(v, k) for k in ("OriginatingSystemName", "StandardStatus", "ModificationTimestamp"))
@@ -40,7 +42,7 @@ def pending_window_filter(records: DataFrame, run_ts: datetime, system: str, sta
     keep = (
         lax.is_string(sys_v) & (F.try_variant_get(sys_v, "$", "string") == F.lit(system))
         & lax.is_string(status_v) & (F.try_variant_get(status_v, "$", "string") == F.lit(status))
-        & F.coalesce(modified >= F.lit(window_start(run_ts)), F.lit(False))
+        & F.coalesce(modified >= (run_ts if isinstance(run_ts, Column) else F.lit(window_start(run_ts))), F.lit(False))
     )
     return records.filter(keep)
 

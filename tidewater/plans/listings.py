@@ -272,29 +272,39 @@ def listing_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def listing_history_replay(spark: SparkSession, folder: str, system: str = SYSTEM) -> DataFrame:
-    """Replay the daily listing cycle for every fetch day in date order, from the stored listings and notes.
-
-    Each day appends that day's validated listings, syncs the notes recorded up to the day's run
-    and purges as of the day; its state is written before the next day starts, which also cuts
-    the lineage.  Days whose counts do not reconcile append nothing, as in a live run.
+def listing_history_replay(spark: SparkSession, folder: str, system: str = SYSTEM, hour: int = 7) -> DataFrame:
+    """Replay the daily listing cycle for every fetch day in date order and return the final listings.
+
+    The start is the stored listings loaded before the first fetch day.  All days' records are
+    windowed, validated, reconciled per day and stamped in one pass; then each day, in order,
+    appends its rows (if its counts reconcile), syncs the notes recorded up to that day's run and
+    purges as of the day.  Each day's state is written before the next starts, which also cuts
+    the lineage.
     """
-    from tidewater.operators.listings import ReconcileError
-
     run = run_folder(spark, "listing_history_replay")
     records = _records(spark, folder)
-    days = [r["fetch_date"] for r in records.select("fetch_date").distinct().orderBy("fetch_date").collect()]
-    state = table_path(folder, "home_listings")
+    start = F.to_timestamp(F.date_sub(F.col("fetch_date"), 1))
+    checked = validate_listings(pending_window_filter(records, start, system), with_defaults=True).drop("value")
+    checked = write_state(checked, f"{run}/checked")
+    quarantine(checked, ["page_url", "fetch_date", "pos"]).write.mode("overwrite").parquet(f"{run}/quarantine")
+    passed = [r["fetch_date"] for r in count_reconcile(checked, ["fetch_date"]).filter("passed").select("fetch_date").collect()]
+    valid, _ = split_valid(checked)
+    stamp = F.to_utc_timestamp(F.make_timestamp_ntz(F.year("fetch_date"), F.month("fetch_date"), F.dayofmonth("fetch_date"), F.lit(hour), F.lit(0), F.lit(0)), "UTC")
+    appended = f"{run}/appended"
+    as_listings_rows(valid.withColumn("_stamp", stamp), F.col("_stamp")).withColumn("_day", F.to_date("ingestion_ts")).write.parquet(appended)
+    days = sorted(r["fetch_date"] for r in records.select("fetch_date").distinct().collect())
+    if not days:
+        return _listings(spark, table_path(folder, "home_listings"))
+    seed = _listings(spark, table_path(folder, "home_listings"))
+    seed = seed.filter(F.col("ingestion_ts").isNull() | (F.to_date("ingestion_ts") < F.lit(days[0])))
+    state = write_state(seed, f"{run}/state=start")
     notes = _notes(spark, table_path(folder, "listing_notes"))
     for i, day in enumerate(days):
-        run_ts = datetime(day.year, day.month, day.day, 7, 0, tzinfo=timezone.utc)
-        paths = [state]
-        try:
-            paths.append(ingest_listings(spark, records, run_ts, system, f"{run}/day={i:04d}"))
-        except ReconcileError:
-            pass
+        run_ts = datetime(day.year, day.month, day.day, hour, 0, tzinfo=timezone.utc)
+        current = state
+        if day in passed:
+            todays = spark.read.parquet(appended).filter(F.col("_day") == F.lit(day)).select(*LISTINGS_COLUMNS)
+            current = current.unionByName(todays)
         known = notes.filter(F.col("ts_job") <= F.lit(run_ts))
-        synced = merges.notes_sync(_listings(spark, *paths), known, day)
-        state = f"{run}/state={i:04d}"
-        write_state(synced.select(*LISTINGS_COLUMNS), state, inputs=tuple(paths))
-    return _listings(spark, state)
+        state = write_state(merges.notes_sync(current, known, day).select(*LISTINGS_COLUMNS), f"{run}/state={i:04d}")
+    return state

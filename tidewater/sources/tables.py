@@ -12,17 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tidewater.session import prepare
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``folder``; its stored schema is kept."""
+    """Read table ``name`` under ``folder``; its stored schema is kept.
+
+    The session is put on the settings the jobs rely on (a UTC clock, dynamic partition
+    overwrite) first, because every date in the tables is a UTC date.
+    """
+    prepare(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
 def read_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
+    prepare(spark)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(*paths)
 
