@@ -82,7 +82,8 @@ BRONZE_SCHEMA = "page int, pos int, record string, feed string, run_date date"
 
 def land_bronze(records: DataFrame, path: str) -> DataFrame:
     """Land batch records unchanged as JSON Lines, one folder per batch, replacing that batch only."""
-    files.land_json_lines(records.select("page", "pos", "record", *BATCH), path, partition_by=BATCH)
+    ranged = records.select("page", "pos", "record", *BATCH).repartitionByRange(*BATCH, "page", "pos")
+    files.land_json_lines(ranged, path, partition_by=BATCH)
     from pyspark.sql.types import _parse_datatype_string
 
     return files.read_json_lines(records.sparkSession, path, _parse_datatype_string(BRONZE_SCHEMA)).select(*BATCH, "page", "pos", "record")
@@ -148,13 +149,14 @@ def safe_parse_date(spark: SparkSession, folder: str) -> DataFrame:
     return recs.filter(v.isNotNull()).select(*BATCH, "seq", text.alias("release_text"), day.alias("release_date"))
 
 
-def per_batch(df: DataFrame, path: str) -> None:
+def per_batch(df: DataFrame, path: str, order: list[str]) -> None:
     """Write one folder per batch, replacing only the batches present.
 
-    No shuffle by batch first: every task writes its own share of each batch, so a batch holding
-    most of the rows is still written by all tasks.
+    Rows are range-partitioned on the batch and ``order`` first: each task then holds a few whole
+    batches (few files per folder), while a batch holding most of the rows is split over many
+    tasks by its ``order`` range instead of landing in one.
     """
-    df.write.mode("overwrite").partitionBy(*BATCH).parquet(path)
+    df.repartitionByRange(*BATCH, *order).write.mode("overwrite").partitionBy(*BATCH).parquet(path)
 
 
 def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,9 +164,9 @@ def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "movie_silver_clean")
     records, _ = movies.complete_batch_records(_pages(spark, folder))
     silver, rejects, gate = movies.silver_clean(records, materialize=lambda df: write_state(df, f"{run}/checked"))
-    per_batch(rejects.select(*BATCH, "seq", "record", "error_fields", "errors"), f"{run}/quarantine")
+    per_batch(rejects.select(*BATCH, "seq", "record", "error_fields", "errors"), f"{run}/quarantine", ["seq"])
     gate.write.mode("overwrite").parquet(f"{run}/gate")
-    per_batch(silver, f"{run}/silver")
+    per_batch(silver, f"{run}/silver", ["id"])
     return spark.read.parquet(f"{run}/silver").select(*BATCH, *MOVIE_COLUMNS)
 
 
