@@ -78,3 +78,12 @@ def _written(spark, label):
 
     root = f"{checkpoint_root(spark)}/tidewater/{label}"
     return [os.path.join(root, d, sub) for d in os.listdir(root) for sub in os.listdir(os.path.join(root, d))]
+
+
+def test_day_cut_before_the_page_choice_is_exact(spark, folder):
+    """Cutting landings older than the run day before choosing each page's landing changes nothing for that day."""
+    day = date(2024, 3, 31)
+    full = listings._records(spark, folder).filter(F.col("fetch_date") == day)
+    cut = listings._records(spark, folder, since=day).filter(F.col("fetch_date") == day)
+    cols = ["page_url", "fetch_date", "pos", "record"]
+    assert spark_rows(cut, cols) == spark_rows(full, cols)

@@ -39,8 +39,17 @@ def _notes(spark: SparkSession, *paths: str) -> DataFrame:
     return read_parquet(spark, *paths, schema=NOTES_LOG).select(*NOTES_COLUMNS)
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return page_src.listing_page_records(read_table(spark, folder, "listing_pages"))
+def _records(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
+    """Records of the counted landing of every page; with ``since``, only landings from that UTC day on.
+
+    Landings older than ``since`` cannot be the latest landing of a page landed on or after it,
+    so the cut is exact for every page whose counted landing is on or after ``since``, and it is a
+    plain ``fetched_at`` range that reaches the Parquet scan.
+    """
+    pages = read_table(spark, folder, "listing_pages")
+    if since is not None:
+        pages = pages.filter(F.col("fetched_at") >= F.lit(datetime(since.year, since.month, since.day, tzinfo=timezone.utc)))
+    return page_src.listing_page_records(pages)
 
 
 # --- notes sync and the call list ------------------------------------------------------------
@@ -224,7 +233,8 @@ def ingest_listings(spark: SparkSession, records: DataFrame, run_ts: datetime, s
 def listing_ingest_append(spark: SparkSession, folder: str, run_ts: datetime = LISTING_RUN_TS, system: str = SYSTEM) -> DataFrame:
     """Ingest the day's pending listings and return the listings table with the appended rows."""
     run = run_folder(spark, "listing_ingest_append")
-    appended = ingest_listings(spark, _records(spark, folder), run_ts, system, run)
+    day = run_ts.astimezone(timezone.utc).date()
+    appended = ingest_listings(spark, _records(spark, folder, since=day), run_ts, system, run)
     return _listings(spark, table_path(folder, "home_listings"), appended)
 
 
@@ -237,8 +247,8 @@ def listing_cycle(spark: SparkSession, folder: str, run_ts: datetime = LISTING_R
     run = run_folder(spark, "listing_cycle")
     seed_listings, seed_notes = table_path(folder, "home_listings"), table_path(folder, "listing_notes")
     capture_notes(spark, read_table(spark, folder, "call_sheet"), run_ts, f"{run}/listing_notes")
-    appended = ingest_listings(spark, _records(spark, folder), run_ts, system, run)
     as_of = run_ts.astimezone(timezone.utc).date()
+    appended = ingest_listings(spark, _records(spark, folder, since=as_of), run_ts, system, run)
     synced = sync_listings(spark, [seed_listings, appended], [seed_notes, f"{run}/listing_notes"], as_of, f"{run}/home_listings_synced")
     return publish_call_list(synced, f"{run}/call_list")
 
@@ -291,7 +301,8 @@ def listing_history_replay(spark: SparkSession, folder: str, system: str = SYSTE
     valid, _ = split_valid(checked)
     stamp = F.to_utc_timestamp(F.make_timestamp_ntz(F.year("fetch_date"), F.month("fetch_date"), F.dayofmonth("fetch_date"), F.lit(hour), F.lit(0), F.lit(0)), "UTC")
     appended = f"{run}/appended"
-    as_listings_rows(valid.withColumn("_stamp", stamp), F.col("_stamp")).withColumn("_day", F.to_date("ingestion_ts")).write.parquet(appended)
+    rows = as_listings_rows(valid.withColumn("_stamp", stamp), F.col("_stamp")).withColumn("_day", F.to_date("ingestion_ts"))
+    rows.repartitionByRange("_day", "UnparsedAddress").write.partitionBy("_day").parquet(appended)
     days = sorted(r["fetch_date"] for r in records.select("fetch_date").distinct().collect())
     if not days:
         return _listings(spark, table_path(folder, "home_listings"))

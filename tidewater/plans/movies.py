@@ -39,7 +39,7 @@ def _pages(spark: SparkSession, folder: str, batch: tuple[str, date] | None = No
     return pages
 
 
-def latest_batch(spark: SparkSession, folder: str) -> tuple[str, date]:
+def _latest_batch(spark: SparkSession, folder: str) -> tuple[str, date]:
     """The batch with the latest run_date, then the greatest feed."""
     row = read_table(spark, folder, "movie_pages").select(*BATCH).orderBy(F.desc("run_date"), F.desc("feed")).first()
     return row["feed"], row["run_date"]
@@ -225,13 +225,13 @@ def _run_batch(spark: SparkSession, folder: str, batch: tuple[str, date], run: s
 
 def gold_merge_upsert(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None) -> DataFrame:
     """Upsert one batch's silver rows into gold; a failed batch leaves gold unchanged."""
-    batch = (feed, run_date) if feed and run_date else latest_batch(spark, folder)
+    batch = (feed, run_date) if feed and run_date else _latest_batch(spark, folder)
     return _run_batch(spark, folder, batch, run_folder(spark, "gold_merge_upsert"), build_models=False)
 
 
 def movie_medallion_run(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None) -> DataFrame:
     """One whole daily cycle for a batch: land, clean, gate, snapshot, upsert gold, build marts, run data tests."""
-    batch = (feed, run_date) if feed and run_date else latest_batch(spark, folder)
+    batch = (feed, run_date) if feed and run_date else _latest_batch(spark, folder)
     return _run_batch(spark, folder, batch, run_folder(spark, "movie_medallion_run"), build_models=True)
 
 
@@ -268,7 +268,7 @@ def ensure_gold_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_snapshot_write(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None) -> DataFrame:
     """Replace the silver snapshot with one batch's rows; a failed or gated batch writes nothing."""
-    batch = (feed, run_date) if feed and run_date else latest_batch(spark, folder)
+    batch = (feed, run_date) if feed and run_date else _latest_batch(spark, folder)
     run = run_folder(spark, "silver_snapshot_write")
     silver = _silver(spark, folder, batch).select(*MOVIE_COLUMNS)
     return files.replace_snapshot(silver, f"{run}/silver", pointer_view="stg_movies_latest")
