@@ -61,3 +61,34 @@ def test_log_parse_row_by_row(spark, request, scale):
             pass
         got.append((r["pubsub_id"], r["message_id"], r["severity"], text, r["publish_time"]))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_pending_window_row_by_row(spark, request, scale):
+    import datetime as dt
+
+    folder = request.getfixturevalue(scale)
+    start = dt.datetime(2024, 3, 30, tzinfo=dt.timezone.utc)
+    want = set()
+    for r in listings.listing_page_unnest(spark, folder).collect():
+        try:
+            rec = json.loads(r["record"])
+        except ValueError:
+            continue
+        if not isinstance(rec, dict):
+            continue
+        if rec.get("OriginatingSystemName") != "gulfcoast" or rec.get("StandardStatus") != "Pending":
+            continue
+        ts = rec.get("ModificationTimestamp")
+        if not isinstance(ts, str):
+            continue
+        try:
+            when = dt.datetime.fromisoformat(ts)
+        except ValueError:
+            continue
+        if when.tzinfo is None:
+            when = when.replace(tzinfo=dt.timezone.utc)
+        if when >= start:
+            want.add((r["page_url"], r["pos"]))
+    got = {(r["page_url"], r["pos"]) for r in listings.pending_window(spark, folder).collect()}
+    assert got == want

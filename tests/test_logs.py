@@ -4,7 +4,6 @@ The log entries below are made up for the tests.
 """
 
 import json
-import os
 import tempfile
 from datetime import datetime, timezone
 

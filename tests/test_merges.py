@@ -2,7 +2,6 @@
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import functions as F
 
 from tidewater.operators.merges import merge_upsert, notes_sync
 from tidewater.schemas import GOLD, LISTINGS_TABLE, NOTES_LOG

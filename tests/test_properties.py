@@ -1,6 +1,7 @@
 """Properties of the jobs: idempotence, independence from partitioning, plans without Python."""
 
 import os
+import re
 import tempfile
 from datetime import date, datetime, timezone
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import spark_rows
 from tidewater.operators import latest, merges
 from tidewater.plans import listings, logs, movies
-from tidewater.schemas import GOLD_COLUMNS, LISTINGS_COLUMNS
+
 
 
 def test_notes_sync_is_idempotent(spark, small):
@@ -51,10 +52,11 @@ PLANNED = [
 
 
 @pytest.mark.parametrize("job", PLANNED, ids=lambda j: j.__name__)
-def test_plans_run_no_python(spark, small, job):
+def test_plans_run_no_python_and_no_global_window(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"):
         assert node not in plan
+    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), "a window without a partition moves all rows to one task"
 
 
 def test_listing_cycle_rerun_gives_the_same_call_list(spark, small):

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.logs import alert_rows, dead_letters, digest, parse_log_messages
