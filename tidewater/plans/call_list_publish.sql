@@ -28,7 +28,7 @@ WITH phone_note AS (
 )
 SELECT * FROM merged
 WHERE NOT coalesce(length(EXCLUDE_FROM_CALLS) > 0, false)
-  AND NOT coalesce(CAST(ingestion_ts AS DATE) < DATE '2024-03-31'
+  AND NOT coalesce(CAST(timezone('UTC', ingestion_ts) AS DATE) < DATE '2024-03-31'
                    AND coalesce(ALREADY_CALLED, '') = '' AND coalesce(SEND_EMAIL, '') = ''
                    AND coalesce(NOTES, '') = '', false)
 ), home_listings_now AS (SELECT * FROM synced)
