@@ -32,15 +32,16 @@ def _not_object_errors() -> Column:
     return F.array(F.struct(F.lit("").alias("field"), F.lit("not_object").alias("code")))
 
 
-_COMPILED: dict[str, tuple[list[Column], Column]] = {}
+_COMPILED: dict[str, tuple[list[Column], list[Column], list[Column], Column]] = {}
 
 
-def _rule_columns(key: str, rules: dict[str, Rule]) -> tuple[list[Column], Column]:
-    """Typed columns and the errors column of a rule set, built once per process.
+def _rule_columns(key: str | None, rules: dict[str, Rule]) -> tuple[list[Column], list[Column], list[Column], Column]:
+    """(coerced values, error codes, typed outputs, errors array) of a rule set.
 
-    The rules read only the staged helper columns, so the same Column objects serve every frame.
+    The rules read only the staged helper columns, so for a named rule set the same Column
+    objects serve every frame and are built once per process.
     """
-    if key not in _COMPILED:
+    if key is None or key not in _COMPILED:
         values, typed, checks = [], [], []
         for i, (name, rule) in enumerate(rules.items()):
             values.append(rule(lax.Typed(F.col(f"_f_{i}"), F.col(f"_k_{i}")))[0].alias(f"_v_{i}"))
@@ -49,7 +50,10 @@ def _rule_columns(key: str, rules: dict[str, Rule]) -> tuple[list[Column], Colum
             typed.append(F.when(F.col(f"_e_{i}").isNull(), F.col(f"_v_{i}")).alias(name))
         errors = F.when(F.col("_is_object"), _errors([(n, F.col(f"_e_{i}")) for i, (n, _) in enumerate(checks)]))
         errors = errors.otherwise(_not_object_errors()).alias("errors")
-        _COMPILED[key] = (values, [e for _, e in checks], typed, errors)
+        built = (values, [e for _, e in checks], typed, errors)
+        if key is None:
+            return built
+        _COMPILED[key] = built
     return _COMPILED[key]
 
 
@@ -66,7 +70,7 @@ def apply_contract(df: DataFrame, value: str, rules: dict[str, Rule], key: str |
     staged = staged.select("*", *[F.schema_of_variant(F.col(f"_f_{i}")).alias(f"_k_{i}") for i in range(len(rules))])
     helpers = ["_is_object"] + [f"_f_{i}" for i in range(len(rules))] + [f"_k_{i}" for i in range(len(rules))]
     staged = lax.compute_once(staged, helpers)
-    values, codes, typed, errors = _rule_columns(key or repr(id(rules)), rules)
+    values, codes, typed, errors = _rule_columns(key, rules)
     # Coerced values, then error codes, each computed once; the output keeps a value only
     # where its field has no error.
     staged = lax.compute_once(staged.select("*", *values), [f"_v_{i}" for i in range(len(rules))])
