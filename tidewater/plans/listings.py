@@ -55,28 +55,34 @@ def _records(spark: SparkSession, folder: str, since: date | None = None) -> Dat
 # --- notes sync and the call list ------------------------------------------------------------
 
 def latest_note_per_phone(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest note per agent phone ('' is a phone; ties to the greatest annotations, then address)."""
     return latest.latest_note_per_phone(_notes(spark, table_path(folder, "listing_notes")))
 
 
 def latest_note_per_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest note per (phone, street address) pair; ties to the greatest annotations."""
     return latest.latest_note_per_listing(_notes(spark, table_path(folder, "listing_notes")))
 
 
 def phone_exclusion_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing row takes the exclusion flag of its phone's newest note; unmatched rows stay as they are."""
     listings = _listings(spark, table_path(folder, "home_listings"))
     return merges.phone_exclusion_merge(listings, latest_note_per_phone(spark, folder))
 
 
 def listing_notes_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing row takes all four annotations of its (phone, address) pair's newest note."""
     listings = _listings(spark, table_path(folder, "home_listings"))
     return merges.listing_notes_merge(listings, latest_note_per_listing(spark, folder))
 
 
 def excluded_listing_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings without any text in the exclusion flag."""
     return merges.excluded_listing_delete(_listings(spark, table_path(folder, "home_listings")))
 
 
 def stale_listing_purge(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The listings left after removing rows loaded before ``as_of`` that carry no call, email or note."""
     return merges.stale_listing_purge(_listings(spark, table_path(folder, "home_listings")), as_of)
 
 
@@ -93,6 +99,7 @@ def notes_sync(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFra
 
 
 def current_call_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest listing row per street address, without the load stamp: today's call list."""
     return latest.current_call_list(_listings(spark, table_path(folder, "home_listings")))
 
 
@@ -122,10 +129,12 @@ def call_list_export(spark: SparkSession, folder: str, include_header: bool = Tr
 # --- the sheet and the notes log -------------------------------------------------------------
 
 def sheet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The call sheet as an all-text grid; NULL cells become ''."""
     return sheets.sheet_scan(read_table(spark, folder, "call_sheet"))
 
 
 def nonblank_notes_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-sheet rows with any annotation cell filled, as the six note columns."""
     return sheets.nonblank_notes_filter(read_table(spark, folder, "call_sheet"))
 
 
@@ -148,10 +157,12 @@ def sheet_notes_capture(spark: SparkSession, folder: str, run_ts: datetime = NOT
 
 
 def notes_log_append(spark: SparkSession, folder: str, run_ts: datetime = NOTES_RUN_TS) -> DataFrame:
+    """The notes log after appending the sheet's annotated rows stamped with ``run_ts``."""
     return sheet_notes_capture(spark, folder, run_ts)
 
 
 def batch_stamp(spark: SparkSession, folder: str, run_ts: datetime = LISTING_RUN_TS) -> DataFrame:
+    """Every landed listing record stamped with the run timestamp (a literal, identical for the batch)."""
     records = _records(spark, folder).select("page_url", "pos")
     return sheets.batch_stamp(records, "ingestion_ts", run_ts)
 
@@ -159,14 +170,17 @@ def batch_stamp(spark: SparkSession, folder: str, run_ts: datetime = LISTING_RUN
 # --- feed pages and validation ----------------------------------------------------------------
 
 def listing_page_unnest(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listing record of each page's counted landing, with the page's UTC fetch date and position."""
     return _records(spark, folder).select("page_url", "fetch_date", "pos", "record")
 
 
 def listing_chain_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-page links that were never landed successfully, with the last status seen at that URL."""
     return page_src.listing_chain_gaps(read_table(spark, folder, "listing_pages"))
 
 
 def listing_project_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record projected to the 13 contract fields: absent text '' and absent prices null."""
     from tidewater.operators.contracts import project_listing_defaults
 
     recs = _records(spark, folder)
@@ -174,6 +188,7 @@ def listing_project_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_window(spark: SparkSession, folder: str, run_ts: datetime = LISTING_RUN_TS, system: str = SYSTEM) -> DataFrame:
+    """Records of one system with status Pending, modified since 00:00 UTC of the day before the run."""
     return pending_window_filter(_records(spark, folder), run_ts, system).select("page_url", "pos", "record")
 
 
@@ -182,6 +197,7 @@ def _checked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_contract_coerce(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid records of the listing contract as 13 typed columns."""
     valid, _ = split_valid(_checked(spark, folder))
     return valid.select("page_url", "pos", *LISTING_FIELDS)
 
@@ -198,10 +214,12 @@ def listing_quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def county_allowlist(spark: SparkSession, folder: str) -> DataFrame:
+    """The county rule per record: raw JSON value, stripped county, and whether it passes."""
     return county_rule_columns(_records(spark, folder)).select("page_url", "pos", "county_raw", "county", "valid")
 
 
 def listing_count_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch day: total, valid and invalid records, and whether the counts allow an append."""
     return count_reconcile(_checked(spark, folder), ["fetch_date"]).select("fetch_date", "total", "valid", "invalid", "passed")
 
 

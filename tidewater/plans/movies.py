@@ -66,6 +66,7 @@ def _silver(spark: SparkSession, folder: str, batch: tuple[str, date] | None = N
 # --- pages, landing and records ---------------------------------------------------------------
 
 def movie_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested page: attempts, final status, fetched or failed, retried, fatal."""
     return movies.fetch_outcomes(_pages(spark, folder))
 
 
@@ -90,18 +91,21 @@ def land_bronze(records: DataFrame, path: str) -> DataFrame:
 
 
 def movie_bronze_land(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the records of every complete batch as JSON Lines, one folder per batch; read back."""
     run = run_folder(spark, "movie_bronze_land")
     records, _ = movies.complete_batch_records(_pages(spark, folder))
     return land_bronze(records, f"{run}/bronze")
 
 
 def movie_batch_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every fetched page with its arrival order in the batch, duplicates kept."""
     return movies.batch_records(_pages(spark, folder)).select(*BATCH, "seq", "page", "pos", "record")
 
 
 # --- contract, gate and cleaning -----------------------------------------------------------------
 
 def movie_contract_coerce(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid records of the movie contract as 14 typed columns, keyed by batch and arrival order."""
     return _valid(spark, folder).select(*BATCH, "seq", *MOVIE_COLUMNS)
 
 
@@ -117,31 +121,38 @@ def movie_quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_invalid_gate(spark: SparkSession, folder: str, max_invalid_share: float = 0.05) -> DataFrame:
+    """Per batch: records, rejects, reject share, and whether the batch passes the gate."""
     return movies.invalid_gate(movie_contract(movies.batch_records(_pages(spark, folder))), max_invalid_share)
 
 
 def movie_dedup_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The first valid row per movie id in each batch, by arrival order."""
     return movies.dedup_first(_valid(spark, folder).select(*BATCH, "seq", *MOVIE_COLUMNS)).select(*BATCH, "id", "seq")
 
 
 def movie_fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rows with NULL titles and popularity filled in."""
     return movies.fill_defaults(_valid(spark, folder)).select(*BATCH, "seq", "title", "popularity")
 
 
 def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """First rows per id that have both an id and a release date."""
     first = movies.dedup_first(_valid(spark, folder).select(*BATCH, "seq", *MOVIE_COLUMNS))
     return movies.drop_null_rows(first).select(*BATCH, "seq", "id", "release_date")
 
 
 def popularity_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid row's popularity and its tier."""
     return _valid(spark, folder).select(*BATCH, "seq", "popularity", tier_of(F.col("popularity")).alias("popularity_tier"))
 
 
 def rating_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid row's vote average and its bucket."""
     return _valid(spark, folder).select(*BATCH, "seq", "vote_average", bucket_of(F.col("vote_average")).alias("rating_bucket"))
 
 
 def safe_parse_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's release-date text and the date it names, NULL when it names none."""
     recs = movies.batch_records(_pages(spark, folder))
     v = lax.field(F.col("value"), "release_date")
     text = F.when(~lax.is_null(v), lax.as_text(v))
@@ -249,20 +260,24 @@ def gold_history_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def years_months(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Months from each gold movie's release to ``as_of`` and the 'years/months' label."""
     gold = read_table(spark, folder, "movie_gold")
     n = months_between_calendar(F.col("release_date"), F.lit(as_of))
     return gold.select("id", n.alias("n"), label_years(n).alias("label"))
 
 
 def year_month_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gold movie's release date and its 'yyyy-MM' label."""
     return read_table(spark, folder, "movie_gold").select("id", "release_date", label_month(F.col("release_date")).alias("yr_mo"))
 
 
 def external_table_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the gold Parquet files as the table ``movie_gold`` and return its rows."""
     return files.register_parquet_table(spark, "movie_gold", table_path(folder, "movie_gold"))
 
 
 def ensure_gold_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold table's rows, creating it empty with the six columns when it does not exist."""
     return files.ensure_table(spark, table_path(folder, "movie_gold"), GOLD)
 
 
@@ -301,22 +316,27 @@ def _written_silver(spark: SparkSession, folder: str, run: str) -> DataFrame:
 
 
 def stg_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging model over every batch's silver rows."""
     return models.stg_movies(_silver(spark, folder))
 
 
 def int_movies_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched model: staged rows with tier, bucket and years/months since release."""
     return models.int_movies_enriched(models.stg_movies(_silver(spark, folder)))
 
 
 def fct_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie fact mart."""
     return models.fct_movies(int_movies_enriched(spark, folder))
 
 
 def agg_movies_lang(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct movie mart."""
     return models.agg_movies_lang(int_movies_enriched(spark, folder))
 
 
 def movie_marts_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the two views and rebuild the two mart tables from silver; returns the fact mart."""
     run = run_folder(spark, "movie_marts_build")
     built = build_marts(spark, _written_silver(spark, folder, run), f"{run}/marts")
     return built["fct_movies"]
@@ -349,12 +369,14 @@ def movie_data_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch and not-null declaration: rows with a NULL in the column."""
     built = _models(spark, folder)
     tests = [t for t in quality.MOVIE_TESTS if t.test == "not_null"]
     return quality.run_tests(built, tests).select(*BATCH, "model", "column", "failures")
 
 
 def test_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch and unique declaration: ids that occur more than once, with their counts."""
     built = _models(spark, folder)
     parts = [
         quality.unique_offenders(built[t.model], t).select(*BATCH, F.lit(t.model).alias("model"), F.col(t.column).alias("id"), "occurrences")
@@ -367,6 +389,7 @@ def test_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch and accepted-values declaration: values outside the list, with their counts."""
     built = _models(spark, folder)
     parts = [
         quality.accepted_offenders(built[t.model], t).select(
