@@ -78,3 +78,26 @@ def test_top_popular_ranks(spark):
     )
     got = [tuple(r) for r in movies.top_popular(silver, pages=2, page_size=1).collect()]
     assert got == [(1, 1, 2, 9.0), (2, 2, 3, 9.0)]
+
+
+def test_two_daily_runs_chain_gold(spark, small):
+    """Two medallion runs, the second on the gold the first wrote, equal two upserts in order."""
+    import tempfile
+
+    silver = jobs._silver(spark, small)
+    batches = [(r["feed"], r["run_date"]) for r in silver.select("feed", "run_date").distinct().orderBy("run_date", "feed").collect()]
+    assert len(batches) >= 2
+    work = tempfile.mkdtemp(prefix="two-days-")
+    spark.read.parquet(f"{small}/movie_pages.parquet").write.parquet(f"{work}/movie_pages.parquet")
+    spark.read.parquet(f"{small}/movie_gold.parquet").write.parquet(f"{work}/movie_gold.parquet")
+    expected = spark.read.parquet(f"{small}/movie_gold.parquet").select(*GOLD_COLUMNS)
+    for i, (feed, run_date) in enumerate(batches[:2]):
+        gold = jobs.movie_medallion_run(spark, work, feed, run_date)
+        nxt = tempfile.mkdtemp(prefix=f"day{i}-")
+        gold.write.parquet(f"{nxt}/movie_gold.parquet")
+        spark.read.parquet(f"{work}/movie_pages.parquet").write.parquet(f"{nxt}/movie_pages.parquet")
+        work = nxt
+        batch = silver.filter((F.col("feed") == feed) & (F.col("run_date") == run_date)).select(*GOLD_COLUMNS)
+        expected = spark.createDataFrame(merge_upsert(expected, batch).collect(), expected.schema)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/movie_gold.parquet").collect())
+    assert got == sorted(tuple(r) for r in expected.collect())
