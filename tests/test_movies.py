@@ -101,3 +101,18 @@ def test_two_daily_runs_chain_gold(spark, small):
         expected = spark.createDataFrame(merge_upsert(expected, batch).collect(), expected.schema)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/movie_gold.parquet").collect())
     assert got == sorted(tuple(r) for r in expected.collect())
+
+
+def test_bronze_landing_replaces_only_its_batches(spark, small):
+    import tempfile
+
+    records, _ = movies.complete_batch_records(jobs._pages(spark, small))
+    path = tempfile.mkdtemp(prefix="bronze-") + "/bronze"
+    first = jobs.land_bronze(records, path).count()
+    assert jobs.land_bronze(records, path).count() == first
+    one = records.select("feed", "run_date").distinct().orderBy("run_date").first()
+    only = records.filter((F.col("feed") == one["feed"]) & (F.col("run_date") == one["run_date"]))
+    again = jobs.land_bronze(only.filter(F.col("pos") == 0), path)
+    kept = again.filter((F.col("feed") != one["feed"]) | (F.col("run_date") != one["run_date"])).count()
+    assert kept == first - only.count()
+    assert again.count() == kept + only.filter(F.col("pos") == 0).count()

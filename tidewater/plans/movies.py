@@ -21,7 +21,7 @@ from tidewater.operators.merges import merge_upsert
 from tidewater.schemas import BATCH, GOLD, GOLD_COLUMNS, MOVIE_COLUMNS
 from tidewater.session import run_folder
 from tidewater.sources import files
-from tidewater.sources.tables import read_table, table_path, write_state
+from tidewater.sources.tables import read_table, table_path, write_partitions, write_state
 
 AS_OF = date(2024, 3, 31)
 # A silver batch up to this many rows is broadcast into the gold upsert, so gold is not shuffled.
@@ -167,7 +167,7 @@ def per_batch(df: DataFrame, path: str, order: list[str]) -> None:
     batches (few files per folder), while a batch holding most of the rows is split over many
     tasks by its ``order`` range instead of landing in one.
     """
-    df.repartitionByRange(*BATCH, *order).write.mode("overwrite").partitionBy(*BATCH).parquet(path)
+    write_partitions(df.repartitionByRange(*BATCH, *order), path, BATCH)
 
 
 def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +175,7 @@ def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "movie_silver_clean")
     records, _ = movies.complete_batch_records(_pages(spark, folder))
     silver, rejects, gate = movies.silver_clean(records, materialize=lambda df: write_state(df, f"{run}/checked"))
-    per_batch(rejects.select(*BATCH, "seq", "record", "error_fields", "errors"), f"{run}/quarantine", ["seq"])
+    rejects.select(*BATCH, "seq", "record", "error_fields", "errors").write.parquet(f"{run}/quarantine")
     gate.write.mode("overwrite").parquet(f"{run}/gate")
     per_batch(silver, f"{run}/silver", ["id"])
     return spark.read.parquet(f"{run}/silver").select(*BATCH, *MOVIE_COLUMNS)

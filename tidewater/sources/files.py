@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.sources.tables import exists
+from tidewater.sources.tables import exists, write_partitions
 
 # Microsecond timestamps in JSON landings; Spark's default keeps only milliseconds.
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -31,10 +31,11 @@ def land_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = N
     ``df`` are replaced (the session uses dynamic partition overwrite).
     """
     _check_not_input(path, inputs)
-    writer = df.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP).option("ignoreNullFields", "false")
+    options = {"timestampFormat": JSON_TIMESTAMP, "ignoreNullFields": "false"}
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.json(path)
+        write_partitions(df, path, partition_by, "json", options)
+    else:
+        df.write.mode("overwrite").options(**options).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -35,15 +35,28 @@ def read_parquet(spark: SparkSession, *paths: str, schema: StructType | None = N
     return reader.parquet(*paths)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet dataset."""
+def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when ``path`` holds a readable dataset of format ``fmt``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(fmt).load(path).schema
         return True
     except AnalysisException:
         return False
 
 
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", options: dict | None = None) -> None:
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present in ``df``.
+
+    A new location is written directly; an existing one uses dynamic partition overwrite, so
+    partitions absent from ``df`` (an earlier batch, a failed rerun) stay as they were.
+    """
+    writer = df.write.format(fmt).options(**(options or {})).partitionBy(*partition_by)
+    if exists(df.sparkSession, path, fmt):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    else:
+        writer.mode("errorifexists").save(path)
+
+
 def write_state(df: DataFrame, path: str, inputs: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the whole new state at ``path`` (a fresh folder) and return it read back.
 
