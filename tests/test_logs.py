@@ -5,6 +5,8 @@ The log entries below are made up for the tests.
 
 import json
 import tempfile
+
+import pytest
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -115,10 +117,14 @@ def test_drain_takes_each_row_once(spark):
     assert got.count() == 11 and got.select("batch_id").distinct().count() == 2
 
 
-def test_alert_run_equals_batch_parse(spark, folder):
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_alert_run_equals_batch_parse(spark, request, scale):
+    folder = request.getfixturevalue(scale)
     want = sorted(tuple(r) for r in jobs.log_entry_parse(spark, folder).collect())
     got = sorted(tuple(r) for r in jobs.log_stream_restart(spark, folder).collect())
     assert got == want
+    dead = jobs.log_dead_letter(spark, folder).count()
+    assert dead + len(want) == spark.read.parquet(f"{folder}/log_messages.parquet").count()
 
 
 def test_distinct_estimate_within_five_percent(spark, folder):
