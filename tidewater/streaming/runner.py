@@ -12,11 +12,18 @@ class StreamInterrupted(RuntimeError):
     """Raised by a batch hook to abandon a run part-way through a batch (the batch is not committed)."""
 
 
-def read_landing(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream over the Parquet files matching ``path`` (a folder or a glob), optionally bounded in files per batch."""
+def read_landing(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None,
+                 max_bytes_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet files matching ``path`` (a folder or a glob).
+
+    A batch can be bounded in files or in bytes; both bounds count whole files, so a landing that
+    writes at most N rows per file (``maxRecordsPerFile``) bounds every batch to a multiple of N.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_batch))
     return reader.parquet(path)
 
 
