@@ -143,3 +143,16 @@ def test_distinct_estimate_within_five_percent(spark, folder):
         n = len(exact[key])
         assert r["rows"] == rows[key]
         assert abs(r["estimate"] - n) <= 0.05 * n
+
+
+def test_drain_with_row_bounded_files(spark, folder):
+    """A landing written with at most 100 rows per file gives batches of at most 100 messages."""
+    root = tempfile.mkdtemp(prefix="bounded-")
+    table = spark.read.parquet(f"{folder}/log_messages.parquet")
+    table.write.option("maxRecordsPerFile", 100).parquet(f"{root}/log_messages_landing.parquet")
+    out = tempfile.mkdtemp(prefix="bounded-out-")
+    stream.run_drain(spark, jobs.landing_glob(root), f"{out}/o", f"{out}/ck", 1)
+    got = read_output(spark, f"{out}/o", "drained")
+    sizes = [r["count"] for r in got.groupBy("batch_id").count().collect()]
+    assert max(sizes) <= 100 and sum(sizes) == table.count()
+    assert sorted(r["message_id"] for r in got.collect()) == sorted(r["message_id"] for r in table.collect())
