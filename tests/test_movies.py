@@ -116,3 +116,38 @@ def test_bronze_landing_replaces_only_its_batches(spark, small):
     kept = again.filter((F.col("feed") != one["feed"]) | (F.col("run_date") != one["run_date"])).count()
     assert kept == first - only.count()
     assert again.count() == kept + only.filter(F.col("pos") == 0).count()
+
+
+def test_top_popular_against_python(spark, folder):
+    silver = [r.asDict() for r in jobs._silver(spark, folder).collect()]
+    latest = max(r["run_date"] for r in silver)
+    best = {}
+    for r in silver:
+        if r["run_date"] == latest and r["adult"] is not True and r["video"] is not True:
+            best[r["id"]] = max(best.get(r["id"], float("-inf")), r["popularity"])
+    ranked = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:60]
+    want = [(i + 1, i // 20 + 1, k, v) for i, (k, v) in enumerate(ranked)]
+    got = [tuple(r) for r in jobs.top_popular_movies(spark, folder).orderBy("rank").collect()]
+    assert got == want
+
+
+def test_data_tests_against_python(spark, folder):
+    from collections import Counter, defaultdict
+
+    silver = [r.asDict() for r in jobs._silver(spark, folder).collect()]
+    batches = defaultdict(list)
+    for r in silver:
+        batches[(r["feed"], r["run_date"])].append(r)
+    report = {(r["feed"], r["run_date"], r["model"], r["column"], r["test"]): r for r in jobs.movie_data_tests(spark, folder).collect()}
+    langs = set("en fr es de ja ko zh it pt ru hi tr ar th sv nl pl da fi no".split())
+    for (feed, day), rows in batches.items():
+        ids = Counter(r["id"] for r in rows)
+        dup = sum(1 for k, n in ids.items() if k is not None and n > 1)
+        bad_lang = len({r["original_language"] for r in rows if r["original_language"] is not None and r["original_language"] not in langs})
+        for model in ("stg_movies_latest", "stg_movies", "int_movies_enriched", "fct_movies"):
+            assert report[(feed, day, model, "id", "unique")]["failures"] == dup
+            assert report[(feed, day, model, "id", "not_null")]["failures"] == 0
+        lang = report[(feed, day, "stg_movies", "original_language", "accepted_values")]
+        assert lang["failures"] == bad_lang and lang["status"] == ("pass" if bad_lang == 0 else "warn")
+        assert report[(feed, day, "stg_movies", "title", "not_null")]["failures"] == sum(r["title"] is None for r in rows)
+    assert len(report) == 17 * len(batches)
