@@ -92,3 +92,32 @@ def test_pending_window_row_by_row(spark, request, scale):
             want.add((r["page_url"], r["pos"]))
     got = {(r["page_url"], r["pos"]) for r in listings.pending_window(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_silver_clean_against_python(spark, request, scale):
+    from collections import defaultdict
+
+    folder = request.getfixturevalue(scale)
+    batches = defaultdict(list)
+    for r in movies.paged_source_records(spark, folder).collect():
+        batches[(r["feed"], r["run_date"])].append((r["page"], r["pos"], r["record"]))
+    want = set()
+    for (feed, day), recs in batches.items():
+        typed = [ref.movie(text)[0] for _, _, text in sorted(recs)]
+        invalid = sum(t is None for t in typed)
+        if not typed or invalid > 0.05 * len(typed):
+            continue
+        seen = set()
+        for t in typed:
+            if t is None or t["id"] in seen:
+                continue
+            seen.add(t["id"])
+            if t["release_date"] is None:
+                continue
+            title = "Unknown Title" if t["title"] is None else t["title"]
+            popularity = 0.0 if t["popularity"] is None else t["popularity"]
+            want.add((feed, day, t["id"], title, popularity, t["release_date"], t["vote_count"]))
+    got = {(r["feed"], r["run_date"], r["id"], r["title"], r["popularity"], r["release_date"], r["vote_count"])
+           for r in movies.movie_silver_clean(spark, folder).collect()}
+    assert got == want
