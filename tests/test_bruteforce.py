@@ -121,3 +121,30 @@ def test_silver_clean_against_python(spark, request, scale):
     got = {(r["feed"], r["run_date"], r["id"], r["title"], r["popularity"], r["release_date"], r["vote_count"])
            for r in movies.movie_silver_clean(spark, folder).collect()}
     assert got == want
+
+
+def test_ingest_append_against_python(spark, folder):
+    import datetime as dt
+
+    day = dt.date(2024, 3, 31)
+    start = dt.datetime(2024, 3, 30, tzinfo=dt.timezone.utc)
+    want = []
+    for r in listings.listing_page_unnest(spark, folder).collect():
+        if r["fetch_date"] != day:
+            continue
+        rec = json.loads(r["record"])
+        if not isinstance(rec, dict) or rec.get("OriginatingSystemName") != "gulfcoast" or rec.get("StandardStatus") != "Pending":
+            continue
+        when = dt.datetime.fromisoformat(rec["ModificationTimestamp"]) if isinstance(rec.get("ModificationTimestamp"), str) else None
+        if when is None or (when if when.tzinfo else when.replace(tzinfo=dt.timezone.utc)) < start:
+            continue
+        projected = {k: rec.get(k, None if k in ref.PRICES else "") for k in ref.LISTING_FIELDS}
+        typed, _ = ref.listing(json.dumps(projected))
+        if typed is not None:
+            want.append(tuple(typed[k] for k in ref.LISTING_FIELDS))
+    base = spark.read.parquet(f"{folder}/home_listings.parquet").count()
+    out = listings.listing_ingest_append(spark, folder)
+    assert out.count() == base + len(want)
+    stamp = dt.datetime(2024, 3, 31, 7, 0)
+    appended = out.filter(out.ingestion_ts == stamp).select(*ref.LISTING_FIELDS).collect()
+    assert sorted(map(tuple, appended), key=repr) == sorted(want, key=repr)
