@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ class ReconcileError(RuntimeError):
 
 def window_start(run_ts: datetime) -> datetime:
     """00:00 UTC of the day before the run's UTC date."""
-    from datetime import timezone
-
     day = run_ts.astimezone(timezone.utc).date() - timedelta(days=1)
     return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
 

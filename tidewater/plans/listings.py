@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import latest, merges
+from tidewater.operators import movies as movie_ops
+from tidewater.operators.contracts import movie_contract, project_listing_defaults
 from tidewater.operators.contracts import county_allowlist as county_rule_columns
 from tidewater.operators.contracts import split_valid
 from tidewater.operators.listings import (
@@ -24,6 +26,8 @@ from tidewater.session import run_folder
 from tidewater.sources import pages as page_src
 from tidewater.sources import sheets
 from tidewater.sources.tables import append, read_parquet, read_table, table_path, write_state
+from tidewater.streaming.pages import run_listing_ingest
+from tidewater.streaming.runner import landing_glob, read_output
 
 AS_OF = date(2024, 3, 31)
 NOTES_RUN_TS = datetime(2024, 3, 31, 6, 0, tzinfo=timezone.utc)
@@ -181,8 +185,6 @@ def listing_chain_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_project_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Each record projected to the 13 contract fields: absent text '' and absent prices null."""
-    from tidewater.operators.contracts import project_listing_defaults
-
     recs = _records(spark, folder)
     return recs.select("page_url", "pos", F.to_json(project_listing_defaults(F.col("value"))).alias("projected"))
 
@@ -273,10 +275,6 @@ def listing_cycle(spark: SparkSession, folder: str, run_ts: datetime = LISTING_R
 
 def listing_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Validate landed listing pages as a stream; returns the valid rows appended over all batches."""
-    from tidewater.plans.logs import landing_glob
-    from tidewater.streaming.pages import run_listing_ingest
-    from tidewater.streaming.runner import read_output
-
     run = run_folder(spark, "listing_ingest_stream")
     run_listing_ingest(spark, landing_glob(folder, "listing_pages"), f"{run}/out", f"{run}/checkpoint", 1)
     return read_output(spark, f"{run}/out", "listings").select("fetched_at", "pos", *LISTING_FIELDS, "ingestion_ts")
@@ -284,9 +282,6 @@ def listing_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Validation rejects of listing and movie records counted by source, field and reason code."""
-    from tidewater.operators import movies as movie_ops
-    from tidewater.operators.contracts import movie_contract
-
     run = run_folder(spark, "listing_reject_report")
     listing = _checked(spark, folder).select(F.lit("listing").alias("source"), "errors")
     movie = movie_contract(movie_ops.batch_records(read_table(spark, folder, "movie_pages"))).select(F.lit("movie").alias("source"), "errors")

@@ -22,6 +22,8 @@ from tidewater.schemas import BATCH, GOLD, GOLD_COLUMNS, MOVIE_COLUMNS
 from tidewater.session import run_folder
 from tidewater.sources import files
 from tidewater.sources.tables import read_table, table_path, write_partitions, write_state
+from tidewater.streaming.pages import run_movie_landing
+from tidewater.streaming.runner import landing_glob, read_output
 
 AS_OF = date(2024, 3, 31)
 # A silver batch up to this many rows is broadcast into the gold upsert, so gold is not shuffled.
@@ -85,9 +87,7 @@ def land_bronze(records: DataFrame, path: str) -> DataFrame:
     """Land batch records unchanged as JSON Lines, one folder per batch, replacing that batch only."""
     ranged = records.select("page", "pos", "record", *BATCH).repartitionByRange(*BATCH, "page", "pos")
     files.land_json_lines(ranged, path, partition_by=BATCH)
-    from pyspark.sql.types import _parse_datatype_string
-
-    return files.read_json_lines(records.sparkSession, path, _parse_datatype_string(BRONZE_SCHEMA)).select(*BATCH, "page", "pos", "record")
+    return files.read_json_lines(records.sparkSession, path, BRONZE_SCHEMA).select(*BATCH, "page", "pos", "record")
 
 
 def movie_bronze_land(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,10 +405,6 @@ def test_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_pages_stream_land(spark: SparkSession, folder: str) -> DataFrame:
     """Land every record of every successful attempt from the page landing as a stream; read back."""
-    from tidewater.plans.logs import landing_glob
-    from tidewater.streaming.pages import run_movie_landing
-    from tidewater.streaming.runner import read_output
-
     run = run_folder(spark, "movie_pages_stream_land")
     run_movie_landing(spark, landing_glob(folder, "movie_pages"), f"{run}/out", f"{run}/checkpoint", 1)
     return read_output(spark, f"{run}/out", "records").select("fetch_id", *BATCH, "page", "pos", "record")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions import lax
 from tidewater.sources.tables import exists, write_partitions
 
 # Microsecond timestamps in JSON landings; Spark's default keeps only milliseconds.
@@ -38,7 +39,7 @@ def land_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = N
         df.write.mode("overwrite").options(**options).json(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP).json(path)
 
 
@@ -53,8 +54,6 @@ def scan_json_arrays(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     values = F.from_json(F.col("value"), "array<variant>")
     parsed = files.withColumn("_texts", texts).withColumn("_values", values)
     bad = parsed.filter(F.col("_texts").isNull() | F.col("_values").isNull()).select("file")
-    from tidewater.functions import lax
-
     keep = [c for c in files.columns if c not in ("value",)]
     zipped = F.arrays_zip(F.col("_texts").alias("text"), F.col("_values").alias("value"))
     rows = parsed.filter(F.col("_texts").isNotNull() & F.col("_values").isNotNull()).select(*keep, F.posexplode(zipped).alias("pos", "_e"))

@@ -27,6 +27,11 @@ def read_landing(spark: SparkSession, path: str, schema: StructType, max_files_p
     return reader.parquet(path)
 
 
+def landing_glob(folder: str, name: str) -> str:
+    """The Parquet files of a landing named ``name`` in ``folder`` (one file or a folder of parts)."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
 def batch_path(root: str, output: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{output}/batch_id={batch_id}"
 
