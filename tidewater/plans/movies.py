@@ -221,7 +221,8 @@ def _run_batch(spark: SparkSession, folder: str, batch: tuple[str, date], run: s
     land_bronze(records, f"{run}/bronze")
     silver, rejects, gate = movies.silver_clean(records, materialize=lambda df: write_state(df, f"{run}/checked"))
     rejects.select(*BATCH, "seq", "record", "error_fields", "errors").write.mode("overwrite").parquet(f"{run}/quarantine")
-    if not gate.first()["passed"]:
+    verdict = gate.first()
+    if verdict is None or not verdict["passed"]:
         return gold
     snapshot = files.replace_snapshot(silver.select(*MOVIE_COLUMNS), f"{run}/silver", pointer_view="stg_movies_latest")
     next_gold = write_state(upsert_gold(gold, snapshot).select(*GOLD_COLUMNS), f"{run}/movie_gold", inputs=(gold_path,))
