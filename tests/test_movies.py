@@ -151,3 +151,16 @@ def test_data_tests_against_python(spark, folder):
         assert lang["failures"] == bad_lang and lang["status"] == ("pass" if bad_lang == 0 else "warn")
         assert report[(feed, day, "stg_movies", "title", "not_null")]["failures"] == sum(r["title"] is None for r in rows)
     assert len(report) == 17 * len(batches)
+
+
+def test_empty_batch_leaves_gold(spark):
+    import tempfile
+
+    from tidewater.schemas import GOLD
+
+    work = tempfile.mkdtemp(prefix="empty-batch-")
+    day = date(2024, 2, 2)
+    spark.createDataFrame(page_rows("f", day, [(1, [], 200), (2, [], 200), (3, [], 200)]), MOVIE_PAGES).write.parquet(f"{work}/movie_pages.parquet")
+    spark.createDataFrame([(1, "Kept", None, 1.0, 2.0, 3)], GOLD).write.parquet(f"{work}/movie_gold.parquet")
+    got = [tuple(r) for r in jobs.movie_medallion_run(spark, work).collect()]
+    assert got == [(1, "Kept", None, 1.0, 2.0, 3)]
