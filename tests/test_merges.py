@@ -63,3 +63,18 @@ def test_merge_upsert_null_keys_never_match(spark):
     source = gold(spark, [(None, "S", None, 2.0, 2.0, 2)])
     got = {tuple(r) for r in merge_upsert(target, source).collect()}
     assert got == {(None, "T", None, 1.0, 1.0, 1), (None, "S", None, 2.0, 2.0, 2)}
+
+
+def test_newer_blank_flag_lifts_phone_exclusion(spark):
+    listings = spark.createDataFrame([listing("A", "a3", 3), listing("A", "a1", 3)], LISTINGS_TABLE)
+    excluded_only = spark.createDataFrame([note("A", "a1", "x", "", 1)], NOTES_LOG)
+    assert notes_sync(listings, excluded_only, date(2024, 1, 3)).count() == 0
+    lifted = spark.createDataFrame([note("A", "a1", "x", "", 1), note("A", "a2", "", "call", 2)], NOTES_LOG)
+    kept = {r["UnparsedAddress"] for r in notes_sync(listings, lifted, date(2024, 1, 3)).collect()}
+    assert kept == {"a3"}
+
+
+def test_tie_on_time_goes_to_the_exclusion(spark):
+    listings = spark.createDataFrame([listing("A", "a9", 3)], LISTINGS_TABLE)
+    notes = spark.createDataFrame([note("A", "a1", "", "n", 2), note("A", "a2", "x", "", 2)], NOTES_LOG)
+    assert notes_sync(listings, notes, date(2024, 1, 3)).count() == 0
