@@ -148,3 +148,24 @@ def test_ingest_append_against_python(spark, folder):
     stamp = dt.datetime(2024, 3, 31, 7, 0)
     appended = out.filter(out.ingestion_ts == stamp).select(*ref.LISTING_FIELDS).collect()
     assert sorted(map(tuple, appended), key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_listing_stream_against_python(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    want = []
+    for r in spark.read.parquet(f"{folder}/listing_pages.parquet").filter("http_status = 200").collect():
+        try:
+            elems = json.loads(r["body"]).get("value")
+        except (TypeError, ValueError, AttributeError):
+            continue
+        if not isinstance(elems, list):
+            continue
+        for pos, rec in enumerate(elems):
+            if isinstance(rec, dict):
+                rec = {k: rec.get(k, None if k in ref.PRICES else "") for k in ref.LISTING_FIELDS}
+            typed, _ = ref.listing(json.dumps(rec))
+            if typed is not None:
+                want.append((r["fetched_at"], pos, *[typed[k] for k in ref.LISTING_FIELDS]))
+    got = [(r["fetched_at"], r["pos"], *[r[k] for k in ref.LISTING_FIELDS]) for r in listings.listing_ingest_stream(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
