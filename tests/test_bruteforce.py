@@ -169,3 +169,34 @@ def test_listing_stream_against_python(spark, request, scale):
                 want.append((r["fetched_at"], pos, *[typed[k] for k in ref.LISTING_FIELDS]))
     got = [(r["fetched_at"], r["pos"], *[r[k] for k in ref.LISTING_FIELDS]) for r in listings.listing_ingest_stream(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_minute_and_payload_against_python(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    minutes, payloads = [], []
+    for r in spark.read.parquet(f"{folder}/log_messages.parquet").collect():
+        try:
+            entry = ref.loads(bytes(r["data"]).decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(entry, dict):
+            continue
+        ts = entry.get("timestamp")
+        minutes.append((r["message_id"], ts if isinstance(ts, str) else None, ref.minute(ts)))
+        proto = entry.get("protoPayload", ref.ABSENT)
+        if proto is ref.ABSENT or isinstance(proto, dict):
+            p = ref.payload(entry)
+            payloads.append((r["message_id"], p if isinstance(p, str) else json.dumps(p, sort_keys=True)))
+    got_minutes = [tuple(r) for r in logs.wall_clock_minute(spark, folder).collect()]
+    assert sorted(got_minutes, key=repr) == sorted(minutes, key=repr)
+    got_payloads = []
+    for r in logs.first_nonempty_payload(spark, folder).collect():
+        text = r["text_payload"]
+        try:
+            parsed = json.loads(text)
+            text = json.dumps(parsed, sort_keys=True) if isinstance(parsed, (dict, list)) else text
+        except ValueError:
+            pass
+        got_payloads.append((r["pubsub_id"], text))
+    assert sorted(got_payloads, key=repr) == sorted(payloads, key=repr)
