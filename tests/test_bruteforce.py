@@ -200,3 +200,73 @@ def test_minute_and_payload_against_python(spark, request, scale):
             pass
         got_payloads.append((r["pubsub_id"], text))
     assert sorted(got_payloads, key=repr) == sorted(payloads, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_listing_small_jobs_against_python(spark, request, scale):
+    from collections import Counter
+
+    folder = request.getfixturevalue(scale)
+    records = listings.listing_page_unnest(spark, folder).collect()
+    counts = Counter()
+    county, projected = {}, {}
+    for r in records:
+        typed, _ = ref.listing(r["record"])
+        counts[(r["fetch_date"], typed is not None)] += 1
+        rec = json.loads(r["record"])
+        if isinstance(rec, dict):
+            raw = rec.get("CountyOrParish", ref.ABSENT)
+            ok, value = ref.county(raw)
+            county[(r["page_url"], r["pos"])] = (None if raw is ref.ABSENT else raw, value if ok else None, ok)
+            projected[(r["page_url"], r["pos"])] = {k: rec.get(k, None if k in ref.PRICES else "") for k in ref.LISTING_FIELDS}
+    for r in listings.listing_count_reconcile(spark, folder).collect():
+        valid, invalid = counts[(r["fetch_date"], True)], counts[(r["fetch_date"], False)]
+        assert (r["total"], r["valid"], r["invalid"]) == (valid + invalid, valid, invalid)
+        assert r["passed"] == (valid > 0)
+    for r in listings.county_allowlist(spark, folder).collect():
+        key = (r["page_url"], r["pos"])
+        if key in county:
+            raw, value, ok = county[key]
+            assert (None if r["county_raw"] is None else json.loads(r["county_raw"]), r["county"], r["valid"]) == (raw, value, ok)
+    for r in listings.listing_project_defaults(spark, folder).collect():
+        key = (r["page_url"], r["pos"])
+        if key in projected:
+            assert json.loads(r["projected"]) == projected[key]
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_movie_small_jobs_against_python(spark, request, scale):
+    import datetime as dt
+    import re
+    from collections import defaultdict
+
+    folder = request.getfixturevalue(scale)
+    union = movies.movie_batch_union(spark, folder).collect()
+    per_batch = defaultdict(lambda: [0, 0])
+    first = {}
+    dates = {}
+    for r in sorted(union, key=lambda r: (r["feed"], r["run_date"], r["seq"])):
+        typed, _ = ref.movie(r["record"])
+        b = (r["feed"], r["run_date"])
+        per_batch[b][0] += 1
+        per_batch[b][1] += typed is None
+        if typed is not None and (b, typed["id"]) not in first:
+            first[(b, typed["id"])] = r["seq"]
+        rec = json.loads(r["record"])
+        if isinstance(rec, dict) and "release_date" in rec:
+            v = rec["release_date"]
+            day = None
+            if isinstance(v, str) and re.match(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", v):
+                y, m, d = map(int, v.split("-"))
+                try:
+                    day = dt.date(y, m, d)
+                except ValueError:
+                    day = None
+            dates[(b, r["seq"])] = day
+    for r in movies.movie_invalid_gate(spark, folder).collect():
+        total, invalid = per_batch[(r["feed"], r["run_date"])]
+        assert (r["total"], r["invalid"], r["passed"]) == (total, invalid, total > 0 and invalid <= 0.05 * total)
+    got = {((r["feed"], r["run_date"]), r["id"]): r["seq"] for r in movies.movie_dedup_first(spark, folder).collect()}
+    assert got == first
+    got_dates = {((r["feed"], r["run_date"]), r["seq"]): r["release_date"] for r in movies.safe_parse_date(spark, folder).collect()}
+    assert got_dates == dates
