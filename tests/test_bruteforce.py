@@ -270,3 +270,36 @@ def test_movie_small_jobs_against_python(spark, request, scale):
     assert got == first
     got_dates = {((r["feed"], r["run_date"]), r["seq"]): r["release_date"] for r in movies.safe_parse_date(spark, folder).collect()}
     assert got_dates == dates
+
+
+def test_models_against_python(spark, folder):
+    import math
+
+    def tier(p):
+        return "low" if p is None or math.isnan(p) else ("high" if p >= 100 else "medium" if p >= 20 else "low")
+
+    def bucket(v):
+        return "low_rated" if v is None or math.isnan(v) else ("well_rated" if v >= 7 else "average" if v >= 5 else "low_rated")
+
+    def yrs(d, as_of):
+        if d is None:
+            return None
+        n = (as_of.year - d.year) * 12 + as_of.month - d.month
+        return f"{math.floor(n / 12)}/{int(math.fmod(n, 12))}"
+
+    silver = [r.asDict() for r in movies._silver(spark, folder).collect()]
+    want = {}
+    for r in silver:
+        want[(r["feed"], r["run_date"], r["id"])] = (
+            r["title"], r["release_date"], None if r["release_date"] is None else r["release_date"].strftime("%Y-%m"),
+            tier(r["popularity"]), bucket(r["vote_average"]), yrs(r["release_date"], r["run_date"]),
+        )
+    got = {
+        (r["feed"], r["run_date"], r["id"]): (r["title"], r["release_date"], r["yr_mo"], r["popularity_tier"], r["rating_bucket"], r["yr_mos_release"])
+        for r in movies.int_movies_enriched(spark, folder).collect()
+    }
+    assert got == want
+    fct = movies.fct_movies(spark, folder)
+    assert "overview" not in fct.columns and fct.count() == len(want)
+    agg = movies.agg_movies_lang(spark, folder).collect()
+    assert len(agg) == len({(k, v[0], v[3], v[4], v[5]) for k, v in want.items()})
