@@ -303,3 +303,22 @@ def test_models_against_python(spark, folder):
     assert "overview" not in fct.columns and fct.count() == len(want)
     agg = movies.agg_movies_lang(spark, folder).collect()
     assert len(agg) == len({(k, v[0], v[3], v[4], v[5]) for k, v in want.items()})
+
+
+def test_gold_upsert_against_python(spark, folder):
+    silver = [r.asDict() for r in movies._silver(spark, folder).collect()]
+    feed, day = max({(r["feed"], r["run_date"]) for r in silver}, key=lambda b: (b[1], b[0]))
+    source = {r["id"]: r for r in silver if (r["feed"], r["run_date"]) == (feed, day)}
+    target = [r.asDict() for r in spark.read.parquet(f"{folder}/movie_gold.parquet").collect()]
+    cols = ["id", "title", "release_date", "popularity", "vote_average", "vote_count"]
+    want = []
+    for t in target:
+        s = source.get(t["id"])
+        row = dict(t)
+        if s is not None:
+            row.update({k: s[k] for k in ("popularity", "vote_average", "vote_count")})
+        want.append(tuple(row[c] for c in cols))
+    present = {t["id"] for t in target}
+    want += [tuple(s[c] for c in cols) for i, s in source.items() if i not in present]
+    got = [tuple(r[c] for c in cols) for r in movies.gold_merge_upsert(spark, folder, feed, day).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
