@@ -15,6 +15,7 @@ import os
 import unicodedata
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -152,7 +153,9 @@ def encode(docs: DataFrame, carry: list[str], text: str = "text", path: str | No
     def ids(texts: pa.Array) -> list[pa.Array]:
         known = vocabulary(content.value)
         known.trim()
-        return [pa.array([[int(i) for i in known.encode(t)[0].split()] for t in texts.to_pylist()], pa.list_(pa.int32()))]
+        lists = [np.fromstring(known.encode(t)[0], dtype=np.int32, sep=" ") for t in texts.to_pylist()]
+        offsets = np.concatenate([[0], np.cumsum([len(one) for one in lists])]).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *lists])))]
 
     return map_texts(docs, text, [StructField("ids", ArrayType(IntegerType()))], ids, carry)
 

@@ -9,11 +9,10 @@ that centre is extreme is rejected.  Everything is built-in column expressions a
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import let
 from tidewater.llm.texts import stored
 from tidewater.sources.tables import read_table
 
@@ -28,11 +27,6 @@ LEAST_VARIANCE = {"word_length": 0.02, "symbols": 0.05, "repeats": 0.05}
 BLANKS = " \t\n\x0b\f\r"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_words(words: Column) -> Column:
     """Words that lie in a 5-word window found at least twice in ``words``, the first time included."""
 
