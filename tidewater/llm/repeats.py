@@ -144,12 +144,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     that shares a part of it.  Documents without repeats, without an id, or of fewer than 50
     words give no row; repeats within one document only do not count.
     """
-    order = ["key", "after", "before"]
-    found = suffixes(docs).repartitionByRange(*order).sortWithinPartitions(*order, "doc_id", "word").mapInArrow(neighbour_matches, MATCHES)
+    # Ordering by every column lets any number of equal suffixes spread over partitions.
+    order = ["key", "after", "before", "doc_id", "word"]
+    found = suffixes(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbour_matches, MATCHES)
     found = stored(found, "suffix_matches")
     # A few rows for each partition: the neighbours that the partition borders kept apart.
-    borders = found.where("start is null").select("key", "after", "before", "doc_id", "word").coalesce(1)
-    across = borders.sortWithinPartitions(*order, "doc_id", "word").mapInArrow(neighbour_matches, MATCHES)
+    borders = found.where("start is null").select(*order).coalesce(1)
+    across = borders.sortWithinPartitions(*order).mapInArrow(neighbour_matches, MATCHES)
     matches = found.unionByName(across).where("start is not null").select("doc_id", "start", "stop", "other_doc_id")
     by_start = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
