@@ -13,7 +13,9 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.bpe import byte_symbols
 from tidewater.llm.texts import slices
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_200_000
 END_ID = 0
 
 CHUNKS = "part int, start long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -39,10 +42,13 @@ class PieceIds(dict):
     """Pieces of text mapped to their token ids as little-endian unsigned 32-bit integers.
 
     Byte-level vocabularies of this kind never join tokens across a blank followed by a visible
-    character, so texts are cut there and each distinct piece is encoded once.
+    character, so texts are cut there and each distinct piece is encoded once.  Keys leave the
+    piece's first blank out; a text's first piece, which has none, is the only item of a tuple.
     """
 
     cut = re.compile(r"(?= \S)")
+    #: A word and the marks after it, which are always tokens of their own.
+    marked = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
     def __init__(self, content: str):
         super().__init__()
@@ -52,15 +58,29 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.symbols = dict(enumerate(byte_symbols()))
+
+    def merged(self, part: str) -> bytes:
+        symbols = part.encode().decode("latin-1").translate(self.symbols)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(symbols)]).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) > CACHED_PIECES:
             self.clear()
-        # Single blanks are all such places unless two blanks meet.
-        split = [[p if i == 0 else " " + p for i, p in enumerate(t.split(" "))] if "  " not in t else self.cut.split(t) for t in texts]
-        new = list({p for pieces in split for p in pieces}.difference(self))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        split = []
+        for text in texts:
+            # Single blanks are all such places unless two blanks meet.
+            pieces = text.split(" ") if "  " not in text else self.cut.sub("\0", text).split("\0 ") if "\0" not in text else [text]
+            pieces[0] = (pieces[0],)
+            split.append(pieces)
+        missing = {p: p[0] if isinstance(p, tuple) else " " + p for p in set(chain.from_iterable(split)) if p not in self}
+        parts = {p: m.groups() for p, piece in missing.items() if (m := self.marked.fullmatch(piece))}
+        rest = [p for p in missing if p not in parts]
+        for p, found in zip(rest, self.tokenizer.encode_batch_fast([missing[p] for p in rest], add_special_tokens=False)):
+            self[p] = array("I", found.ids).tobytes()
+        # Words and marks need no splitting, so they go straight to the vocabulary's merges.
+        for p, (word, marks) in parts.items():
+            self[p] = self.merged(word) + (self.merged(marks) if marks else b"")
         return [b"".join(map(self.__getitem__, pieces)) for pieces in split]
 
 
