@@ -145,9 +145,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recal
     nodes = filled.join(sets.select("node"), filled["doc_id"] == sets["node"], "left_semi").dropDuplicates(["doc_id"])
 
     def bucketed(column: str) -> DataFrame:
+        """Nodes that share a prefix, with its pivot: the node whose prefixes are shared most, so the likely original of many copies."""
         keyed = nodes.select(F.col("doc_id").alias("node"), F.explode(column).alias("key"))
-        shared = keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
-        return keyed.join(shared.drop("last"), "key")
+        shared = keyed.join(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
+        shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("score")), "node")
+        pivots = shared.groupBy("key").agg(F.max(F.struct("score", (-F.col("node")).alias("node"))).alias("top"))
+        return shared.select("key", "node").join(pivots.select("key", (-F.col("top.node")).alias("pivot")), "key")
 
     buckets = stored(bucketed("short_keys"), "short_prefixes")
     shingles = stored(candidate_sets(docs, buckets.select(F.col("node").alias("doc_id"))), "candidate_shingles").dropDuplicates(["doc_id"])
@@ -160,27 +163,31 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recal
         both = pairs.join(left, "a").join(right, "b").where(near)
         return stored(both.where(jaccard("of_a", "of_b") >= similarity).select("a", "b"), "similar_pairs")
 
-    def grouped(links: DataFrame, rows: DataFrame) -> DataFrame:
-        roots = components(links)
-        return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    def grouped(rows: DataFrame, roots: DataFrame, column: str = "node", root: str = "root") -> DataFrame:
+        """``rows`` with the group of the node in ``column``; a node without links is its own group."""
+        named = roots.select(F.col("node").alias(column), F.col("root").alias(root))
+        return rows.join(named, column, "left").withColumn(root, F.coalesce(root, column))
 
     def to_pivot(rows: DataFrame) -> DataFrame:
-        return rows.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+        return rows.where("node <> pivot").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
 
     links = confirmed(to_pivot(bucketed("long_keys")))
-    # With the short prefix, every text is compared with all texts of its bucket that are in other groups.
-    members = stored(grouped(links, buckets.select("key", "node")), "grouped_prefixes")
+    roots = components(links)
+    apart = grouped(grouped(buckets, roots), roots, "pivot", "pivot_root").where("root <> pivot_root")
+    links = links.union(confirmed(to_pivot(apart)))
+    # What is left in other groups is compared with every text of its bucket.
+    members = stored(grouped(buckets.select("key", "node"), components(links)), "grouped_prefixes")
     counts = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
     largest = counts.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     mixed_buckets = members.join(largest.drop("groups"), "key")
     minor = mixed_buckets.where("root <> main").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
     every = mixed_buckets.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), "main")
-    apart = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    rest = minor.join(every, "key").where(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    different = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b")))
+    rest = minor.join(every, "key").where(different).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = links.union(confirmed(rest)).distinct()
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    described = grouped(links, sets).join(degree, "node", "left")
+    described = grouped(sets, components(links)).join(degree, "node", "left")
     return signed.join(described, "set_id", "left").select(
         "doc_id",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("class_id"),
