@@ -46,16 +46,15 @@ def gold(spark, rows):
     return spark.createDataFrame(rows, GOLD)
 
 
-def test_merge_upsert_both_strategies(spark):
+def test_merge_upsert_updates_metrics_and_inserts(spark):
     target = gold(spark, [(1, "Old", date(2020, 1, 1), 5.0, 6.0, 7), (2, "Keep", None, 1.0, 1.0, 1), (1, "Dup", None, 0.0, 0.0, 0)])
     source = gold(spark, [(1, "New", date(2021, 1, 1), None, 9.0, 9), (3, "Ins", date(2022, 2, 2), 3.0, None, 3)])
     want = {
         (1, "Old", date(2020, 1, 1), None, 9.0, 9), (2, "Keep", None, 1.0, 1.0, 1), (1, "Dup", None, None, 9.0, 9),
         (3, "Ins", date(2022, 2, 2), 3.0, None, 3),
     }
-    for limit in (None, 10):
-        got = merge_upsert(target, source, broadcast_source_rows=limit).collect()
-        assert len(got) == 4 and {tuple(r) for r in got} == want
+    got = merge_upsert(target, source).collect()
+    assert len(got) == 4 and {tuple(r) for r in got} == want
 
 
 def test_merge_upsert_null_keys_never_match(spark):

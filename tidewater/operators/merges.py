@@ -71,26 +71,16 @@ def notes_sync(listings: DataFrame, notes: DataFrame, as_of: date) -> DataFrame:
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, key: str = "id", update: list[str] = GOLD_METRICS,
-                 columns: list[str] = GOLD_COLUMNS, broadcast_source_rows: int | None = None) -> DataFrame:
+                 columns: list[str] = GOLD_COLUMNS) -> DataFrame:
     """Upsert ``source`` (unique on ``key``) into ``target``.
 
     Matched target rows take ``update`` from the source, NULL included; their other columns stay.
     Unmatched target rows are kept; source keys absent from the target are inserted.  NULL keys
-    never match.  When the caller has counted the source and it is at most
-    ``broadcast_source_rows``, the source is broadcast and the target is never shuffled;
-    otherwise one full outer join shuffles both sides.
+    never match.
     """
     src = source.select(*[F.col(c).alias(f"_s_{c}") for c in columns]).withColumn("_s_present", F.lit(True))
     tgt = target.select(*columns)
     skey, tkey = F.col(f"_s_{key}"), F.col(key)
-    if broadcast_source_rows is not None:
-        matched = tgt.join(F.broadcast(src), tkey == skey, "left")
-        updated = matched.select(
-            *[F.when(F.col("_s_present").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in update else F.col(c) for c in columns]
-        )
-        hit = tgt.select(F.col(key).alias("_hit")).join(F.broadcast(src.select(skey)), F.col("_hit") == skey, "left_semi").distinct()
-        inserts = src.join(hit, skey == F.col("_hit"), "left_anti").select(*[F.col(f"_s_{c}").alias(c) for c in columns])
-        return updated.unionByName(inserts)
     joined = tgt.withColumn("_t_present", F.lit(True)).join(src, tkey == skey, "full_outer")
     t_present = F.col("_t_present").isNotNull()
     s_present = F.col("_s_present").isNotNull()

@@ -41,7 +41,7 @@ def stg_movies(silver: DataFrame) -> DataFrame:
         day.alias("release_date"),
         F.col("popularity").cast("double").alias("popularity"),
         F.col("vote_average").cast("double").alias("vote_average"),
-        F.round(F.col("vote_count").cast("double")).cast("long").alias("vote_count"),
+        F.round(F.col("vote_count").cast("decimal(38,6)")).cast("long").alias("vote_count"),
         "adult", "video", "poster_path", "backdrop_path", "genre_ids",
     )
     return staged.withColumn("yr_mo", year_month_label(F.col("release_date"))).select(*STG_COLUMNS)

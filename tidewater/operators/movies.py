@@ -16,8 +16,6 @@ from tidewater.session import checkpoint_root
 from tidewater.sources.pages import json_array_elements, latest_landing
 
 PAGE = BATCH + ["page"]
-# Batches up to this many are broadcast as a key list; beyond it the semi join shuffles.
-BROADCAST_BATCHES = 200_000
 # Statuses that are retried: rate limit, server errors, and a connection error (no status).
 TRANSIENT = [429, 500, 502, 503, 504]
 
@@ -149,8 +147,6 @@ def silver_clean(records: DataFrame, max_invalid_share: float = 0.05, materializ
     gate = invalid_gate(checked, max_invalid_share)
     valid, rejects = split_valid(checked)
     passed_batches = gate.filter("passed").select(*BATCH)
-    if passed_batches.count() <= BROADCAST_BATCHES:
-        passed_batches = F.broadcast(passed_batches)
     passed = valid.join(passed_batches, BATCH, "left_semi")
     typed = passed.select(*BATCH, "seq", *MOVIE_COLUMNS)
     silver = drop_null_rows(dedup_first(fill_defaults(typed))).select(*BATCH, *MOVIE_COLUMNS)

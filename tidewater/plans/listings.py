@@ -298,9 +298,10 @@ def listing_reject_report(spark: SparkSession, folder: str) -> DataFrame:
 def listing_history_replay(spark: SparkSession, folder: str, system: str = SYSTEM, hour: int = 7) -> DataFrame:
     """Replay the daily listing cycle for every fetch day in date order and return the final listings.
 
-    The start is the stored listings loaded before the first fetch day.  All days' records are
-    windowed, validated, reconciled per day and stamped in one pass; then each day, in order,
-    appends its rows (if its counts reconcile), syncs the notes recorded up to that day's run and
+    Every stored listing enters the state on the day it was loaded, and those without a load time
+    are there from the start.  All days' fetched records are windowed, validated, reconciled per
+    day and stamped in one pass; then each day, in order, adds the day's stored rows and its
+    fetched rows (if their counts reconcile), syncs the notes recorded up to that day's run and
     purges as of the day.  Each day's state is written before the next starts, which also cuts
     the lineage.
     """
@@ -316,16 +317,15 @@ def listing_history_replay(spark: SparkSession, folder: str, system: str = SYSTE
     appended = f"{run}/appended"
     rows = as_listings_rows(valid.withColumn("_stamp", stamp), F.col("_stamp")).withColumn("_day", F.to_date("ingestion_ts"))
     rows.repartitionByRange("_day", "UnparsedAddress").write.partitionBy("_day").parquet(appended)
-    days = sorted(r["fetch_date"] for r in records.select("fetch_date").distinct().collect())
-    if not days:
-        return _listings(spark, table_path(folder, "home_listings"))
-    seed = _listings(spark, table_path(folder, "home_listings"))
-    seed = seed.filter(F.col("ingestion_ts").isNull() | (F.to_date("ingestion_ts") < F.lit(days[0])))
-    state = write_state(seed, f"{run}/state=start")
+    stored = _listings(spark, table_path(folder, "home_listings"))
+    loaded = F.to_date("ingestion_ts")
+    dates = records.select("fetch_date").union(stored.select(loaded)).where("fetch_date is not null").distinct()
+    days = sorted(r["fetch_date"] for r in dates.collect())
+    state = write_state(stored.filter(F.col("ingestion_ts").isNull()), f"{run}/state=start")
     notes = _notes(spark, table_path(folder, "listing_notes"))
     for i, day in enumerate(days):
         run_ts = datetime(day.year, day.month, day.day, hour, 0, tzinfo=timezone.utc)
-        current = state
+        current = state.unionByName(stored.filter(loaded == F.lit(day)))
         if day in passed:
             todays = spark.read.parquet(appended).filter(F.col("_day") == F.lit(day)).select(*LISTINGS_COLUMNS)
             current = current.unionByName(todays)

@@ -26,12 +26,6 @@ from tidewater.streaming.pages import run_movie_landing
 from tidewater.streaming.runner import landing_glob, read_output
 
 AS_OF = date(2024, 3, 31)
-# A silver batch up to this many rows is broadcast into the gold upsert, so gold is not shuffled.
-BROADCAST_ROWS = 2_000_000
-
-
-class BatchFailed(RuntimeError):
-    """A batch lost a page or failed the reject gate; nothing after that point was written."""
 
 
 def _pages(spark: SparkSession, folder: str, batch: tuple[str, date] | None = None) -> DataFrame:
@@ -178,7 +172,7 @@ def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     rejects.select(*BATCH, "seq", "record", "error_fields", "errors").write.parquet(f"{run}/quarantine")
     gate.write.mode("overwrite").parquet(f"{run}/gate")
     per_batch(silver, f"{run}/silver", ["id"])
-    return spark.read.parquet(f"{run}/silver").select(*BATCH, *MOVIE_COLUMNS)
+    return spark.read.schema(silver.schema).parquet(f"{run}/silver").select(*BATCH, *MOVIE_COLUMNS)
 
 
 def top_popular_movies(spark: SparkSession, folder: str, pages: int = 3, page_size: int = 20, run_date: date | None = None) -> DataFrame:
@@ -192,12 +186,6 @@ def top_popular_movies(spark: SparkSession, folder: str, pages: int = 3, page_si
 
 # --- gold ------------------------------------------------------------------------------------
 
-def upsert_gold(gold: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert with a broadcast source when its counted size allows, else a shuffle join."""
-    n = source.count()
-    return merge_upsert(gold, source, broadcast_source_rows=n if n <= BROADCAST_ROWS else None)
-
-
 def collapse_batches(silver: DataFrame) -> DataFrame:
     """One row per id over all batches in (run_date, feed) order: title and date of the first batch, metrics of the last."""
     first = F.min(F.struct("run_date", "feed", "title", "release_date")).alias("_first")
@@ -225,7 +213,7 @@ def _run_batch(spark: SparkSession, folder: str, batch: tuple[str, date], run: s
     if verdict is None or not verdict["passed"]:
         return gold
     snapshot = files.replace_snapshot(silver.select(*MOVIE_COLUMNS), f"{run}/silver", pointer_view="stg_movies_latest")
-    next_gold = write_state(upsert_gold(gold, snapshot).select(*GOLD_COLUMNS), f"{run}/movie_gold", inputs=(gold_path,))
+    next_gold = write_state(merge_upsert(gold, snapshot).select(*GOLD_COLUMNS), f"{run}/movie_gold", inputs=(gold_path,))
     if build_models:
         batch_silver = snapshot.select(F.lit(batch[0]).alias("feed"), F.lit(batch[1]).alias("run_date"), *MOVIE_COLUMNS)
         built = build_marts(spark, batch_silver, f"{run}/marts")
@@ -257,7 +245,7 @@ def gold_history_replay(spark: SparkSession, folder: str) -> DataFrame:
     gold_path = table_path(folder, "movie_gold")
     gold = files.ensure_table(spark, gold_path, GOLD)
     source = write_state(collapse_batches(_silver(spark, folder)), f"{run}/collapsed")
-    return write_state(upsert_gold(gold, source).select(*GOLD_COLUMNS), f"{run}/movie_gold", inputs=(gold_path,))
+    return write_state(merge_upsert(gold, source).select(*GOLD_COLUMNS), f"{run}/movie_gold", inputs=(gold_path,))
 
 
 def years_months(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -283,10 +271,12 @@ def ensure_gold_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_snapshot_write(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None) -> DataFrame:
-    """Replace the silver snapshot with one batch's rows; a failed or gated batch writes nothing."""
+    """Replace the silver snapshot with one batch's rows; a failed or gated batch leaves the snapshot as it is."""
     batch = (feed, run_date) if feed and run_date else _latest_batch(spark, folder)
     run = run_folder(spark, "silver_snapshot_write")
     silver = _silver(spark, folder, batch).select(*MOVIE_COLUMNS)
+    if silver.isEmpty():
+        return spark.table("stg_movies_latest").select(*MOVIE_COLUMNS) if spark.catalog.tableExists("stg_movies_latest") else silver
     return files.replace_snapshot(silver, f"{run}/silver", pointer_view="stg_movies_latest")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import lax
+from tidewater.sources.pages import strict_json
 from tidewater.sources.tables import exists, write_partitions
 
 # Microsecond timestamps in JSON landings; Spark's default keeps only milliseconds.
@@ -43,15 +44,16 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP).json(path)
 
 
-def scan_json_arrays(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def scan_json_arrays(spark: SparkSession, path: str, schema: str = "value string") -> tuple[DataFrame, DataFrame]:
     """Read files that each hold one JSON array: (rows of file columns, pos, record text, value; files that are not an array).
 
     Each file is read whole (a JSON array cannot be split), and positions come from the array
-    itself, never from file layout.  Partition folders become columns.
+    itself, never from file layout.  Partition folders become columns
+    of the types in ``schema``.
     """
-    files = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
-    texts = F.from_json(F.col("value"), "array<string>")
-    values = F.from_json(F.col("value"), "array<variant>")
+    files = spark.read.schema(schema).text(path, wholetext=True).withColumn("file", F.input_file_name())
+    texts = strict_json(F.col("value"), "array<string>")
+    values = strict_json(F.col("value"), "array<variant>")
     parsed = files.withColumn("_texts", texts).withColumn("_values", values)
     bad = parsed.filter(F.col("_texts").isNull() | F.col("_values").isNull()).select("file")
     keep = [c for c in files.columns if c not in ("value",)]

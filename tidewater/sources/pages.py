@@ -28,14 +28,24 @@ def latest_landing(pages: DataFrame, keys: list[str], order: list[str], status:
     )
 
 
+def strict_json(body: Column, schema: str) -> Column:
+    """``body`` parsed as exactly one JSON value of type ``schema``; NULL when anything follows the value.
+
+    The text is parsed as the only element of an array, because the parser alone would stop
+    after the first value and ignore the rest.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
 def json_array_elements(body: Column, key: str) -> Column:
     """Array of (text, value) for the elements of ``body[key]``; NULL when the body is not JSON or lacks it.
 
     Objects and arrays keep their source text (key order included); scalars are rendered from the
     parsed value, so a string element stays quoted.
     """
-    texts = F.from_json(body, f"struct<`{key}`: array<string>>")[key]
-    values = F.from_json(body, f"struct<`{key}`: array<variant>>")[key]
+    texts = strict_json(body, f"struct<`{key}`: array<string>>")[key]
+    values = strict_json(body, f"struct<`{key}`: array<variant>>")[key]
     values = F.coalesce(values, F.transform(texts, lambda t: F.try_parse_json(t)))
     zipped = F.arrays_zip(texts.alias("text"), values.alias("value"))
     return F.transform(
@@ -75,7 +85,8 @@ def listing_chain_gaps(listing_pages: DataFrame) -> DataFrame:
     URL, NULL when it was never requested).  Anti and left joins on the URL, no per-chain walk.
     """
     ok = listing_pages.filter(F.col("http_status") == 200)
-    link = F.from_json("body", "struct<`@odata.nextLink`: string>")["@odata.nextLink"]
+    link = strict_json(F.col("body"), "struct<`@odata.nextLink`: variant>")["@odata.nextLink"]
+    link = F.when(lax.is_string(link), F.try_variant_get(link, "$", "string"))
     links = (
         ok.select(F.col("page_url").alias("from_url"), link.alias("missing_url"))
         .filter(F.col("missing_url").isNotNull())

@@ -44,6 +44,15 @@ def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``, also an empty one; no data is read."""
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", options: dict | None = None) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present in ``df``.
 
@@ -51,7 +60,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
     partitions absent from ``df`` (an earlier batch, a failed rerun) stay as they were.
     """
     writer = df.write.format(fmt).options(**(options or {})).partitionBy(*partition_by)
-    if exists(df.sparkSession, path, fmt):
+    if path_exists(df.sparkSession, path):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
     else:
         writer.mode("errorifexists").save(path)

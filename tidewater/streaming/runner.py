@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidewater.sources.tables import path_exists
+
 
 class StreamInterrupted(RuntimeError):
     """Raised by a batch hook to abandon a run part-way through a batch (the batch is not committed)."""
@@ -50,12 +52,9 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     query.awaitTermination()
 
 
-def read_output(spark: SparkSession, root: str, output: str, schema: StructType | None = None) -> DataFrame:
+def read_output(spark: SparkSession, root: str, output: str, schema: StructType | str | None = None) -> DataFrame:
     """All batches of ``output`` (with the ``batch_id`` partition column); empty with ``schema`` if none was written."""
     path = f"{root.rstrip('/')}/{output}"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
