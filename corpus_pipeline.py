@@ -29,8 +29,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for personal data."""
-    return personal_data.pseudonymised(docs, personal_data.key_from_environment())
+    """All documents, with pseudonyms for personal data; network addresses may change a text's length."""
+    found = personal_data.pseudonymised(docs, personal_data.key_from_environment())
+    return found.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast("long")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
