@@ -124,6 +124,20 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
     assert {r.doc_id: r.class_id for r in found} == group
 
 
+def test_pairs_across_groups_hold_every_similar_pair(spark):
+    """Sets around one common core: few pairs are proposed, and none of the similar ones is missing."""
+    rnd = random.Random(3)
+    core = range(1000, 1040)
+    sets = {i: {*rnd.sample(core, rnd.randint(34, 40)), *rnd.sample(range(200), rnd.randint(0, 12))} for i in range(120)}
+    rows = [(i, i, np.array(sorted(s), np.uint64).tobytes()) for i, s in sets.items()]
+    rare = near_duplicates.rarest_shingles(spark.createDataFrame(rows, "node long, root long, shingles binary"), 0.8)
+    proposed = {(r.a, r.b) for r in near_duplicates.pairs_across(rare, 0.8).collect()}
+    pairs = [(i, j) for i in sets for j in range(i + 1, len(sets))]
+    similar = {(i, j) for i, j in pairs if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert similar and similar <= proposed
+    assert len(proposed) < len(pairs)
+
+
 @pytest.mark.parametrize("bucket_groups", [10_000, 7])
 def test_balanced_shards_keep_every_group(spark, bucket_groups):
     rows = [(str(i), i * i % 997 + 1) for i in range(200)]

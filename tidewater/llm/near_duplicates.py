@@ -4,7 +4,7 @@ Each text gets the smallest hashes of its five-word shingles under many hash fun
 trees.  Texts whose signatures share a prefix in a tree are candidates.  Long prefixes come first:
 they hold nearly only true copies, which a comparison with one text per prefix joins into groups.
 Then the prefix is shortened until the chance to miss a similar pair is below the target, and only
-texts that are still in different groups are compared.
+texts that are still in different groups are compared, if they share more than common passages.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
@@ -126,6 +126,41 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def unpacked(sets: pa.Array) -> pa.Array:
+    """The hashes of packed sets."""
+    return pa.array([np.frombuffer(one, np.int64) for one in sets.to_pylist()], pa.list_(pa.int64()))
+
+
+def rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """``key`` (a shingle), ``node``, ``root``, ``size`` and ``rank`` for those shingles of ``sets`` of which similar sets share at least one.
+
+    Two sets with the given similarity have that share of either one in common.  So if a set's
+    shingles are ranked from the most common one on, a similar set must hold one of those from
+    that share on.  A passage that many texts quote ranks first, so it proposes no pairs by itself.
+    """
+    every = sets.select("node", "root", (F.octet_length("shingles") / 8).alias("size"), F.explode(unpacked("shingles")).alias("key"))
+    shared = every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "key"))
+    # The small term keeps rounding from raising an exact product to the next rank.
+    return every.join(shared, "key").withColumn("rank", rank).where(F.col("rank") >= F.ceil(similarity * F.col("size") - 1e-6))
+
+
+def pairs_across(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of nodes in ``members`` with different roots that can be similar; no pair within a group is ever formed.
+
+    At the rarest shingle that two sets share, the lower rank bounds how many they share in all.
+    """
+    counts = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    several = members.join(largest.drop("groups"), "key")
+    minor = several.where("root <> main").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("rank").alias("rank_a"), F.col("size").alias("size_a"))
+    every = several.select("key", "main", "rank", "size", F.col("node").alias("b"), F.col("root").alias("root_b"))
+    different = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b")))
+    enough = F.least("rank_a", "rank") * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size")) - 1e-6
+    return minor.join(every, "key").where(different & enough).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Each document of ``docs`` (``doc_id``, ``text``) with its group of near duplicates.
 
@@ -175,16 +210,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recal
     roots = components(links)
     apart = grouped(grouped(buckets, roots), roots, "pivot", "pivot_root").where("root <> pivot_root")
     links = links.union(confirmed(to_pivot(apart)))
-    # What is left in other groups is compared with every text of its bucket.
+    # What is left in other groups is compared when it shares one of its rarest shingles.
     members = stored(grouped(buckets.select("key", "node"), components(links)), "grouped_prefixes")
-    counts = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed_buckets = members.join(largest.drop("groups"), "key")
-    minor = mixed_buckets.where("root <> main").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    every = mixed_buckets.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), "main")
-    different = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    rest = minor.join(every, "key").where(different).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(confirmed(rest)).distinct()
+    split = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    left = members.join(split, "key", "left_semi").select("node", "root").distinct()
+    rare = stored(rarest_shingles(left.join(shingles.withColumnRenamed("doc_id", "node"), "node"), similarity), "rarest_shingles")
+    links = links.union(confirmed(pairs_across(rare, similarity))).distinct()
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     described = grouped(sets, components(links)).join(degree, "node", "left")
