@@ -3,9 +3,10 @@
 import json
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import movies
+from tidewater.operators import movies, quality
 from tidewater.operators.merges import merge_upsert
 from tidewater.plans import movies as jobs
 from tidewater.schemas import GOLD_COLUMNS
@@ -80,29 +81,6 @@ def test_top_popular_ranks(spark):
     assert got == [(1, 1, 2, 9.0), (2, 2, 3, 9.0)]
 
 
-def test_two_daily_runs_chain_gold(spark, small):
-    """Two medallion runs, the second on the gold the first wrote, equal two upserts in order."""
-    import tempfile
-
-    silver = jobs._silver(spark, small)
-    batches = [(r["feed"], r["run_date"]) for r in silver.select("feed", "run_date").distinct().orderBy("run_date", "feed").collect()]
-    assert len(batches) >= 2
-    work = tempfile.mkdtemp(prefix="two-days-")
-    spark.read.parquet(f"{small}/movie_pages.parquet").write.parquet(f"{work}/movie_pages.parquet")
-    spark.read.parquet(f"{small}/movie_gold.parquet").write.parquet(f"{work}/movie_gold.parquet")
-    expected = spark.read.parquet(f"{small}/movie_gold.parquet").select(*GOLD_COLUMNS)
-    for i, (feed, run_date) in enumerate(batches[:2]):
-        gold = jobs.movie_medallion_run(spark, work, feed, run_date)
-        nxt = tempfile.mkdtemp(prefix=f"day{i}-")
-        gold.write.parquet(f"{nxt}/movie_gold.parquet")
-        spark.read.parquet(f"{work}/movie_pages.parquet").write.parquet(f"{nxt}/movie_pages.parquet")
-        work = nxt
-        batch = silver.filter((F.col("feed") == feed) & (F.col("run_date") == run_date)).select(*GOLD_COLUMNS)
-        expected = spark.createDataFrame(merge_upsert(expected, batch).collect(), expected.schema)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/movie_gold.parquet").collect())
-    assert got == sorted(tuple(r) for r in expected.collect())
-
-
 def test_bronze_landing_replaces_only_its_batches(spark, small):
     import tempfile
 
@@ -164,3 +142,47 @@ def test_empty_batch_leaves_gold(spark):
     spark.createDataFrame([(1, "Kept", None, 1.0, 2.0, 3)], GOLD).write.parquet(f"{work}/movie_gold.parquet")
     got = [tuple(r) for r in jobs.movie_medallion_run(spark, work).collect()]
     assert got == [(1, "Kept", None, 1.0, 2.0, 3)]
+
+
+def test_daily_runs_on_one_target(spark, small, tmp_path):
+    """Two days kept in one target equal two upserts in order; a rerun changes nothing, and the views and marts follow."""
+    silver = jobs._silver(spark, small)
+    days = [(r["feed"], r["run_date"]) for r in silver.select("feed", "run_date").distinct().orderBy("run_date", "feed").limit(2).collect()]
+    expected = spark.read.parquet(f"{small}/movie_gold.parquet").select(*GOLD_COLUMNS)
+    rows = lambda df: sorted(map(str, df.collect()))
+    for feed, day in days:
+        gold = jobs.movie_medallion_run(spark, small, feed, day, target=str(tmp_path))
+        batch = silver.filter((F.col("feed") == feed) & (F.col("run_date") == day))
+        expected = spark.createDataFrame(merge_upsert(expected, batch.select(*GOLD_COLUMNS)).collect(), expected.schema)
+        assert rows(gold.select(*GOLD_COLUMNS)) == rows(expected)
+        assert spark.table("fct_movies").count() == spark.table("stg_movies").count() == batch.count()
+    assert not spark.catalog.getTable("fct_movies").isTemporary
+    assert rows(jobs.gold_merge_upsert(spark, small, *days[1], target=str(tmp_path)).select(*GOLD_COLUMNS)) == rows(expected)
+
+
+def test_staging_view_follows_a_new_snapshot(spark, tmp_path):
+    day = date(2024, 1, 5)
+    pages = [(p, [movie(20 * p + i) for i in range(p)], 200) for p in (1, 2, 3)]
+    landed = page_rows("f", day, pages) + page_rows("g", day, pages[:2] + [(3, [], 200)]) + page_rows("h", day, [(p, [{"id": "bad"}], 200) for p in (1, 2, 3)])
+    spark.createDataFrame(landed, MOVIE_PAGES).write.parquet(f"{tmp_path}/movie_pages.parquet")
+    for feed, n in (("f", 6), ("g", 3), ("h", 3)):
+        assert jobs.silver_snapshot_write(spark, str(tmp_path), feed, day, target=f"{tmp_path}/kept").count() == n
+        assert spark.table("stg_movies").count() == spark.table("int_movies_enriched").count() == n
+
+
+def test_data_tests_find_each_kind_of_failure(spark):
+    """Made-up rows with a missing id, a repeated id and unknown languages, next to a clean batch."""
+    day = date(2024, 1, 5)
+    rows = [("f", day, 1, "en"), ("f", day, 1, "xx"), ("f", day, 1, "xx"), ("f", day, 2, "EN"), ("f", day, None, None), ("f", day, None, "fr"), ("g", day, 1, "en")]
+    df = spark.createDataFrame(rows, "feed string, run_date date, id long, original_language string")
+    tests = [quality.Test("m", "id", "not_null"), quality.Test("m", "id", "unique"), quality.Test("m", "original_language", "not_null"),
+             quality.Test("m", "original_language", "accepted_values", "warn", ("en", "fr"))]
+    found = {(r.feed, r.column, r.test): (r.failures, r.status) for r in quality.run_tests({"m": df}, tests).collect()}
+    assert found == {
+        ("f", "id", "not_null"): (2, "fail"), ("f", "id", "unique"): (1, "fail"),
+        ("f", "original_language", "not_null"): (1, "fail"), ("f", "original_language", "accepted_values"): (2, "warn"),
+        ("g", "id", "not_null"): (0, "pass"), ("g", "id", "unique"): (0, "pass"),
+        ("g", "original_language", "not_null"): (0, "pass"), ("g", "original_language", "accepted_values"): (0, "pass"),
+    }
+    with pytest.raises(quality.DataTestFailure):
+        quality.raise_on_errors(quality.run_tests({"m": df}, tests))

@@ -1,6 +1,6 @@
 """Declarative data tests: not_null, unique and accepted_values, evaluated per batch.
 
-Each test is one partial aggregate per model.  ``error`` severity fails the run, ``warn`` only
+The tests of a model share their aggregates.  ``error`` severity fails the run, ``warn`` only
 reports.  Failures follow the usual convention: not_null counts rows, unique and accepted_values
 count offending distinct values; NULL is never an offending value.
 """
@@ -52,10 +52,6 @@ def _header(t: Test):
     return [F.lit(t.model).alias("model"), F.lit(t.column).alias("column"), F.lit(t.test).alias("test"), F.lit(t.severity).alias("severity")]
 
 
-def not_null_counts(df: DataFrame, t: Test, by: list[str] = BATCH) -> DataFrame:
-    return df.groupBy(*by).agg(F.count_if(F.col(t.column).isNull()).alias("failures")).select(*by, *_header(t), "failures")
-
-
 def unique_offenders(df: DataFrame, t: Test, by: list[str] = BATCH) -> DataFrame:
     """Non-NULL values occurring twice or more, with their row counts."""
     return (
@@ -64,30 +60,40 @@ def unique_offenders(df: DataFrame, t: Test, by: list[str] = BATCH) -> DataFrame
     )
 
 
-def unique_counts(df: DataFrame, t: Test, by: list[str] = BATCH) -> DataFrame:
-    per_value = df.groupBy(*by, t.column).agg(F.count(F.lit(1)).alias("_n"))
-    bad = F.count_if(F.col(t.column).isNotNull() & (F.col("_n") > 1))
-    return per_value.groupBy(*by).agg(bad.alias("failures")).select(*by, *_header(t), "failures")
-
-
 def accepted_offenders(df: DataFrame, t: Test, by: list[str] = BATCH) -> DataFrame:
     """Distinct non-NULL values outside the list (exact comparison), with their row counts."""
     outside = F.col(t.column).isNotNull() & ~F.col(t.column).isin(list(t.values))
     return df.filter(outside).groupBy(*by, t.column).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def accepted_counts(df: DataFrame, t: Test, by: list[str] = BATCH) -> DataFrame:
-    per_value = df.groupBy(*by, t.column).agg(F.count(F.lit(1)).alias("_n"))
-    bad = F.count_if(F.col(t.column).isNotNull() & ~F.col(t.column).isin(list(t.values)))
-    return per_value.groupBy(*by).agg(bad.alias("failures")).select(*by, *_header(t), "failures")
-
-
-_COUNTERS = {"not_null": not_null_counts, "unique": unique_counts, "accepted_values": accepted_counts}
+def model_counts(df: DataFrame, tests: list[Test], by: list[str]) -> list[DataFrame]:
+    """Failures of one model's tests, one row per batch and test.
+
+    Rows are grouped once for each column whose values are tested; all NULLs are counted along
+    with the first such column.
+    """
+    nulls = [t for t in tests if t.test == "not_null"]
+    columns = list(dict.fromkeys(t.column for t in tests if t.test != "not_null")) or [nulls[0].column]
+    value, parts = F.col("_value"), []
+    for column in columns:
+        here = (nulls if column == columns[0] else []) + [t for t in tests if t.test != "not_null" and t.column == column]
+        missing = {f"_{i}": F.count_if(F.col(t.column).isNull()) for i, t in enumerate(here) if t.test == "not_null"}
+        values = df.groupBy(*by, F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"), *[c.alias(name) for name, c in missing.items()])
+        failures = [
+            F.sum(f"_{i}") if t.test == "not_null"
+            else F.count_if(value.isNotNull() & (F.col("_n") > 1)) if t.test == "unique"
+            else F.count_if(value.isNotNull() & ~value.isin(list(t.values)))
+            for i, t in enumerate(here)
+        ]
+        totals = values.groupBy(*by).agg(F.array(*failures).alias("_failures"))
+        rows = F.array(*[F.struct(*_header(t), F.col("_failures")[i].alias("failures")) for i, t in enumerate(here)])
+        parts.append(totals.select(*by, F.inline(rows)))
+    return parts
 
 
 def run_tests(models: dict[str, DataFrame], tests: list[Test] = MOVIE_TESTS, by: list[str] = BATCH) -> DataFrame:
     """One row per batch and test: model, column, test, severity, failures, status."""
-    parts = [_COUNTERS[t.test](models[t.model], t, by) for t in tests]
+    parts = [part for m in dict.fromkeys(t.model for t in tests) for part in model_counts(models[m], [t for t in tests if t.model == m], by)]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
@@ -99,4 +105,4 @@ def raise_on_errors(report: DataFrame) -> None:
     """Fail the run when any error-severity test failed; warnings only report."""
     bad = report.filter(F.col("status") == "fail").limit(20).collect()
     if bad:
-        raise DataTestFailure(f"data tests failed: {[r.asDict() for r in bad]}")
+        raise DataTestFailure(f"data tests failed, among them (at most 20 shown): {[r.asDict() for r in bad]}")

@@ -198,10 +198,17 @@ def collapse_batches(silver: DataFrame) -> DataFrame:
     )
 
 
-def _run_batch(spark: SparkSession, folder: str, batch: tuple[str, date], run: str, build_models: bool) -> DataFrame:
-    """Land, clean, gate, snapshot, upsert and (optionally) model one batch; returns the next gold table."""
-    gold_path = table_path(folder, "movie_gold")
-    gold = files.ensure_table(spark, gold_path, GOLD)
+def _run_batch(spark: SparkSession, folder: str, batch: tuple[str, date], label: str, target: str | None, build_models: bool) -> DataFrame:
+    """Land, clean, gate, snapshot, upsert and (optionally) model one batch; returns the next gold table.
+
+    Gold, the silver snapshot and the marts are kept in ``target``, where the next run finds them;
+    gold starts from the table in ``folder``.  Without a target they go to this run's own folder.
+    """
+    run = run_folder(spark, label)
+    kept = target.rstrip("/") if target else run
+    gold = files.current_snapshot(spark, f"{kept}/movie_gold", GOLD)
+    if gold is None:
+        gold = files.ensure_table(spark, table_path(folder, "movie_gold"), GOLD)
     pages = _pages(spark, folder, batch)
     records, failed = movies.complete_batch_records(pages)
     if failed.count() > 0 or pages.isEmpty():
@@ -212,27 +219,26 @@ def _run_batch(spark: SparkSession, folder: str, batch: tuple[str, date], run: s
     verdict = gate.first()
     if verdict is None or not verdict["passed"]:
         return gold
-    snapshot = files.replace_snapshot(silver.select(*MOVIE_COLUMNS), f"{run}/silver", pointer_view="stg_movies_latest")
-    next_gold = write_state(merge_upsert(gold, snapshot).select(*GOLD_COLUMNS), f"{run}/movie_gold", inputs=(gold_path,))
+    snapshot = replace_silver(silver, batch, f"{kept}/silver")
+    next_gold = files.replace_snapshot(merge_upsert(gold, snapshot).select(*GOLD_COLUMNS), f"{kept}/movie_gold")
     if build_models:
-        batch_silver = snapshot.select(F.lit(batch[0]).alias("feed"), F.lit(batch[1]).alias("run_date"), *MOVIE_COLUMNS)
-        built = build_marts(spark, batch_silver, f"{run}/marts")
+        built = build_marts(spark, spark.table("stg_movies_latest"), f"{kept}/marts")
         report = quality.run_tests(built)
         report.write.mode("overwrite").parquet(f"{run}/data_tests")
         quality.raise_on_errors(spark.read.parquet(f"{run}/data_tests"))
     return next_gold
 
 
-def gold_merge_upsert(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None) -> DataFrame:
-    """Upsert one batch's silver rows into gold; a failed batch leaves gold unchanged."""
+def gold_merge_upsert(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None, target: str | None = None) -> DataFrame:
+    """Upsert one batch's silver rows into the gold table kept in ``target``; a failed batch leaves gold unchanged."""
     batch = (feed, run_date) if feed and run_date else _latest_batch(spark, folder)
-    return _run_batch(spark, folder, batch, run_folder(spark, "gold_merge_upsert"), build_models=False)
+    return _run_batch(spark, folder, batch, "gold_merge_upsert", target, build_models=False)
 
 
-def movie_medallion_run(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None) -> DataFrame:
-    """One whole daily cycle for a batch: land, clean, gate, snapshot, upsert gold, build marts, run data tests."""
+def movie_medallion_run(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None, target: str | None = None) -> DataFrame:
+    """One whole daily cycle for a batch, on the state kept in ``target``: land, clean, gate, snapshot, upsert gold, build marts, run data tests."""
     batch = (feed, run_date) if feed and run_date else _latest_batch(spark, folder)
-    return _run_batch(spark, folder, batch, run_folder(spark, "movie_medallion_run"), build_models=True)
+    return _run_batch(spark, folder, batch, "movie_medallion_run", target, build_models=True)
 
 
 def gold_history_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,35 +276,44 @@ def ensure_gold_table(spark: SparkSession, folder: str) -> DataFrame:
     return files.ensure_table(spark, table_path(folder, "movie_gold"), GOLD)
 
 
-def silver_snapshot_write(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None) -> DataFrame:
-    """Replace the silver snapshot with one batch's rows; a failed or gated batch leaves the snapshot as it is."""
+def publish_views(silver: DataFrame) -> None:
+    """Let ``stg_movies_latest`` and the staging and enriched views show ``silver``."""
+    silver.createOrReplaceTempView("stg_movies_latest")
+    stg = models.stg_movies(silver)
+    stg.createOrReplaceTempView("stg_movies")
+    models.int_movies_enriched(stg).createOrReplaceTempView("int_movies_enriched")
+
+
+def replace_silver(silver: DataFrame, batch: tuple[str, date], root: str) -> DataFrame:
+    """Replace the silver snapshot under ``root`` with the rows of ``batch``; all views follow."""
+    snapshot = files.replace_snapshot(silver.select(*MOVIE_COLUMNS), root)
+    publish_views(snapshot.select(F.lit(batch[0]).alias("feed"), F.lit(batch[1]).alias("run_date"), *MOVIE_COLUMNS))
+    return snapshot
+
+
+def silver_snapshot_write(spark: SparkSession, folder: str, feed: str | None = None, run_date: date | None = None, target: str | None = None) -> DataFrame:
+    """Replace the silver snapshot in ``target`` with one batch's rows; a failed or gated batch leaves it, and the views, as they are."""
     batch = (feed, run_date) if feed and run_date else _latest_batch(spark, folder)
-    run = run_folder(spark, "silver_snapshot_write")
+    root = f"{target.rstrip('/') if target else run_folder(spark, 'silver_snapshot_write')}/silver"
     silver = _silver(spark, folder, batch).select(*MOVIE_COLUMNS)
     if silver.isEmpty():
-        return spark.table("stg_movies_latest").select(*MOVIE_COLUMNS) if spark.catalog.tableExists("stg_movies_latest") else silver
-    return files.replace_snapshot(silver, f"{run}/silver", pointer_view="stg_movies_latest")
+        kept = files.current_snapshot(spark, root, silver.schema)
+        return silver if kept is None else kept
+    return replace_silver(silver, batch, root)
 
 
 # --- models, marts and data tests -------------------------------------------------------------------
 
 def build_marts(spark: SparkSession, silver: DataFrame, path: str) -> dict[str, DataFrame]:
-    """Register staging and enriched as views over ``silver``; rebuild the two mart tables under ``path``."""
-    silver.createOrReplaceTempView("stg_movies_latest")
-    stg = models.stg_movies(spark.table("stg_movies_latest"))
-    stg.createOrReplaceTempView("stg_movies")
-    enriched = models.int_movies_enriched(spark.table("stg_movies"))
-    enriched.createOrReplaceTempView("int_movies_enriched")
-    fct = models.fct_movies(spark.table("int_movies_enriched"))
-    agg = models.agg_movies_lang(spark.table("int_movies_enriched"))
-    fct.write.mode("overwrite").parquet(f"{path}/fct_movies")
-    agg.write.mode("overwrite").parquet(f"{path}/agg_movies_lang")
+    """Register staging and enriched as views over ``silver``; replace the two mart tables, kept under ``path``, in the catalog."""
+    publish_views(silver)
+    enriched = spark.table("int_movies_enriched")
     return {
         "stg_movies_latest": spark.table("stg_movies_latest"),
         "stg_movies": spark.table("stg_movies"),
         "int_movies_enriched": spark.table("int_movies_enriched"),
-        "fct_movies": files.register_parquet_table(spark, "fct_movies", f"{path}/fct_movies"),
-        "agg_movies_lang": files.register_parquet_table(spark, "agg_movies_lang", f"{path}/agg_movies_lang"),
+        "fct_movies": files.replace_snapshot(models.fct_movies(enriched), f"{path}/fct_movies", table="fct_movies"),
+        "agg_movies_lang": files.replace_snapshot(models.agg_movies_lang(enriched), f"{path}/agg_movies_lang", table="agg_movies_lang"),
     }
 
 
@@ -337,7 +352,8 @@ def materialize_models(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the two views and the two mart tables; one row per model with its kind and row count."""
     run = run_folder(spark, "materialize_models")
     built = build_marts(spark, _written_silver(spark, folder, run), f"{run}/marts")
-    kinds = {"stg_movies": "view", "int_movies_enriched": "view", "fct_movies": "table", "agg_movies_lang": "table"}
+    published = ("stg_movies", "int_movies_enriched", "fct_movies", "agg_movies_lang")
+    kinds = {m: "view" if spark.catalog.getTable(m).isTemporary else "table" for m in published}
     parts = [built[m].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(m).alias("model"), F.lit(k).alias("kind"), "row_count") for m, k in kinds.items()]
     out = parts[0]
     for p in parts[1:]:

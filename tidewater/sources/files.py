@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions import lax
 from tidewater.sources.pages import strict_json
-from tidewater.sources.tables import exists, write_partitions
+from tidewater.sources.tables import exists, path_exists, write_partitions
 
 # Microsecond timestamps in JSON landings; Spark's default keeps only milliseconds.
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -63,23 +63,36 @@ def scan_json_arrays(spark: SparkSession, path: str, schema: str = "value string
     return rows.select(*keep, F.col("pos").cast("int").alias("pos"), record.alias("record"), F.col("_e.value").alias("value")), bad
 
 
+VERSIONS = "path string"
+
+
 def new_version(root: str) -> str:
     """A fresh version folder name under ``root``; names sort in creation order."""
     return f"{root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def replace_snapshot(df: DataFrame, root: str, pointer_view: str | None = None) -> DataFrame:
+def replace_snapshot(df: DataFrame, root: str, table: str | None = None) -> DataFrame:
     """Replace the snapshot under ``root``: write a new version folder, then switch readers to it.
 
-    Readers never see a half-written snapshot: the new folder is complete before the (optional)
-    view is re-pointed, and the previous version stays intact until then.
+    Readers never see a half-written snapshot: the version is recorded in ``root``'s list of
+    versions, and the (optional) catalog table is pointed at it, only when its folder is complete.
+    Earlier versions stay.
     """
-    path = new_version(root)
+    spark, path = df.sparkSession, new_version(root)
     df.write.mode("errorifexists").parquet(path)
-    snap = df.sparkSession.read.schema(df.schema).parquet(path)
-    if pointer_view:
-        register_parquet_table(df.sparkSession, pointer_view, path)
-    return snap
+    spark.createDataFrame([(path,)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/versions")
+    if table:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{table}` USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def current_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The snapshot that ``replace_snapshot`` wrote last under ``root``; None when there is none yet."""
+    versions = f"{root.rstrip('/')}/versions"
+    path = spark.read.schema(VERSIONS).parquet(versions).agg(F.max("path")).first()[0] if path_exists(spark, versions) else None
+    return spark.read.schema(schema).parquet(path) if path else None
 
 
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFrame:
