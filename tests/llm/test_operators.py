@@ -191,6 +191,13 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "4539148803436468" in found[2] and "3704 0044" not in found[2]
 
 
+def test_secrets_after_names_in_any_case(spark):
+    # Made-up secrets for this test.
+    rows = [(f'{name} = "abcdefghQRSTUVWX"',) for name in ("token", "TOKEN", "Password", "API_KEY")]
+    for r in personal_data.pseudonymised(spark.createDataFrame(rows, "text string"), "key").collect():
+        assert "abcdefghQRSTUVWX" not in r.text and r.text.count('"') == 2
+
+
 def test_language_of_held_out_texts(spark):
     samples = {"en": "the and that with from this have were which there", "de": "der und nicht mit auf eine werden sich über auch", "fr": "les des est dans pour que une avec sur être"}
     rnd = random.Random(3)

@@ -27,7 +27,8 @@ PHONE = r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
-SECRET = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?<=(?:password|passwd|token|secret|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9_/+-]{8,}"
+SECRET_NAME = "(?i:password|passwd|token|secret|api_key)"
+SECRET = rf"(?<![A-Za-z0-9])AKIA[0-9A-Z]{{16}}(?![A-Za-z0-9])|(?<={SECRET_NAME} {{0,2}}[=:] {{0,2}}[\"']?)[A-Za-z0-9_/+-]{{8,}}"
 ANY = "|".join([EMAIL, SECRET, ADDRESS, DATE, PHONE, SOCIAL, CARD, ACCOUNT])
 
 
@@ -141,7 +142,7 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         lambda between, value: F.concat(between, F.coalesce(value, F.lit(""))),
     )
     # Every pattern needs a digit, an @ or a password's name, which most texts lack.
-    return docs.withColumn(text, F.when(source.rlike("[0-9@]|password|passwd|token|secret|api_key"), F.array_join(replaced, "")).otherwise(source))
+    return docs.withColumn(text, F.when(source.rlike(f"[0-9@]|{SECRET_NAME}"), F.array_join(replaced, "")).otherwise(source))
 
 
 def key_from_environment() -> str:
