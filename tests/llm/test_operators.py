@@ -198,6 +198,18 @@ def test_secrets_after_names_in_any_case(spark):
         assert "abcdefghQRSTUVWX" not in r.text and r.text.count('"') == 2
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up card numbers, dates and phone numbers for this test.
+    four, six = "4111 1111 1111 1111", "3782 822463 10005"
+    rows = [f"{four} 12/27", f"{four} 123", f"2 {four}", f"2027 {four}", f"12345678 {four}", f"{six} 1234", f"7 {six}", "4111111111111111 12/27", "4111-1111-1111-1111 12/27"]
+    rows += [f"{four} {four}", f"{four} {six}", f"{four} 2027-01-31", f"{four} 555-123-4567", "1234 5678 1234 5678 12/27"]
+    found = [r.text for r in personal_data.pseudonymised(spark.createDataFrame([(t,) for t in rows], "text string").coalesce(1), "key").collect()]
+    assert [re.sub("[0-9]", "9", t) for t in found] == [re.sub("[0-9]", "9", t) for t in rows]
+    for text in found[:-1]:
+        assert not re.search("1111.?1111|822463|2027-01-31|555-123-4567", text)
+    assert found[0][19:] == " 12/27" and found[3][:5] == "2027 " and found[-1] == rows[-1]
+
+
 def test_language_of_held_out_texts(spark):
     samples = {"en": "the and that with from this have were which there", "de": "der und nicht mit auf eine werden sich über auch", "fr": "les des est dans pour que une avec sur être"}
     rnd = random.Random(3)

@@ -25,7 +25,12 @@ ADDRESS = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
 PHONE = r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])|(?<![0-9A-Za-z])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: Cards in groups of 4, 6 and 4 or 5 digits, and in groups of four.  Further groups of four may belong to another card, but not to a date or an address.
+SIXES = "(?:[0-9]{4} [0-9]{6} [0-9]{4,5}|[0-9]{4}-[0-9]{6}-[0-9]{4,5})(?![0-9])"
+FOURS = "(?:" + "|".join(rf"[0-9]{{4}}(?:{s}[0-9]{{4}}){{3}}(?![0-9])(?:{s}(?!{SIXES})[0-9]{{4}}(?![.-]?[0-9]))*(?:{s}[0-9]{{3}}(?![ .-]?[0-9]))?" for s in " -") + ")"
+LAID_OUT = f"(?:{FOURS}|{SIXES}|[0-9]{{13,19}}(?![0-9]))"
+#: Digits in other groups count as one number up to where a usual layout begins.
+CARD = rf"(?<![0-9])(?:{LAID_OUT}|[0-9](?:[ -]?(?!(?<![0-9]){LAID_OUT})[0-9]){{12,18}}(?![0-9]))"
 ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 SECRET_NAME = "(?i:password|passwd|token|secret|api_key)"
 SECRET = rf"(?<![A-Za-z0-9])AKIA[0-9A-Z]{{16}}(?![A-Za-z0-9])|(?<={SECRET_NAME} {{0,2}}[=:] {{0,2}}[\"']?)[A-Za-z0-9_/+-]{{8,}}"
@@ -97,6 +102,23 @@ def card(value: Column, key: str) -> Column:
     return let(body, lambda b: F.concat(b, F.pmod(-luhn(F.concat(F.regexp_replace(b, "[^0-9]", ""), F.lit("0"))), F.lit(10)).cast("string")))
 
 
+def cards(value: Column, key: str) -> Column:
+    """Groups of four digits with each valid card number among them replaced; other groups stay."""
+    mark = F.substring(value, 5, 1)
+
+    def scanned(groups: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            four = F.array_join(F.slice(groups, i + 1, F.lit(4)), " ")
+            valid = (F.length(four) == 19) & (luhn(F.replace(four, F.lit(" "), F.lit(""))) % 10 == 0)
+            longer = lambda part, n: F.struct(F.concat(state["done"], mark, part).alias("done"), (i + n).alias("next"))
+            return F.when(i < state["next"], state).when(valid, longer(F.replace(card(four, key), F.lit(" "), mark), 4)).otherwise(longer(F.get(groups, i), 1))
+
+        start = F.struct(F.lit("").alias("done"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda state: F.substring(state["done"], 2, 1 << 30))
+
+    return let(F.split(value, "[ -]"), scanned)
+
+
 def date(value: Column, key: str) -> Column:
     """Another day between 1900 and 2099."""
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
@@ -122,7 +144,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(ADDRESS), network_address(value, key))
         .when(whole(DATE), F.when(F.try_to_date(value, "yyyy-MM-dd").isNotNull(), date(value, key)).otherwise(value))
         .when(whole(f"{PHONE}|{SOCIAL}"), F.concat(country, permuted_characters(after(country), key)))
-        .when(whole(CARD), F.when(luhn(digits) % 10 == 0, card(value, key)).otherwise(value))
+        .when(whole(CARD), F.when((F.length(digits) <= 19) & (luhn(digits) % 10 == 0), card(value, key)).when(whole(FOURS), cards(value, key)).otherwise(value))
         .when(whole(ACCOUNT), F.when(is_account(value), account(value, key)).otherwise(value))
         .otherwise(permuted_characters(value, key))
     )
