@@ -122,6 +122,20 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
         group[i] = next((group[j] for j in range(i) if sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])), i)
     found = near_duplicates.near_duplicate_groups(docs).collect()
     assert {r.doc_id: r.class_id for r in found} == group
+    different = {frozenset(s) for s in sets.values() if s}
+    links = {i: sum(s != other and len(s & other) >= 0.8 * len(s | other) for other in different) for i, s in sets.items()}
+    assert max(links.values()) == 11
+    assert {r.doc_id: r.n_links for r in found} == links
+
+
+@pytest.mark.parametrize("block_sets", [512, 9])
+def test_links_are_counted_across_blocks(spark, block_sets):
+    rnd = random.Random(5)
+    sets = {i: {*rnd.sample(range(60), rnd.randint(50, 60)), *rnd.sample(range(100, 9000), rnd.randint(0, 3))} for i in range(80)}
+    rows = [(i, i % 2, np.array(sorted(s), np.uint64).tobytes()) for i, s in sets.items()]
+    found = near_duplicates.link_counts(spark.createDataFrame(rows, "node long, root long, shingles binary"), 0.8, block_sets).collect()
+    similar = lambda i, j: i != j and i % 2 == j % 2 and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+    assert {r.node: r.n_links for r in found} == {i: sum(similar(i, j) for j in sets) for i in sets}
 
 
 def test_pairs_across_groups_hold_every_similar_pair(spark):

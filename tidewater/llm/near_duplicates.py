@@ -5,6 +5,7 @@ trees.  Texts whose signatures share a prefix in a tree are candidates.  Long pr
 they hold nearly only true copies, which a comparison with one text per prefix joins into groups.
 Then the prefix is shortened until the chance to miss a similar pair is below the target, and only
 texts that are still in different groups are compared, if they share more than common passages.
+The similar pairs within each group are counted at the end, block by block, and never listed.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ RECALL = 0.999
 TREES = 16
 LONG_PREFIX = 8
 FILTER_BITS = 23
+#: Sets, and bytes of their hashes, that a block of a group holds on average at most.
+BLOCK_SETS, BLOCK_BYTES = 512, 1 << 20
+COLUMNS = 4096
 
 
 def prefix_length(similarity: float, recall: float, trees: int, longest: int) -> int:
@@ -161,13 +165,83 @@ def pairs_across(members: DataFrame, similarity: float) -> DataFrame:
     return minor.join(every, "key").where(different & enough).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+def similar_pairs(a: list[bytes], b: list[bytes] | None, similarity: float) -> np.ndarray:
+    """Which packed sets of ``a`` (rows) and ``b`` (columns) are similar; without ``b``, which other sets of ``a`` are."""
+    sides = [[np.frombuffer(x, np.uint64) for x in side] for side in ([a] if b is None else [a, b])]
+    sizes = [np.array([len(x) for x in side]) for side in sides]
+    values = [np.concatenate(side) for side in sides]
+    owners = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    if b is None:
+        known, n = np.unique(values[0], return_counts=True)
+        known = known[n > 1]
+    else:
+        known = np.intersect1d(*values)
+    shared = np.zeros((len(sizes[0]), len(sizes[-1])), np.float32)
+    if len(known):
+        places = [np.searchsorted(known, v) for v in values]
+        held = [known[np.minimum(at, len(known) - 1)] == v for at, v in zip(places, values)]
+        # A limited number of hashes at a time keeps the tables small however much the texts differ.
+        for start in range(0, len(known), COLUMNS):
+            tables = []
+            for size, at, owner, ok in zip(sizes, places, owners, held):
+                ok = ok & (at >= start) & (at < start + COLUMNS)
+                table = np.zeros((len(size), min(COLUMNS, len(known) - start)), np.float32)
+                table[owner[ok], at[ok] - start] = 1
+                tables.append(table)
+            shared += tables[0] @ tables[-1].T
+    shared = shared.astype(np.float64)
+    found = shared / np.maximum(1, sizes[0][:, None] + sizes[-1][None, :] - shared) >= similarity
+    if b is None:
+        np.fill_diagonal(found, False)
+    return found
+
+
+def link_counts(members: DataFrame, similarity: float, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """``node`` and ``n_links``, the number of similar sets in its group, for ``members`` (``node``, ``root``, ``shingles``).
+
+    Large groups are cut into blocks, and every two blocks are compared in a row of their own.
+    Such a row gives one count for each set, so the pairs themselves are never written.
+    """
+    groups = members.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("shingles")).alias("bytes")).where("n > 1")
+    parts = F.ceil(F.greatest(F.col("n") / block_sets, F.least("n", F.col("bytes") / BLOCK_BYTES))).cast("int")
+    large = groups.select("root", parts.alias("parts")).where("parts > 1")
+    dealt = members.join(F.broadcast(large), "root", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    packed = dealt.groupBy("root", "parts", "block").agg(F.collect_list(F.struct("node", "shingles")).alias("sets"))
+    blocks = stored(packed.where("parts > 1 or size(sets) > 1").select("root", "parts", "block", F.col("sets.node").alias("nodes"), F.col("sets.shingles").alias("sets")), "group_blocks")
+
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [similar_pairs(sets.as_py(), None, similarity).sum(axis=1) for sets in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.list_(pa.int64()))], names=["root", "block", "counts"])
+
+    def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [similar_pairs(a.as_py(), b.as_py(), similarity) for a, b in zip(batch.column(3), batch.column(4))]
+            for side in (0, 1):
+                counts = pa.array([f.sum(axis=1 - side) for f in found], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1 + side), counts], names=["root", "block", "counts"])
+
+    schema = "root long, block int, counts array<long>"
+    several = blocks.where("parts > 1")
+    left = several.where("block < parts - 1").select("root", F.col("block").alias("a"), F.explode(F.sequence(F.col("block") + 1, F.col("parts") - 1)).alias("b"), F.col("sets").alias("of_a"))
+    right = several.where("block > 0").select("root", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("a"), F.col("block").alias("b"), F.col("sets").alias("of_b"))
+    both = left.hint("merge").join(right, ["root", "a", "b"]).select("root", "a", "b", "of_a", "of_b")
+    counted = blocks.select("root", "block", "sets").mapInArrow(within, schema).union(both.mapInArrow(between, schema))
+    lists = counted.groupBy("root", "block").agg(F.collect_list("counts").alias("lists"))
+    total = F.aggregate(F.slice("lists", 2, F.size("lists")), F.col("lists")[0], lambda x, y: F.zip_with(x, y, lambda p, q: p + q))
+    named = blocks.select("root", "block", "nodes").join(lists, ["root", "block"])
+    return named.select(F.explode(F.arrays_zip("nodes", total.alias("n_links"))).alias("one")).select(F.col("one.nodes").alias("node"), F.col("one.n_links").alias("n_links"))
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, count_links: bool = True) -> DataFrame:
     """Each document of ``docs`` (``doc_id``, ``text``) with its group of near duplicates.
 
     ``class_id`` is the smallest doc_id of the group: documents are in one group when a chain of
-    pairs with at least the given similarity connects them.  ``n_links`` counts the similar pairs
-    of different shingle sets that were confirmed for the document's set, ``n_copies`` the other
-    documents with the same set.  Words are letters and digits without regard to the case of A-Z.
+    pairs with at least the given similarity connects them.  ``n_links`` counts the different
+    shingle sets in the group that are similar to the document's own, ``n_copies`` the other
+    documents with the same set.  Without ``count_links``, ``n_links`` is null, which saves
+    comparing all texts of a group.  Words are letters and digits without regard to the case of A-Z.
     A text without words, or null, is in a group of its own; so is a document without an id,
     whose ``class_id`` is null.
     """
@@ -217,19 +291,23 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recal
     rare = stored(rarest_shingles(left.join(shingles.withColumnRenamed("doc_id", "node"), "node"), similarity), "rarest_shingles")
     links = links.union(confirmed(pairs_across(rare, similarity))).distinct()
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    described = grouped(sets, components(links)).join(degree, "node", "left")
+    roots = components(links)
+    described = grouped(sets, roots)
+    if count_links:
+        linked = roots.union(roots.select("root", "root")).distinct()
+        degree = link_counts(linked.join(shingles.withColumnRenamed("doc_id", "node"), "node"), similarity)
+        described = described.join(degree, "node", "left")
     return signed.join(described, "set_id", "left").select(
         "doc_id",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (F.coalesce("n_links", F.lit(0)) if count_links else F.lit(None)).cast("long").alias("n_links"),
         F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_copies"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id; rows without an id stay."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), count_links=False)
     dropped = groups.where("class_id <> doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
