@@ -112,6 +112,20 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert found == wanted
 
 
+def test_passages_are_found_among_many_shorter_quotes(spark):
+    """Two documents share 50 words each, of which 300 others quote the last 45 only."""
+    rnd = random.Random(11)
+    some = lambda n: [str(rnd.randrange(10**6)) for _ in range(n)]
+    rows, wanted = [], {}
+    for k in range(10):
+        passage = some(50)
+        for i in range(302):
+            rows.append((1000 * k + i, " ".join(some(20) + passage[0 if i in (100, 200) else 5 :] + some(20))))
+        wanted |= {1000 * k + 100: (20, 70, 1000 * k + 200), 1000 * k + 200: (20, 70, 1000 * k + 100)}
+    found = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.start_word, r.stop_word, r.other_doc_id) for r in found} == wanted
+
+
 def test_near_duplicate_groups_equal_brute_force(docs, texts):
     sets = {}
     for i, text in enumerate(texts):

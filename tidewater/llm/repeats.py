@@ -1,10 +1,10 @@
 """Passages that repeat across documents, found with a sparse suffix array.
 
-Only suffixes that start at a minimiser are kept: a word position whose 8-gram has the smallest
-hash among 16 neighbours.  Every passage of 50 words has one among its first 16 positions, so two
-copies of it share a kept suffix that agrees for at least 35 words.  Kept suffixes are sorted by
-what follows them, neighbours in that order are compared, and each match is extended to the left
-and right; it counts when it covers at least 50 words.
+Every window of 50 words is filed under one suffix: the one that starts at its minimiser, the word
+position whose 8-gram has the smallest hash among the window's first 16.  Two copies of a window
+have the same minimiser, so their suffixes agree for at least 35 words and meet when all suffixes
+are sorted by these.  Among suffixes that begin alike, equal windows are found by their hashes,
+whatever else stands between them in that order.
 """
 
 from __future__ import annotations
@@ -23,117 +23,94 @@ MIN_WORDS = 50
 GRAM = 8
 SPAN = 16
 SURE = MIN_WORDS - SPAN + 1
-SIDE = SPAN - 1
 
-SUFFIXES = "key long, after binary, before binary, doc_id long, word int"
-MATCHES = f"{SUFFIXES}, start int, stop int, other_doc_id long"
+SUFFIXES = "key long, windows binary, doc_id long, word int"
+MATCHES = "window long, doc_id long, start int, stop int, other_doc_id long"
 
 
-def minimisers(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Positions whose hash is the smallest in one of the ``SPAN``-long stretches of its text that hold them."""
-    if len(grams) < SPAN:
-        return np.empty(0, dtype=np.int64)
-    least, step = grams, 1
+def minimisers(grams: np.ndarray) -> np.ndarray:
+    """For each position, the first place of the smallest hash among the ``SPAN`` that start there."""
+    least, step = np.arange(len(grams)), 1
     while step < SPAN:
-        least, step = np.minimum(least[:-step], least[step:]), 2 * step
-    least = np.where(text[: len(least)] == text[SPAN - 1 : SPAN - 1 + len(least)], least, np.uint64(0))
-    most = np.zeros(len(grams) + SPAN - 1, dtype=np.uint64)
-    most[SPAN - 1 : SPAN - 1 + len(least)] = least
-    step = 1
-    while step < SPAN:
-        most, step = np.maximum(most[:-step], most[step:]), 2 * step
-    return np.flatnonzero(most == grams)
-
-
-def fixed_binary(values: np.ndarray) -> pa.Array:
-    """One binary value for each row of a two-dimensional array."""
-    width = values.shape[1] * values.itemsize
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * np.int32(width)
-    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+        left, right = least[:-step], least[step:]
+        least, step = np.where(grams[right] < grams[left], right, left), 2 * step
+    return least
 
 
 def suffixes(docs: DataFrame) -> DataFrame:
-    """The kept suffixes of all documents: hash of their first words, and short hashes of the words on either side of those."""
+    """The kept suffixes of all documents: hash of their first words, and hashes of the windows they stand for, the first of which starts at ``word``."""
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 words, first, _, _ = word_hashes(part.column(1), SPACED_WORDS)
                 text = np.repeat(np.arange(part.num_rows), np.diff(first))
-                at = minimisers(gram_hashes(words, GRAM), text)
-                at = at[at + SURE <= first[text[at] + 1]]
-                heads = gram_hashes(words, SURE)
-                short = np.concatenate([np.zeros(SIDE, np.uint16), (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1), np.zeros(SURE + SIDE, np.uint16)])
-                steps = np.arange(SIDE)
-                # Zero stands for a word beyond the text's border, which equals no word.
-                after = np.where(at[:, None] + SURE + steps < first[text[at] + 1][:, None], short[at[:, None] + SIDE + SURE + steps], 0)
-                before = np.where(at[:, None] - 1 - steps >= first[text[at]][:, None], short[at[:, None] + SIDE - 1 - steps], 0)
+                windows = gram_hashes(words, MIN_WORDS)
+                at = np.flatnonzero(text[: len(windows)] == text[MIN_WORDS - 1 :]) if len(windows) else np.empty(0, np.int64)
+                if not len(at):
+                    continue
+                least = minimisers(gram_hashes(words, GRAM))[at]
+                # Neighbouring windows mostly share their suffix, and those that do are consecutive.
+                opens = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+                offsets = (np.append(opens, len(at)) * 8).astype(np.int32)
+                hashes = pa.Array.from_buffers(pa.binary(), len(opens), [None, pa.py_buffer(offsets), pa.py_buffer(windows[at])])
+                owner = text[at[opens]]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(heads[at].view(np.int64)),
-                        fixed_binary(after.astype(">u2")),
-                        fixed_binary(before.astype(">u2")),
-                        part.column(0).take(pa.array(text[at])),
-                        pa.array((at - first[text[at]]).astype(np.int32)),
+                        pa.array(gram_hashes(words, SURE)[least[opens]].view(np.int64)),
+                        hashes,
+                        part.column(0).take(pa.array(owner)),
+                        pa.array((at[opens] - first[owner]).astype(np.int32)),
                     ],
-                    names=["key", "after", "before", "doc_id", "word"],
+                    names=["key", "windows", "doc_id", "word"],
                 )
 
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(kept, SUFFIXES)
 
 
-def agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading entries of each row agree and are not zero."""
-    return np.cumprod((a == b) & (a != 0), axis=1).sum(axis=1)
-
+def window_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of windows that another document in the same batch of sorted suffixes has too.
 
-def neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches between each suffix and its nearest neighbours of another document, in sorted order.
-
-    The first and last suffixes of the partition come out as well, without a match, so that
-    neighbours in different partitions can be compared afterwards.
+    The suffixes that begin like the first or last one of a batch may have equals in other batches.
+    Of their windows, each one without a match comes out as well, and one of those that match.
     """
-    held, head, seen = None, None, False
     for batch in batches:
-        if not batch.num_rows:
+        key, doc, word = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
+        if not len(key):
             continue
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        rows = table.to_batches()[0]
-        key, doc, word = (rows.column(i).to_numpy(zero_copy_only=False) for i in (0, 3, 4))
-        sides = [np.frombuffer(b"".join(rows.column(i).to_pylist()), dtype=">u2").reshape(-1, SIDE) for i in (1, 2)]
-        place = np.arange(len(doc))
-        other = np.maximum.accumulate(np.where(np.concatenate([[False], doc[1:] != doc[:-1]]), place - 1, -1))
-        pairs = np.stack([other, place], axis=1)[other >= 0]
-        # The next suffix of another document ends a stretch of the same document just as the previous one does.
-        ahead = np.minimum.accumulate(np.where(np.concatenate([doc[1:] != doc[:-1], [False]]), place + 1, len(doc))[::-1])[::-1]
-        pairs = np.concatenate([pairs, np.stack([ahead, place], axis=1)[ahead < len(doc)]])
-        pairs = pairs[key[pairs[:, 0]] == key[pairs[:, 1]]]
-        right = agreeing(*(sides[0][pairs[:, i]] for i in (0, 1)))
-        left = agreeing(*(sides[1][pairs[:, i]] for i in (0, 1)))
-        long = left + SURE + right >= MIN_WORDS
-        theirs, own, left, right = pairs[long, 0], pairs[long, 1], left[long], right[long]
+        same = key[1:] == key[:-1]
+        border = (key == key[0]) | (key == key[-1])
+        rows = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False) | border)
+        packed = batch.column(1).take(pa.array(rows)).to_pylist()
+        sizes = np.array([len(x) // 8 for x in packed])
+        window = np.frombuffer(b"".join(packed), dtype=np.int64)
+        row = np.repeat(rows, sizes)
+        start = word[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        order = np.lexsort((doc[row], window))
+        ranked, owner = window[order], doc[row][order]
+        opens = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        counts = np.diff(np.append(opens, len(order)))
+        low, high = np.repeat(owner[opens], counts), np.repeat(owner[opens + counts - 1], counts)
+        other = np.empty_like(owner)
+        other[order] = np.where(owner == low, high, low)
+        shared = np.empty(len(order), dtype=bool)
+        shared[order] = low != high
+        representative = np.zeros(len(order), dtype=bool)
+        representative[order[opens]] = True
+        # Consecutive shared windows of a suffix are one stretch.
+        joined = shared[1:] & shared[:-1] & (row[1:] == row[:-1])
+        begins, ends = np.flatnonzero(shared & ~np.insert(joined, 0, False)), np.flatnonzero(shared & ~np.append(joined, False))
+        sent = np.flatnonzero(border[row] & (~shared | representative))
         yield pa.RecordBatch.from_arrays(
             [
-                *(rows.column(i).take(pa.array(own)) for i in range(5)),
-                pa.array((word[own] - left).astype(np.int32)),
-                pa.array((word[own] + SURE + right).astype(np.int32)),
-                pa.array(doc[theirs]),
+                pa.array(np.concatenate([np.zeros(len(begins), np.int64), window[sent]]), mask=np.arange(len(begins) + len(sent)) < len(begins)),
+                pa.array(doc[row[np.concatenate([begins, sent])]]),
+                pa.array(start[np.concatenate([begins, sent])].astype(np.int32)),
+                pa.array((start[np.concatenate([ends, sent])] + MIN_WORDS).astype(np.int32)),
+                pa.array(np.concatenate([other[begins], np.zeros(len(sent), np.int64)]), mask=np.arange(len(begins) + len(sent)) >= len(begins)),
             ],
-            names=["key", "after", "before", "doc_id", "word", "start", "stop", "other_doc_id"],
+            names=["window", "doc_id", "start", "stop", "other_doc_id"],
         )
-        if not seen:
-            seen = True
-            yield edge(rows, sorted({0, int(min(ahead[0], len(doc) - 1))}))
-        held = rows.slice(max(0, int(other[-1])))
-    if held is not None:
-        yield edge(held, sorted({0, held.num_rows - 1}))
-
-
-def edge(rows: pa.RecordBatch, places: list[int]) -> pa.RecordBatch:
-    """Suffixes at the border of a partition as rows without a match."""
-    taken = rows.take(pa.array(places))
-    empty = [pa.nulls(len(places), t) for t in (pa.int32(), pa.int32(), pa.int64())]
-    return pa.RecordBatch.from_arrays([*taken.columns, *empty], names=["key", "after", "before", "doc_id", "word", "start", "stop", "other_doc_id"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -145,13 +122,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     words give no row; repeats within one document only do not count.
     """
     # Ordering by every column lets any number of equal suffixes spread over partitions.
-    order = ["key", "after", "before", "doc_id", "word"]
-    found = suffixes(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbour_matches, MATCHES)
+    order = ["key", "windows", "doc_id", "word"]
+    found = suffixes(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(window_matches, MATCHES)
     found = stored(found, "suffix_matches")
-    # A few rows for each partition: the neighbours that the partition borders kept apart.
-    borders = found.where("start is null").select(*order).coalesce(1)
-    across = borders.sortWithinPartitions(*order).mapInArrow(neighbour_matches, MATCHES)
-    matches = found.unionByName(across).where("start is not null").select("doc_id", "start", "stop", "other_doc_id")
+    # Windows whose equals may be in another batch: few, unless very many suffixes begin alike.
+    apart = found.where("window is not null").drop("other_doc_id")
+    owners = apart.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    across = apart.join(owners, "window").select("doc_id", "start", "stop", other.alias("other_doc_id"))
+    matches = found.where("window is null").select("doc_id", "start", "stop", "other_doc_id").unionByName(across)
     by_start = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opened = matches.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
