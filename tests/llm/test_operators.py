@@ -262,6 +262,17 @@ def test_page_layout():
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_page_without_head_end_and_body():
+    assert html_text.visible_text("<head><title>T</title>\n<meta charset=utf-8><style>x</style><p>Text<p>more") == "Text\n\nmore"
+    assert html_text.visible_text("<html><head><title>T</title> Text <b>more</b>") == "Text more"
+    assert html_text.visible_text("<head><template><p>no</template><title>T</title></head><body>yes") == "yes"
+
+
+def test_text_in_form_fields():
+    page = "<p>Size <select><option>small<option selected>large</select><p><textarea>two\n  lines</textarea> end"
+    assert html_text.visible_text(page).split("\n") == ["Size", "small", "large", "", "two", "  lines end"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

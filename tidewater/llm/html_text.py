@@ -18,11 +18,13 @@ from tidewater.llm.texts import map_texts
 from tidewater.sources.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-UNSEEN = {"head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video", "select", "datalist", "textarea"}
+UNSEEN = {"head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video", "datalist"}
+#: What may stand in a head; any other tag, or text, ends it.
+HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: Blank lines that a block keeps above and below it.
 SPACING = {
     **dict.fromkeys(["p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "hr"], 1),
-    **dict.fromkeys(["address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer", "form", "header", "html", "legend", "li", "main", "nav", "section", "summary", "tr"], 0),
+    **dict.fromkeys(["address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer", "form", "header", "html", "legend", "li", "main", "nav", "optgroup", "option", "section", "summary", "tr"], 0),
 }
 #: Open elements that a start tag ends, and the elements beyond which it has no effect.
 ENDS = {
@@ -47,7 +49,13 @@ class Tree(HTMLParser):
         self.root = ("html", {}, [])
         self.open = [self.root]
 
+    def end_head(self):
+        if self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD:
+            self.end_head()
         closed, border = ENDS.get(tag, ((), ()))
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] in border:
@@ -73,6 +81,8 @@ class Tree(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if SPACE.sub("", data):
+            self.end_head()
         self.open[-1][2].append(data)
 
 
@@ -179,7 +189,7 @@ def visible_text(html: str) -> str:
             elif tag in ("td", "th") and tables:
                 flows.append(flow)
                 flow = Flow()
-            elif tag == "pre":
+            elif tag in ("pre", "textarea"):
                 verbatim += 1
             todo.append((node, True))
             todo.extend((child, False) for child in reversed(children))
@@ -194,7 +204,7 @@ def visible_text(html: str) -> str:
             if lines := [line for line in aligned(tables.pop()) if line]:
                 flow.space(SPACING[tag])
                 flow.put(lines)
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             verbatim -= 1
         if tag in SPACING:
             flow.space(0 if tag in ("ul", "ol") and len(lists) > 1 else SPACING[tag])
