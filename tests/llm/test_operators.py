@@ -202,6 +202,16 @@ def test_quality_statistics_equal_brute_force(docs, texts):
         assert not (r.base_failed and r.kept)
 
 
+def test_junk_in_small_groups_is_rejected(spark):
+    # Made-up junk for this test.
+    rnd = random.Random(2)
+    prose = lambda: " ".join("".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 8))) for _ in range(60))
+    junk = lambda: " ".join("#$%&" * 3 + str(rnd.random()) for _ in range(60))
+    rows = [(i, prose(), "en", "web") for i in range(60)] + [(100, junk(), "en", "rare"), (101, prose(), "en", "rare"), (102, junk(), "xx", None), (103, prose(), "xx", None)]
+    found = quality.assessed(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), ["doc_id"]).collect()
+    assert {r.row.doc_id for r in found if not r.kept} == {100, 102}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data for this test.
     rows = [

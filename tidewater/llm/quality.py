@@ -4,7 +4,8 @@ Documents that pass the fixed limits are compared with those of their language a
 usual location and spread of a few transformed statistics are estimated by the minimum covariance
 determinant: from the three quarters of the documents that lie closest to the centre, refined a
 few times, so that junk does not widen the estimate.  A document whose Mahalanobis distance from
-that centre is extreme is rejected.  Everything is built-in column expressions and aggregates.
+that centre is extreme is rejected.  Where a language has too few documents of a source to tell
+what is usual, they are compared with all of the language, or with all documents.  Everything is built-in column expressions and aggregates.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ LIMIT = 35.0
 MEDIAN = 2.366
 #: Least variance of each statistic, so that a source of near-identical documents does not reject its next one.
 LEAST_VARIANCE = {"word_length": 0.02, "symbols": 0.05, "repeats": 0.05}
+#: Documents that a group needs for an estimate of its own.
+ENOUGH = 30
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -107,30 +110,41 @@ def assessed(docs: DataFrame, carry: list[str]) -> DataFrame:
         "repeats": F.log1p(10 * F.col("n_repeat_words") / F.col("n_words")),
     }
     good = rows.where("not base_failed").select("lang", "source", *[c.alias(n) for n, c in statistics.items()])
-    group = ["lang", "source"]
+    far = distance([F.col(n) for n in names], "centre", "spread")
 
-    def with_estimate(left: DataFrame, estimate: DataFrame) -> DataFrame:
+    def with_estimate(left: DataFrame, estimate: DataFrame, group: list[str]) -> DataFrame:
         right = estimate.withColumnsRenamed({c: f"of_{c}" for c in group})
-        match = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-        return left.join(right, match, "left").drop("of_lang", "of_source")
-
-    # The start: medians, and variances from the quartiles.
-    quartiles = good.groupBy(*group).agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(n) for n in names])
-    spread = F.array(*[F.greatest((F.col(n)[2] - F.col(n)[0]) / 1.349, F.sqrt(F.lit(LEAST_VARIANCE[n]))) if i == j else F.lit(0.0) for i, n in enumerate(names) for j in range(i + 1)])
-    estimate = quartiles.select(*group, F.array(*[F.col(n)[1] for n in names]).alias("centre"), spread.alias("spread"))
-    for _ in range(REFINEMENTS):
+        match = F.lit(True)
+        for c in group:
+            match = match & F.col(c).eqNullSafe(F.col(f"of_{c}"))
+        # Wide groups are few and large, so their documents are not dealt by group.
+        return left.join(right if "source" in group else F.broadcast(right), match, "left").drop(*[f"of_{c}" for c in group])
+
+    def estimated(group: list[str]) -> DataFrame:
+        """``group``, and a struct ``usual`` of its number of documents, centre, spread and scale."""
+        # The start: medians, and variances from the quartiles.
+        quartiles = good.groupBy(*group).agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(n) for n in names])
+        spread = F.array(*[F.greatest((F.col(n)[2] - F.col(n)[0]) / 1.349, F.sqrt(F.lit(LEAST_VARIANCE[n]))) if i == j else F.lit(0.0) for i, n in enumerate(names) for j in range(i + 1)])
+        estimate = quartiles.select(*group, F.array(*[F.col(n)[1] for n in names]).alias("centre"), spread.alias("spread"))
+        for _ in range(REFINEMENTS):
+            estimate = stored(estimate, "quality_estimate")
+            placed = with_estimate(good, estimate, group).withColumn("d", far).drop("centre", "spread")
+            cut = placed.groupBy(*group).agg(F.percentile_approx("d", CORE_SHARE).alias("cut"))
+            core = with_estimate(placed, cut, group).where("d <= cut")
+            covariances = [F.covar_pop(a, b).alias(f"{a}_{b}") for i, a in enumerate(names) for b in names[i:]]
+            moments = core.groupBy(*group).agg(F.array(*[F.avg(n) for n in names]).alias("centre"), *covariances)
+            estimate = moments.select(*group, "centre", factor(names).alias("spread"))
         estimate = stored(estimate, "quality_estimate")
-        placed = with_estimate(good, estimate).withColumn("d", distance([F.col(n) for n in names], "centre", "spread")).drop("centre", "spread")
-        cut = placed.groupBy(*group).agg(F.percentile_approx("d", CORE_SHARE).alias("cut"))
-        core = with_estimate(placed, cut).where("d <= cut")
-        covariances = [F.covar_pop(a, b).alias(f"{a}_{b}") for i, a in enumerate(names) for b in names[i:]]
-        moments = core.groupBy(*group).agg(F.array(*[F.avg(n) for n in names]).alias("centre"), *covariances)
-        estimate = moments.select(*group, "centre", factor(names).alias("spread"))
-    estimate = stored(estimate, "quality_estimate")
-    # The core's spread is less than that of all documents: distances are scaled to the median they should have.
-    far = distance([F.col(n) for n in names], "centre", "spread")
-    scale = with_estimate(good, estimate).groupBy(*group).agg(F.greatest(F.percentile_approx(far, 0.5) / MEDIAN, F.lit(1.0)).alias("scale"))
-    judged = with_estimate(with_estimate(rows, estimate), scale)
+        # The core's spread is less than that of all documents: distances are scaled to the median they should have.
+        scale = F.greatest(F.percentile_approx(far, 0.5) / MEDIAN, F.lit(1.0)).alias("scale")
+        scales = with_estimate(good, estimate, group).groupBy(*group).agg(F.count(F.lit(1)).alias("n"), scale)
+        return stored(with_estimate(estimate, scales, group).select(*group, F.struct("n", "centre", "spread", "scale").alias("usual")), "quality_usual")
+
+    usual = estimated(["lang", "source"])
+    for wider in (["lang"], []):
+        known = estimated(wider).withColumnRenamed("usual", "wider")
+        usual = with_estimate(usual, known, wider).withColumn("usual", F.when(F.col("usual.n") >= ENOUGH, F.col("usual")).otherwise(F.col("wider"))).drop("wider")
+    judged = with_estimate(rows, usual.select("lang", "source", "usual.centre", "usual.spread", "usual.scale"), ["lang", "source"])
     judged = judged.withColumn("distance", F.when(~F.col("base_failed"), distance([statistics[n] for n in names], "centre", "spread") / F.col("scale")))
     return judged.withColumn("kept", F.coalesce(F.col("distance") <= LIMIT, F.lit(False))).drop("centre", "spread", "scale")
 
