@@ -260,6 +260,13 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict(held_out, nothing, ["lang"]).collect()} == {"und"}
 
 
+def test_language_with_many_copies_of_one_text(spark):
+    """Many copies do not keep a language's other texts out, and no language is left out for being small."""
+    rows = [("en", "the same text again")] * 60_000 + [("en", f"the words of text {i}") for i in range(20)] + [(f"l{i}", f"{chr(0x4E00 + i)} " * 5) for i in range(510)]
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"))
+    assert set(model.languages) == {lang for lang, _ in rows}
+
+
 def test_page_layout():
     page = (
         "<title>no</title><p>One<p>two <b>bold</b>  x<br>next<ul><li>a<li>b<ol><li>c<li>d</ol></ul>"

@@ -22,9 +22,10 @@ from tidewater.sources.tables import read_table
 
 FEATURES = 1 << 13
 CLUSTERS = 3
-#: Distinct labelled texts that each language is learned from, on average, and languages learned at most.
+#: Distinct labelled texts that each language is learned from, on average; a language with fewer is learned from all.
 SAMPLE_TEXTS = 400
-MAX_LANGUAGES = 500
+#: Parts in which the texts that hold an n-gram are counted.
+COUNTED_PARTS = 64
 UNKNOWN = "und"
 
 #: Bytes as n-grams see them: A-Z as a-z, everything in ASCII that is no letter as a blank.
@@ -82,22 +83,23 @@ def fit(labelled: DataFrame) -> Model:
     """Learn from ``labelled`` (``text``, ``lang``); rows with a null, and texts without a letter, are left out.
 
     Each language is learned from about ``SAMPLE_TEXTS`` distinct whole texts, chosen by their
-    hash, so the model's cost does not grow with the corpus.  Repeats of a text count once.
+    hash, so the model's cost grows with the number of languages (about 100 KB for each) but not
+    with the corpus.  Repeats of a text count once.
     """
     labelled = labelled.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
-    seen = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not seen:
-        return Model(np.ones(FEATURES, np.float32), np.empty((0, FEATURES), np.float32), [], np.empty(0))
-    rows = F.create_map(*[F.lit(x) for lang, n in seen for x in (lang, n)])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.element_at(rows, F.col("lang"))
-    chosen = labelled.where(chance < 1_000_000 * SAMPLE_TEXTS).groupBy("lang", F.md5("text").alias("id")).agg(F.min("text").alias("text"))
+    # Copies are chosen together, so the chance depends on the number of different texts.
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n_texts"))
+    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n_texts")
+    chosen = labelled.join(F.broadcast(texts), "lang").where(chance < 1_000_000 * SAMPLE_TEXTS).groupBy("lang", F.md5("text").alias("id")).agg(F.min("text").alias("text"))
     sample = stored(chosen.select("lang", "text"), "language_sample")
 
     def spread(group: pd.DataFrame) -> pd.DataFrame:
         found = sum((counts([text]) > 0)[0].astype(np.int64) for text in group["text"])
         return pd.DataFrame({"n": [len(group)], "documents": [found.tolist()]})
 
-    known = sample.groupBy("lang").applyInPandas(spread, "n long, documents array<long>").toPandas()
+    known = sample.groupBy(F.pmod(F.xxhash64("text"), F.lit(COUNTED_PARTS))).applyInPandas(spread, "n long, documents array<long>").toPandas()
+    if known.empty:
+        return Model(np.ones(FEATURES, np.float32), np.empty((0, FEATURES), np.float32), [], np.empty(0))
     weights = np.log((1 + known["n"].sum()) / (1 + np.sum(np.stack(known["documents"]), axis=0))) + 1
     weights = weights.astype(np.float32)
 
