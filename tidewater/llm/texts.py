@@ -76,6 +76,15 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text starts (and the end)."""
+    narrow = texts.type in (pa.string(), pa.binary())
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32 if narrow else np.int64)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = texts.buffers()[2]
+    raw = np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]] if data is not None else np.empty(0, np.uint8)
+    return raw, offsets - offsets[0]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scramble of unsigned 64-bit integers, so that every bit depends on every other."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
