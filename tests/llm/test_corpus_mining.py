@@ -105,7 +105,8 @@ def expected_divergence(rows, least, top):
 
 @pytest.mark.parametrize("held, cells", [(10**6, 10**6), (7, 10)])
 def test_source_divergence_equals_brute_force(docs, rows, monkeypatch, held, cells):
-    monkeypatch.setattr(source_profiles, "HELD_COUNTS", held)
+    monkeypatch.setattr(source_profiles, "HELD_TERMS", held)
+    monkeypatch.setattr(source_profiles, "TEXT_PART", held)
     monkeypatch.setattr(source_profiles, "PIECE_CELLS", cells)
     found = [tuple(r) for r in source_profiles.source_divergence(docs, 5, 6).collect()]
     assert len(found) == len(set(found)) > 50

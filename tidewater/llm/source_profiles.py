@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,74 +23,97 @@ from tidewater.sources.tables import read_table
 
 #: Letters of any script; all characters beyond ASCII count as letters.
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-#: Source counts that a task holds before it hands its stripes on.
-HELD_COUNTS = 300_000
+GAP = re.compile(r"[\x00-\x40\x5B-\x60\x7B-\x7F]")
+#: Characters of a long text that are read at a time.
+TEXT_PART = 1 << 20
+#: Terms that a task holds before it hands its stripes on.
+HELD_TERMS = 400_000
 #: Terms times sources that are compared in one piece.
 PIECE_CELLS = 4_000_000
 UNIT = 1_000_000_000
 SMOOTHING = 5
 
+NAMES = ["lang", "term", "documents", "sources", "counts"]
 STRIPES = "lang string, term string, documents long, sources array<string>, counts array<long>"
 
 
-def stripe_rows(stripes: list[tuple[str, str, int, dict[str, int]]]) -> pa.RecordBatch:
-    langs, terms, documents, counts = zip(*stripes)
-    columns = [pa.array(langs, pa.string()), pa.array(terms, pa.string()), pa.array(documents, pa.int64())]
-    columns += [pa.array([list(c) for c in counts], pa.list_(pa.string())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "term", "documents", "sources", "counts"])
+def terms_of(text: str) -> Counter[str]:
+    """Occurrences of each term in ``text``, which is read a part at a time."""
+    found, start = Counter(), 0
+    while start < len(text):
+        gap = GAP.search(text, start + TEXT_PART)
+        end = gap.start() if gap else len(text)
+        found.update(TERM.findall(text, start, end))
+        start = end
+    return found
 
 
 def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stripes of the terms in batches of ``lang``, ``source`` and ``text``; a term has one in each table handed on."""
-    documents: Counter[tuple[str, str]] = Counter()
-    stripes: dict[tuple[str, str], dict[str, int]] = {}
+    # By language and term: the documents that hold the term (under None) and its occurrences by source.
+    stripes: dict[str, dict[str, dict[str | None, int]]] = {}
     held = 0
 
     def table() -> pa.RecordBatch:
-        return stripe_rows([(*key, documents[key], counts) for key, counts in stripes.items()])
+        rows = [(lang, term, stripe.pop(None), list(stripe), list(stripe.values())) for lang, own in stripes.items() for term, stripe in own.items()]
+        kinds = [pa.string(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=NAMES)
 
     for batch in batches:
         for part in slices(batch, 2):
             for lang, source, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), pc.ascii_lower(part.column(2)).to_pylist()):
-                found = Counter(match.group() for match in TERM.finditer(text))
-                for term, n in found.items():
-                    key = lang, term
-                    documents[key] += 1
-                    counts = stripes.setdefault(key, {})
-                    if source in counts:
-                        counts[source] += n
-                    else:
-                        counts[source] = n
+                own = stripes.setdefault(lang, {})
+                for term, n in terms_of(text).items():
+                    stripe = own.get(term)
+                    if stripe is None:
+                        own[term] = {None: 1, source: n}
                         held += 1
-                if held >= HELD_COUNTS:
+                    else:
+                        stripe[None] += 1
+                        stripe[source] = stripe.get(source, 0) + n
+                if held >= HELD_TERMS:
                     yield table()
-                    documents.clear()
                     stripes.clear()
                     held = 0
-    if stripes:
+    if held:
         yield table()
 
 
+def merged(table: pa.Table, starts: np.ndarray, least: int) -> pa.RecordBatch:
+    """One stripe for each run of rows that begins at ``starts``, if its documents are ``least`` or more."""
+    documents = np.add.reduceat(table["documents"].to_numpy(), starts) if len(starts) else np.empty(0, np.int64)
+    kept = documents >= least
+    rows = pa.array(np.repeat(kept, np.diff(np.append(starts, len(table)))))
+    run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(table))))
+    sources = table["sources"].filter(rows).combine_chunks()
+    owner = run[np.flatnonzero(rows)][pc.list_parent_indices(sources).to_numpy()]
+    names = sources.flatten().dictionary_encode()
+    width = max(1, len(names.dictionary))
+    cells, place = np.unique(owner * width + names.indices.to_numpy(), return_inverse=True)
+    total = np.zeros(len(cells), dtype=np.int64)
+    np.add.at(total, place, table["counts"].filter(rows).combine_chunks().flatten().to_numpy())
+    offsets = pa.array(np.searchsorted(cells // width, np.append(np.flatnonzero(kept), len(starts))).astype(np.int32))
+    first = pa.array(starts[kept])
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in (names.dictionary.take(pa.array(cells % width)), pa.array(total))]
+    columns = [table[c].take(first).combine_chunks() for c in ("lang", "term")]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(documents[kept]), *lists], names=NAMES)
+
+
 def merged_stripes(docs: DataFrame, least: int) -> DataFrame:
     """One stripe for each language and term that ``least`` documents of the language hold."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The rows of a term follow each other, so only one stripe is open at a time.
-        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
-        done = []
-        for (lang, term), same in groupby(rows, key=lambda row: row[:2]):
-            documents, total = 0, {}
-            for _, _, n, sources, counts in same:
-                documents += n
-                for source, count in zip(sources, counts):
-                    total[source] = total.get(source, 0) + count
-            if documents >= least:
-                done.append((lang, term, documents, total))
-            if len(done) == 10_000:
-                yield stripe_rows(done)
-                done = []
-        if done:
-            yield stripe_rows(done)
+        # The rows of a term follow each other; those of the last one wait for the next batch.
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if batch.num_rows:
+                table = pa.Table.from_batches([*waiting, batch]).combine_chunks()
+                new = [pc.not_equal(table[c][1:], table[c][:-1]).to_numpy() for c in ("lang", "term")]
+                starts = np.append(0, np.flatnonzero(new[0] | new[1]) + 1)
+                waiting = table[int(starts[-1]) :].to_batches()
+                yield merged(table[: int(starts[-1])], starts[:-1], least)
+        if waiting:
+            yield merged(pa.Table.from_batches(waiting), np.zeros(1, dtype=np.int64), least)
 
     dealt = docs.select("lang", "source", "text").mapInArrow(fold, STRIPES).repartition("lang", "term").sortWithinPartitions("lang", "term")
     return stored(dealt.mapInArrow(merge, STRIPES), "term_stripes")
