@@ -202,7 +202,7 @@ def log_entry(data: bytes):
         return None
     tp = entry.get("textPayload")
     status = proto.get("status", ABSENT) if isinstance(proto, dict) else ABSENT
-    if (tp is None or tp == "") and status is not ABSENT and not isinstance(status, dict):
+    if (tp is None or tp == "") and status is None:
         return None
     return {"message_id": entry["insertId"], "severity": entry["severity"], "payload": payload(entry), "minute": minute(entry["timestamp"])}
 

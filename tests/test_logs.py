@@ -11,11 +11,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from tests.reference_rules import log_entry
 from tidewater.operators import logs as ops
+from tidewater.operators.numbering import numbered
 from tidewater.plans import logs as jobs
 from tidewater.streaming import logs as stream
 from tidewater.streaming.logs import LOG_MESSAGES
-from tidewater.streaming.runner import read_output
+from tidewater.streaming.runner import StreamInterrupted, read_output
 
 
 def message(i, data):
@@ -37,6 +39,8 @@ ENTRIES = [
     {**BASE, "protoPayload": {"status": None}},
     {**BASE, "timestamp": "not a time", "textPayload": "x"},
     {**BASE, "timestamp": "2026-06-10T14:15:05-04:00", "textPayload": "é ünïcode"},
+    {**BASE, "protoPayload": {"status": "text"}},
+    {**BASE, "protoPayload": {"status": 7}, "textPayload": ""},
 ]
 
 
@@ -58,9 +62,10 @@ def test_parse_rules(spark):
     assert alerts["m4"]["text_payload"] == "{}"
     assert alerts["m5"]["severity"] is None and alerts["m5"]["message_id"] is None
     assert alerts["m10"]["publish_time"] == "2026-06-10T14:15" and alerts["m10"]["text_payload"] == "é ünïcode"
+    assert json.loads(alerts["m11"]["text_payload"]) == {"status": "text"} and json.loads(alerts["m12"]["text_payload"]) == {"status": 7}
     reasons = {k: r["reason"] for k, r in parsed.items() if r["reason"]}
     assert reasons == {
-        "m6": "missing_insertId", "m7": "bad_protoPayload", "m8": "bad_status", "m9": "bad_timestamp",
+        "m6": "missing_insertId", "m7": "bad_protoPayload", "m8": "null_status", "m9": "bad_timestamp",
         "m100": "invalid_json", "m101": "not_object", "m102": "invalid_json", "m103": "invalid_utf8",
     }
 
@@ -156,3 +161,86 @@ def test_drain_with_row_bounded_files(spark, folder):
     sizes = [r["count"] for r in got.groupBy("batch_id").count().collect()]
     assert max(sizes) <= 100 and sum(sizes) == table.count()
     assert sorted(r["message_id"] for r in got.collect()) == sorted(r["message_id"] for r in table.collect())
+
+
+def test_row_numbers_follow_the_order(spark):
+    rows = [(i * 7919 % 1000 // 3, i) for i in range(2000)] + [(None, -1)]
+    frame = spark.createDataFrame(rows, "a long, b long").repartition(5)
+    got = numbered(frame, [F.asc_nulls_first("a"), F.desc("b")]).collect()
+    wanted = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, -r[1]))
+    assert [(r["a"], r["b"]) for r in sorted(got, key=lambda r: r["row"])] == wanted
+    assert sorted(r["row"] for r in got) == list(range(1, 2002))
+
+
+@pytest.mark.parametrize("scale, bound", [("folder", 100), ("odd", 7)])
+def test_backlog_polls_against_python(spark, request, tmp_path, scale, bound):
+    folder = request.getfixturevalue(scale)
+    table = spark.read.parquet(f"{folder}/log_messages.parquet").collect()
+    attempt = lambda r: -1 if r["delivery_attempt"] is None else r["delivery_attempt"]
+    table.sort(key=lambda r: (r["publish_time"], r["message_id"], attempt(r), bytes(r["data"])))
+    wanted = []
+    for start in range(0, len(table), bound):
+        rows = table[start : start + bound]
+        good = sum(log_entry(r["data"]) is not None for r in rows)
+        wanted.append((start // bound + 1, len(rows), good, len(rows) - good, rows[0]["publish_time"], rows[-1]["publish_time"], good > 0))
+    polls = jobs.alert_backlog_polls(spark, folder, bound, str(tmp_path))
+    assert sorted(map(tuple, polls.collect())) == wanted
+    digests = {r["batch_id"]: r for r in spark.read.parquet(f"{tmp_path}/parts/*/outbox").collect()}
+    assert {k: len(r["messages"]) for k, r in digests.items()} == {w[0]: w[2] for w in wanted if w[6]}
+    assert spark.read.parquet(f"{tmp_path}/parts/*/dead_letter").count() == sum(w[3] for w in wanted)
+
+
+def test_backlog_goes_on_with_the_first_message_not_taken(spark, tmp_path):
+    rows = [message(i, json.dumps({**BASE, "insertId": str(i), "textPayload": "t"})) for i in range(25)]
+    messages = spark.createDataFrame(rows, LOG_MESSAGES)
+
+    def stop(first_poll):
+        if first_poll == 5:
+            raise StreamInterrupted("stopped")
+
+    with pytest.raises(StreamInterrupted):
+        jobs.work_off_backlog(spark, messages, str(tmp_path), 3, polls_at_once=2, hook=stop)
+    polls = jobs.work_off_backlog(spark, messages, str(tmp_path), 10).collect()
+    assert sorted((r["poll"], r["messages"]) for r in polls) == [(1, 3), (2, 3), (3, 3), (4, 3), (5, 10), (6, 3)]
+    taken = [r["pubsub_id"] for part in {r["part"] for r in polls} for r in spark.read.parquet(f"{part}/alerts").collect()]
+    assert sorted(taken) == sorted(f"m{i}" for i in range(25))
+    assert jobs.work_off_backlog(spark, messages, str(tmp_path), 10).count() == 6
+
+
+def test_digests_and_drained_batches_are_bounded(spark):
+    rows = [message(i, json.dumps({**BASE, "insertId": str(i), "textPayload": "t"})) for i in range(25)]
+    folder = landing(spark, [rows[:12], rows[12:]])
+    digests = jobs.alert_digest(spark, folder, max_messages=5).collect()
+    assert sorted(r["n_messages"] for r in digests) == [2, 3, 5, 5, 5, 5] and len({r["batch_id"] for r in digests}) == 6
+    assert sorted(m["message_id"] for r in digests for m in r["messages"]) == sorted(str(i) for i in range(25))
+    out = tempfile.mkdtemp(prefix="drain-")
+    stream.run_drain(spark, jobs.landing_glob(folder), f"{out}/o", f"{out}/ck", 1, max_messages=5)
+    sizes = read_output(spark, f"{out}/o", "drained").groupBy("batch_id", "poll").count().collect()
+    assert sorted(r["count"] for r in sizes) == [2, 3, 5, 5, 5, 5]
+
+
+def test_outbox_without_alerts_keeps_its_columns(spark):
+    empty = jobs.alert_digest(spark, landing(spark, [[message(1, b"{broken")]]))
+    some = jobs.alert_digest(spark, landing(spark, [[message(1, json.dumps(BASE))]]))
+    assert empty.count() == 0 and some.count() == 1
+    assert empty.schema.simpleString() == some.schema.simpleString()
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_severity_trend_against_python(spark, request, scale):
+    from collections import Counter
+
+    folder = request.getfixturevalue(scale)
+    first, counts = {}, Counter()
+    parsed = ops.parse_log_messages(spark.read.parquet(f"{folder}/log_messages.parquet")).where("reason is null")
+    for r in parsed.select("message_id_entry", "publish_time", "severity").collect():
+        one = (r["publish_time"], r["severity"] is None, r["severity"] or "")
+        key = r["message_id_entry"]
+        if key is None:
+            counts[r["severity"], one[0].replace(minute=0, second=0, microsecond=0)] += 1
+        else:
+            first[key] = min(first.get(key, one), one)
+    for when, missing, severity in first.values():
+        counts[None if missing else severity, when.replace(minute=0, second=0, microsecond=0)] += 1
+    got = jobs.alert_severity_trend(spark, folder).collect()
+    assert {(r["severity"], r["hour"]): r["entries"] for r in got} == counts and len(got) == len(counts)
