@@ -287,7 +287,7 @@ def test_models_against_python(spark, folder):
         n = (as_of.year - d.year) * 12 + as_of.month - d.month
         return f"{math.floor(n / 12)}/{int(math.fmod(n, 12))}"
 
-    silver = [r.asDict() for r in movies._silver(spark, folder).collect()]
+    silver = [r.asDict() for r in movies.silver_rows(spark, folder).collect()]
     want = {}
     for r in silver:
         want[(r["feed"], r["run_date"], r["id"])] = (
@@ -306,7 +306,7 @@ def test_models_against_python(spark, folder):
 
 
 def test_gold_upsert_against_python(spark, folder):
-    silver = [r.asDict() for r in movies._silver(spark, folder).collect()]
+    silver = [r.asDict() for r in movies.silver_rows(spark, folder).collect()]
     feed, day = max({(r["feed"], r["run_date"]) for r in silver}, key=lambda b: (b[1], b[0]))
     source = {r["id"]: r for r in silver if (r["feed"], r["run_date"]) == (feed, day)}
     target = [r.asDict() for r in spark.read.parquet(f"{folder}/movie_gold.parquet").collect()]

@@ -61,7 +61,7 @@ def test_missing_page_fails_batch_and_seq_has_no_gaps(spark):
 
 def test_history_replay_equals_sequential_upserts(spark, small):
     """The one-pass replay against upserting every batch in order, one at a time."""
-    silver = jobs._silver(spark, small)
+    silver = jobs.silver_rows(spark, small)
     batches = [(r["run_date"], r["feed"]) for r in silver.select("run_date", "feed").distinct().orderBy("run_date", "feed").collect()]
     state = spark.read.parquet(f"{small}/movie_gold.parquet").select(*GOLD_COLUMNS)
     for run_date, feed in batches:
@@ -84,7 +84,7 @@ def test_top_popular_ranks(spark):
 def test_bronze_landing_replaces_only_its_batches(spark, small):
     import tempfile
 
-    records, _ = movies.complete_batch_records(jobs._pages(spark, small))
+    records, _ = movies.complete_batch_records(jobs.movie_pages(spark, small))
     path = tempfile.mkdtemp(prefix="bronze-") + "/bronze"
     first = jobs.land_bronze(records, path).count()
     assert jobs.land_bronze(records, path).count() == first
@@ -97,7 +97,7 @@ def test_bronze_landing_replaces_only_its_batches(spark, small):
 
 
 def test_top_popular_against_python(spark, folder):
-    silver = [r.asDict() for r in jobs._silver(spark, folder).collect()]
+    silver = [r.asDict() for r in jobs.silver_rows(spark, folder).collect()]
     latest = max(r["run_date"] for r in silver)
     best = {}
     for r in silver:
@@ -112,7 +112,7 @@ def test_top_popular_against_python(spark, folder):
 def test_data_tests_against_python(spark, folder):
     from collections import Counter, defaultdict
 
-    silver = [r.asDict() for r in jobs._silver(spark, folder).collect()]
+    silver = [r.asDict() for r in jobs.silver_rows(spark, folder).collect()]
     batches = defaultdict(list)
     for r in silver:
         batches[(r["feed"], r["run_date"])].append(r)
@@ -146,7 +146,7 @@ def test_empty_batch_leaves_gold(spark):
 
 def test_daily_runs_on_one_target(spark, small, tmp_path):
     """Two days kept in one target equal two upserts in order; a rerun changes nothing, and the views and marts follow."""
-    silver = jobs._silver(spark, small)
+    silver = jobs.silver_rows(spark, small)
     days = [(r["feed"], r["run_date"]) for r in silver.select("feed", "run_date").distinct().orderBy("run_date", "feed").limit(2).collect()]
     expected = spark.read.parquet(f"{small}/movie_gold.parquet").select(*GOLD_COLUMNS)
     rows = lambda df: sorted(map(str, df.collect()))

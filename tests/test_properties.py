@@ -22,7 +22,7 @@ def test_notes_sync_is_idempotent(spark, small):
 
 def test_gold_upsert_is_idempotent(spark, small):
     gold = spark.read.parquet(f"{small}/movie_gold.parquet")
-    source = movies.collapse_batches(movies._silver(spark, small))
+    source = movies.collapse_batches(movies.silver_rows(spark, small))
     once = merges.merge_upsert(gold, source)
     twice = merges.merge_upsert(spark.createDataFrame(once.collect(), once.schema), source)
     assert spark_rows(twice) == spark_rows(once)

@@ -68,3 +68,10 @@ def fct_movies(enriched: DataFrame) -> DataFrame:
 def agg_movies_lang(enriched: DataFrame) -> DataFrame:
     """Distinct combinations of 14 enriched columns per batch (a DISTINCT, despite the name)."""
     return enriched.filter(F.col("id").isNotNull()).select(*AGG_COLUMNS).distinct()
+
+
+def all_models(silver: DataFrame) -> dict[str, DataFrame]:
+    """Every model over ``silver`` by name, computed when read; nothing is registered or stored."""
+    staged = stg_movies(silver)
+    enriched = int_movies_enriched(staged)
+    return {"stg_movies_latest": silver, "stg_movies": staged, "int_movies_enriched": enriched, "fct_movies": fct_movies(enriched), "agg_movies_lang": agg_movies_lang(enriched)}

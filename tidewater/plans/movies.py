@@ -28,7 +28,8 @@ from tidewater.streaming.runner import landing_glob, read_output
 AS_OF = date(2024, 3, 31)
 
 
-def _pages(spark: SparkSession, folder: str, batch: tuple[str, date] | None = None) -> DataFrame:
+def movie_pages(spark: SparkSession, folder: str, batch: tuple[str, date] | None = None) -> DataFrame:
+    """The landed page attempts, of all batches or of one."""
     pages = read_table(spark, folder, "movie_pages")
     if batch is not None:
         pages = pages.filter((F.col("feed") == batch[0]) & (F.col("run_date") == F.lit(batch[1])))
@@ -43,7 +44,7 @@ def _latest_batch(spark: SparkSession, folder: str) -> tuple[str, date]:
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
     """Valid coerced records of every fetched page; the checked records are written once and read back."""
-    checked = movie_contract(movies.batch_records(_pages(spark, folder))).drop("value")
+    checked = movie_contract(movies.batch_records(movie_pages(spark, folder))).drop("value")
     valid, _ = split_valid(write_state(checked, f"{run_folder(spark, 'movie_contract')}/checked"))
     return valid
 
@@ -53,8 +54,9 @@ def _materializer(spark: SparkSession, label: str):
     return lambda df: write_state(df, path)
 
 
-def _silver(spark: SparkSession, folder: str, batch: tuple[str, date] | None = None) -> DataFrame:
-    records, _ = movies.complete_batch_records(_pages(spark, folder, batch))
+def silver_rows(spark: SparkSession, folder: str, batch: tuple[str, date] | None = None) -> DataFrame:
+    """The silver rows of all batches that pass, or of one."""
+    records, _ = movies.complete_batch_records(movie_pages(spark, folder, batch))
     silver, _, _ = movies.silver_clean(records, materialize=_materializer(spark, "silver_clean"))
     return silver
 
@@ -63,13 +65,13 @@ def _silver(spark: SparkSession, folder: str, batch: tuple[str, date] | None = N
 
 def movie_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per requested page: attempts, final status, fetched or failed, retried, fatal."""
-    return movies.fetch_outcomes(_pages(spark, folder))
+    return movies.fetch_outcomes(movie_pages(spark, folder))
 
 
 def paged_source_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of each batch whose pages were all fetched; failed batches are written to a report."""
     run = run_folder(spark, "paged_source_records")
-    records, failed = movies.complete_batch_records(_pages(spark, folder))
+    records, failed = movies.complete_batch_records(movie_pages(spark, folder))
     failed.write.mode("overwrite").parquet(f"{run}/failed_batches")
     return records.select(*BATCH, "page", "pos", "record")
 
@@ -87,13 +89,13 @@ def land_bronze(records: DataFrame, path: str) -> DataFrame:
 def movie_bronze_land(spark: SparkSession, folder: str) -> DataFrame:
     """Land the records of every complete batch as JSON Lines, one folder per batch; read back."""
     run = run_folder(spark, "movie_bronze_land")
-    records, _ = movies.complete_batch_records(_pages(spark, folder))
+    records, _ = movies.complete_batch_records(movie_pages(spark, folder))
     return land_bronze(records, f"{run}/bronze")
 
 
 def movie_batch_union(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every fetched page with its arrival order in the batch, duplicates kept."""
-    return movies.batch_records(_pages(spark, folder)).select(*BATCH, "seq", "page", "pos", "record")
+    return movies.batch_records(movie_pages(spark, folder)).select(*BATCH, "seq", "page", "pos", "record")
 
 
 # --- contract, gate and cleaning -----------------------------------------------------------------
@@ -106,7 +108,7 @@ def movie_contract_coerce(spark: SparkSession, folder: str) -> DataFrame:
 def movie_quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
     """Rejects of the movie contract; valid rows and rejects are written as two outputs of one pass."""
     run = run_folder(spark, "movie_quarantine_split")
-    checked = movie_contract(movies.batch_records(_pages(spark, folder))).drop("value")
+    checked = movie_contract(movies.batch_records(movie_pages(spark, folder))).drop("value")
     checked = write_state(checked, f"{run}/checked")
     valid, rejects = split_valid(checked)
     valid.select(*BATCH, "seq", *MOVIE_COLUMNS).write.parquet(f"{run}/valid")
@@ -116,7 +118,7 @@ def movie_quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_invalid_gate(spark: SparkSession, folder: str, max_invalid_share: float = 0.05) -> DataFrame:
     """Per batch: records, rejects, reject share, and whether the batch passes the gate."""
-    return movies.invalid_gate(movie_contract(movies.batch_records(_pages(spark, folder))), max_invalid_share)
+    return movies.invalid_gate(movie_contract(movies.batch_records(movie_pages(spark, folder))), max_invalid_share)
 
 
 def movie_dedup_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +149,7 @@ def rating_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 def safe_parse_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's release-date text and the date it names, NULL when it names none."""
-    recs = movies.batch_records(_pages(spark, folder))
+    recs = movies.batch_records(movie_pages(spark, folder))
     v = lax.field(F.col("value"), "release_date")
     text = F.when(~lax.is_null(v), lax.as_text(v))
     day = F.when(lax.is_string(v), parse_date(F.try_variant_get(v, "$", "string")))
@@ -167,7 +169,7 @@ def per_batch(df: DataFrame, path: str, order: list[str]) -> None:
 def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows of every batch that passed; rejects quarantined and silver written per batch."""
     run = run_folder(spark, "movie_silver_clean")
-    records, _ = movies.complete_batch_records(_pages(spark, folder))
+    records, _ = movies.complete_batch_records(movie_pages(spark, folder))
     silver, rejects, gate = movies.silver_clean(records, materialize=lambda df: write_state(df, f"{run}/checked"))
     rejects.select(*BATCH, "seq", "record", "error_fields", "errors").write.parquet(f"{run}/quarantine")
     gate.write.mode("overwrite").parquet(f"{run}/gate")
@@ -177,7 +179,7 @@ def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_popular_movies(spark: SparkSession, folder: str, pages: int = 3, page_size: int = 20, run_date: date | None = None) -> DataFrame:
     """The first ``pages`` pages of eligible movies of one run date (default: the latest with silver rows)."""
-    silver = _silver(spark, folder)
+    silver = silver_rows(spark, folder)
     if run_date is None:
         run_date = silver.agg(F.max("run_date")).first()[0]
     silver = silver.filter(F.col("run_date") == F.lit(run_date))
@@ -198,6 +200,12 @@ def collapse_batches(silver: DataFrame) -> DataFrame:
     )
 
 
+def kept_gold(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Gold as the last run on ``target`` left it; before the first run, the table in ``folder``."""
+    gold = files.current_snapshot(spark, f"{target}/movie_gold", GOLD)
+    return files.ensure_table(spark, table_path(folder, "movie_gold"), GOLD) if gold is None else gold
+
+
 def _run_batch(spark: SparkSession, folder: str, batch: tuple[str, date], label: str, target: str | None, build_models: bool) -> DataFrame:
     """Land, clean, gate, snapshot, upsert and (optionally) model one batch; returns the next gold table.
 
@@ -206,10 +214,8 @@ def _run_batch(spark: SparkSession, folder: str, batch: tuple[str, date], label:
     """
     run = run_folder(spark, label)
     kept = target.rstrip("/") if target else run
-    gold = files.current_snapshot(spark, f"{kept}/movie_gold", GOLD)
-    if gold is None:
-        gold = files.ensure_table(spark, table_path(folder, "movie_gold"), GOLD)
-    pages = _pages(spark, folder, batch)
+    gold = kept_gold(spark, folder, kept)
+    pages = movie_pages(spark, folder, batch)
     records, failed = movies.complete_batch_records(pages)
     if failed.count() > 0 or pages.isEmpty():
         return gold
@@ -250,7 +256,7 @@ def gold_history_replay(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "gold_history_replay")
     gold_path = table_path(folder, "movie_gold")
     gold = files.ensure_table(spark, gold_path, GOLD)
-    source = write_state(collapse_batches(_silver(spark, folder)), f"{run}/collapsed")
+    source = write_state(collapse_batches(silver_rows(spark, folder)), f"{run}/collapsed")
     return write_state(merge_upsert(gold, source).select(*GOLD_COLUMNS), f"{run}/movie_gold", inputs=(gold_path,))
 
 
@@ -295,7 +301,7 @@ def silver_snapshot_write(spark: SparkSession, folder: str, feed: str | None = N
     """Replace the silver snapshot in ``target`` with one batch's rows; a failed or gated batch leaves it, and the views, as they are."""
     batch = (feed, run_date) if feed and run_date else _latest_batch(spark, folder)
     root = f"{target.rstrip('/') if target else run_folder(spark, 'silver_snapshot_write')}/silver"
-    silver = _silver(spark, folder, batch).select(*MOVIE_COLUMNS)
+    silver = silver_rows(spark, folder, batch).select(*MOVIE_COLUMNS)
     if silver.isEmpty():
         kept = files.current_snapshot(spark, root, silver.schema)
         return silver if kept is None else kept
@@ -318,17 +324,17 @@ def build_marts(spark: SparkSession, silver: DataFrame, path: str) -> dict[str,
 
 
 def _written_silver(spark: SparkSession, folder: str, run: str) -> DataFrame:
-    return write_state(_silver(spark, folder), f"{run}/silver")
+    return write_state(silver_rows(spark, folder), f"{run}/silver")
 
 
 def stg_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The staging model over every batch's silver rows."""
-    return models.stg_movies(_silver(spark, folder))
+    return models.stg_movies(silver_rows(spark, folder))
 
 
 def int_movies_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched model: staged rows with tier, bucket and years/months since release."""
-    return models.int_movies_enriched(models.stg_movies(_silver(spark, folder)))
+    return models.int_movies_enriched(models.stg_movies(silver_rows(spark, folder)))
 
 
 def fct_movies(spark: SparkSession, folder: str) -> DataFrame:
