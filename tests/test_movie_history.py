@@ -11,6 +11,7 @@ from tidewater.operators.changes import row_changes
 from tidewater.plans import movie_history as jobs
 from tidewater.plans import movies
 from tidewater.schemas import GOLD
+from tidewater.sources import files
 from tidewater.streaming.pages import MOVIE_PAGES
 
 
@@ -119,3 +120,12 @@ def test_tier_periods_against_python(spark, folder):
         wanted += [(*key, day, end, *labels, n) for (day, labels, n), end in zip(stretches, ends)]
     got = [tuple(r) for r in jobs.movie_tier_history(spark, folder).collect()]
     assert sorted(got, key=str) == sorted(wanted, key=str) and any(r[3] for r in got)
+
+
+def test_daily_run_reports_changes_before_the_rebuild(spark, made_up, tmp_path):
+    for day, wanted in ((1, {1: "added", 2: "added", 3: "added"}), (2, {1: "removed", 2: "changed", 3: "changed", 4: "added"}), (3, None)):
+        movies.movie_medallion_run(spark, made_up, "f", date(2024, 1, day), target=str(tmp_path))
+        found = files.current_snapshot(spark, f"{tmp_path}/mart_changes", "id long, change string, changed_columns array<string>").collect()
+        assert {r["id"]: r["change"] for r in found} == (wanted or last)
+        last = wanted
+    assert {tuple(r["changed_columns"]) for r in found if r["change"] == "changed"} == {("popularity", "popularity_tier")}

@@ -16,6 +16,7 @@ from tidewater.functions import lax, popularity_tier as tier_of, rating_bucket a
 from tidewater.functions import safe_parse_date as parse_date, year_month_label as label_month, years_months as label_years
 from tidewater.functions import months_between_calendar
 from tidewater.operators import models, movies, quality
+from tidewater.operators.changes import row_changes
 from tidewater.operators.contracts import movie_contract, split_valid
 from tidewater.operators.merges import merge_upsert
 from tidewater.schemas import BATCH, GOLD, GOLD_COLUMNS, MOVIE_COLUMNS
@@ -228,6 +229,7 @@ def _run_batch(spark: SparkSession, folder: str, batch: tuple[str, date], label:
     snapshot = replace_silver(silver, batch, f"{kept}/silver")
     next_gold = files.replace_snapshot(merge_upsert(gold, snapshot).select(*GOLD_COLUMNS), f"{kept}/movie_gold")
     if build_models:
+        files.replace_snapshot(rebuild_changes(spark, f"{kept}/marts"), f"{kept}/mart_changes")
         built = build_marts(spark, spark.table("stg_movies_latest"), f"{kept}/marts")
         report = quality.run_tests(built)
         report.write.mode("overwrite").parquet(f"{run}/data_tests")
@@ -323,6 +325,14 @@ def build_marts(spark: SparkSession, silver: DataFrame, path: str) -> dict[str,
     }
 
 
+def rebuild_changes(spark: SparkSession, path: str) -> DataFrame:
+    """What a rebuild would change now: the fact mart as the views show it, against the one still stored under ``path``."""
+    live = models.fct_movies(spark.table("int_movies_enriched"))
+    stored = files.current_snapshot(spark, f"{path}/fct_movies", live.schema)
+    stored = spark.createDataFrame([], live.schema) if stored is None else stored
+    return row_changes(stored, live, ["id"], [c for c in live.columns if c not in (*BATCH, "id")])
+
+
 def _written_silver(spark: SparkSession, folder: str, run: str) -> DataFrame:
     return write_state(silver_rows(spark, folder), f"{run}/silver")
 
