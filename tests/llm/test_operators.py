@@ -299,3 +299,24 @@ def test_empty_tables(spark, docs):
     assert quality.assessed(none, ["doc_id"]).count() == 0
     assert benchmarks.drop_contaminated(docs, items).count() == docs.count()
     assert bpe.encode(none, ["doc_id"]).count() == 0
+
+
+def test_pipeline_keeps_the_right_documents(spark, tmp_path):
+    """Made-up documents: one kept, with a card number, and one for each reason to go."""
+    import corpus_pipeline
+
+    rnd = random.Random(3)
+    words = ["".join(rnd.choice("abcdefghijklmnop") for _ in range(rnd.randint(3, 8))) for _ in range(3000)]
+    some = lambda n: " ".join(rnd.choice(words) for _ in range(n))
+    leaked, base = some(15), some(200)
+    texts = {i: some(120) for i in range(1, 40)}
+    texts |= {50: base, 51: base, 52: base + " more", 60: some(60) + " " + leaked + " " + some(60), 61: "too few words", 62: "again and again and again " * 20, 63: None}
+    texts[70] = some(50) + " card 4111 1111 1111 1111 " + some(50)
+    rows = [(i, t, "en", "s", None if t is None else len(t)) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("b", leaked)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(found) == {*range(1, 40), 50, 70}
+    assert all(r["n_tokens"] == len(r["ids"]) > 0 for r in found.values())
+    decoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert "4111" not in decoder.decode(found[70]["ids"])

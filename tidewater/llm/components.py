@@ -28,3 +28,16 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = now
+
+
+def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups in ``roots`` (as ``components`` returns them) joined by more ``links``, without searching the known groups again."""
+
+    def named(column: str) -> DataFrame:
+        return roots.select(F.col("node").alias(column), F.col("root").alias(f"root_{column}"))
+
+    between = links.join(named("a"), "a", "left").join(named("b"), "b", "left")
+    more = components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    # Only roots and nodes without a group stand in ``more``.
+    moved = roots.join(more.select(F.col("node").alias("root"), F.col("root").alias("new_root")), "root", "left")
+    return stored(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(more), "joined_groups")

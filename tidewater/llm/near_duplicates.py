@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
-from tidewater.llm.components import components
+from tidewater.llm.components import components, joined_components
 from tidewater.llm.texts import PLAIN_WORDS, gram_hashes, map_texts, mixed, slices, stored, word_hashes
 from tidewater.sources.tables import read_table
 
@@ -280,18 +280,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recal
     def to_pivot(rows: DataFrame) -> DataFrame:
         return rows.where("node <> pivot").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
 
-    links = confirmed(to_pivot(bucketed("long_keys")))
-    roots = components(links)
+    roots = components(confirmed(to_pivot(bucketed("long_keys"))))
     apart = grouped(grouped(buckets, roots), roots, "pivot", "pivot_root").where("root <> pivot_root")
-    links = links.union(confirmed(to_pivot(apart)))
+    roots = joined_components(roots, confirmed(to_pivot(apart)))
     # What is left in other groups is compared when it shares one of its rarest shingles.
-    members = stored(grouped(buckets.select("key", "node"), components(links)), "grouped_prefixes")
+    members = stored(grouped(buckets.select("key", "node"), roots), "grouped_prefixes")
     split = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     left = members.join(split, "key", "left_semi").select("node", "root").distinct()
     rare = stored(rarest_shingles(left.join(shingles.withColumnRenamed("doc_id", "node"), "node"), similarity), "rarest_shingles")
-    links = links.union(confirmed(pairs_across(rare, similarity))).distinct()
+    roots = joined_components(roots, confirmed(pairs_across(rare, similarity)))
 
-    roots = components(links)
     described = grouped(sets, roots)
     if count_links:
         linked = roots.union(roots.select("root", "root")).distinct()

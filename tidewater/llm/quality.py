@@ -4,8 +4,9 @@ Documents that pass the fixed limits are compared with those of their language a
 usual location and spread of a few transformed statistics are estimated by the minimum covariance
 determinant: from the three quarters of the documents that lie closest to the centre, refined a
 few times, so that junk does not widen the estimate.  A document whose Mahalanobis distance from
-that centre is extreme is rejected.  Where a language has too few documents of a source to tell
-what is usual, they are compared with all of the language, or with all documents.  Everything is built-in column expressions and aggregates.
+that centre is extreme is rejected.  The fewer documents a language has of a source, the more the
+estimate leans on all of the language, and in turn on all documents.  Everything is built-in column
+expressions and aggregates.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ LIMIT = 35.0
 MEDIAN = 2.366
 #: Least variance of each statistic, so that a source of near-identical documents does not reject its next one.
 LEAST_VARIANCE = {"word_length": 0.02, "symbols": 0.05, "repeats": 0.05}
-#: Documents that a group needs for an estimate of its own.
-ENOUGH = 30
+#: Documents of a group whose own estimate counts half, and that of the wider group half.
+HALF_TRUSTED = 30
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -83,16 +84,65 @@ def distance(values: list[Column], centre: str, spread: str) -> Column:
     return sum((s * s for s in solved[1:]), solved[0] * solved[0])
 
 
-def factor(names: list[str]) -> Column:
-    """Lower triangle of the Cholesky factor of the covariance columns ``{a}_{b}``, with a floor for each variance."""
+def factor(covariance: str) -> Column:
+    """Lower triangle of the Cholesky factor of a covariance (its own lower triangle), with a floor for each variance."""
     parts: dict[tuple[int, int], Column] = {}
-    for i, a in enumerate(names):
-        for j, b in enumerate(names[: i + 1]):
-            rest = F.col(f"{b}_{a}")
+    for i, least in enumerate(LEAST_VARIANCE.values()):
+        for j in range(i + 1):
+            rest = F.col(covariance)[i * (i + 1) // 2 + j]
             for k in range(j):
                 rest = rest - parts[i, k] * parts[j, k]
-            parts[i, j] = F.sqrt(F.greatest(rest, F.lit(LEAST_VARIANCE[a]))) if i == j else rest / parts[j, j]
-    return F.array(*[parts[i, j] for i in range(len(names)) for j in range(i + 1)])
+            parts[i, j] = F.sqrt(F.greatest(rest, F.lit(least))) if i == j else rest / parts[j, j]
+    return F.array(*[parts[i, j] for i in range(len(LEAST_VARIANCE)) for j in range(i + 1)])
+
+
+GROUP = ["level", "lang", "source"]
+
+
+def of_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their group; a null language or source is a value like any other."""
+    named = groups.withColumnsRenamed({c: f"of_{c}" for c in GROUP})
+    match = F.col("level") == F.col("of_level")
+    for c in GROUP[1:]:
+        match = match & F.col(c).eqNullSafe(F.col(f"of_{c}"))
+    return rows.join(named, match).drop(*[f"of_{c}" for c in GROUP])
+
+
+def usual_statistics(good: DataFrame) -> DataFrame:
+    """For each group of ``good`` documents: their number ``n``, and the ``centre`` and ``covariance`` of what is usual.
+
+    Groups are every source of a language (level 0), every language (1) and all documents (2).
+    """
+    names = list(LEAST_VARIANCE)
+    triangle = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
+    levels = [F.struct(F.lit(n).alias("level"), *[(F.col(c) if c in kept else F.lit(None).cast("string")).alias(c) for c in GROUP[1:]]) for n, kept in enumerate((["lang", "source"], ["lang"], []))]
+    good = good.select(F.inline(F.array(*levels)), *names)
+    # The start: medians, and variances from the quartiles.
+    quartiles = good.groupBy(*GROUP).agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(n) for n in names])
+    variance = lambda n: F.pow((F.col(n)[2] - F.col(n)[0]) / 1.349, 2)
+    estimate = quartiles.select(*GROUP, F.array(*[F.col(n)[1] for n in names]).alias("centre"), F.array(*[variance(a) if a == b else F.lit(0.0) for a, b in triangle]).alias("covariance"))
+    far = distance([F.col(n) for n in names], "centre", "spread")
+    for _ in range(REFINEMENTS):
+        estimate = stored(estimate.select(*GROUP, "centre", factor("covariance").alias("spread")), "quality_estimate")
+        placed = of_group(good, estimate).select(*GROUP, *names, far.alias("d"))
+        core = of_group(placed, placed.groupBy(*GROUP).agg(F.percentile_approx("d", CORE_SHARE).alias("cut"))).where("d <= cut")
+        estimate = core.groupBy(*GROUP).agg(F.array(*[F.avg(n) for n in names]).alias("centre"), F.array(*[F.covar_pop(a, b) for a, b in triangle]).alias("covariance"))
+    estimate = stored(estimate.select("*", factor("covariance").alias("spread")), "quality_estimate")
+    # The core's spread is less than that of all documents: it is scaled to the median distance they should have.
+    scale = F.greatest(F.percentile_approx(far, 0.5) / MEDIAN, F.lit(1.0)).alias("scale")
+    scales = of_group(good, estimate).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"), scale)
+    scaled = F.transform("covariance", lambda x: x * F.col("scale")).alias("covariance")
+    return stored(of_group(estimate, scales).select(*GROUP, "n", "centre", scaled), "quality_usual")
+
+
+def blended(own: str, wider: str) -> Column:
+    """The estimate in struct ``own``, drawn towards the ``wider`` one the fewer documents it rests on.
+
+    Squares keep the junk in a group of a few documents from widening what is usual there.
+    """
+    share = F.pow(f"{own}.n", F.lit(2)) / (F.pow(f"{own}.n", F.lit(2)) + HALF_TRUSTED**2)
+    mix = lambda part: F.zip_with(f"{own}.{part}", f"{wider}.{part}", lambda x, y: share * x + (1 - share) * y).alias(part)
+    return F.struct(F.col(f"{own}.n").alias("n"), mix("centre"), mix("covariance"))
 
 
 def assessed(docs: DataFrame, carry: list[str]) -> DataFrame:
@@ -103,50 +153,21 @@ def assessed(docs: DataFrame, carry: list[str]) -> DataFrame:
     """
     few, repetitive = F.col("n_words") < 10, 100 * F.col("n_repeat_words") > 20 * F.col("n_words")
     rows = stored(measured(docs, carry).withColumn("base_failed", few | repetitive), "text_statistics")
-    names = list(LEAST_VARIANCE)
     statistics = {
         "word_length": F.log(F.col("word_chars") / F.col("n_words")),
         "symbols": F.log1p(10 * F.col("n_symbols") / F.col("n_words")),
         "repeats": F.log1p(10 * F.col("n_repeat_words") / F.col("n_words")),
     }
-    good = rows.where("not base_failed").select("lang", "source", *[c.alias(n) for n, c in statistics.items()])
-    far = distance([F.col(n) for n in names], "centre", "spread")
-
-    def with_estimate(left: DataFrame, estimate: DataFrame, group: list[str]) -> DataFrame:
-        right = estimate.withColumnsRenamed({c: f"of_{c}" for c in group})
-        match = F.lit(True)
-        for c in group:
-            match = match & F.col(c).eqNullSafe(F.col(f"of_{c}"))
-        # Wide groups are few and large, so their documents are not dealt by group.
-        return left.join(right if "source" in group else F.broadcast(right), match, "left").drop(*[f"of_{c}" for c in group])
-
-    def estimated(group: list[str]) -> DataFrame:
-        """``group``, and a struct ``usual`` of its number of documents, centre, spread and scale."""
-        # The start: medians, and variances from the quartiles.
-        quartiles = good.groupBy(*group).agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(n) for n in names])
-        spread = F.array(*[F.greatest((F.col(n)[2] - F.col(n)[0]) / 1.349, F.sqrt(F.lit(LEAST_VARIANCE[n]))) if i == j else F.lit(0.0) for i, n in enumerate(names) for j in range(i + 1)])
-        estimate = quartiles.select(*group, F.array(*[F.col(n)[1] for n in names]).alias("centre"), spread.alias("spread"))
-        for _ in range(REFINEMENTS):
-            estimate = stored(estimate, "quality_estimate")
-            placed = with_estimate(good, estimate, group).withColumn("d", far).drop("centre", "spread")
-            cut = placed.groupBy(*group).agg(F.percentile_approx("d", CORE_SHARE).alias("cut"))
-            core = with_estimate(placed, cut, group).where("d <= cut")
-            covariances = [F.covar_pop(a, b).alias(f"{a}_{b}") for i, a in enumerate(names) for b in names[i:]]
-            moments = core.groupBy(*group).agg(F.array(*[F.avg(n) for n in names]).alias("centre"), *covariances)
-            estimate = moments.select(*group, "centre", factor(names).alias("spread"))
-        estimate = stored(estimate, "quality_estimate")
-        # The core's spread is less than that of all documents: distances are scaled to the median they should have.
-        scale = F.greatest(F.percentile_approx(far, 0.5) / MEDIAN, F.lit(1.0)).alias("scale")
-        scales = with_estimate(good, estimate, group).groupBy(*group).agg(F.count(F.lit(1)).alias("n"), scale)
-        return stored(with_estimate(estimate, scales, group).select(*group, F.struct("n", "centre", "spread", "scale").alias("usual")), "quality_usual")
-
-    usual = estimated(["lang", "source"])
-    for wider in (["lang"], []):
-        known = estimated(wider).withColumnRenamed("usual", "wider")
-        usual = with_estimate(usual, known, wider).withColumn("usual", F.when(F.col("usual.n") >= ENOUGH, F.col("usual")).otherwise(F.col("wider"))).drop("wider")
-    judged = with_estimate(rows, usual.select("lang", "source", "usual.centre", "usual.spread", "usual.scale"), ["lang", "source"])
-    judged = judged.withColumn("distance", F.when(~F.col("base_failed"), distance([statistics[n] for n in names], "centre", "spread") / F.col("scale")))
-    return judged.withColumn("kept", F.coalesce(F.col("distance") <= LIMIT, F.lit(False))).drop("centre", "spread", "scale")
+    usual = usual_statistics(rows.where("not base_failed").select("lang", "source", *[c.alias(n) for n, c in statistics.items()]))
+    known = lambda level, name: usual.where(F.col("level") == level).select(*GROUP, F.struct("n", "centre", "covariance").alias(name))
+    langs = known(1, "of_lang").join(known(2, "of_all").select((F.col("level") - 1).alias("level"), "of_all"), "level").select(F.col("lang").alias("language"), blended("of_lang", "of_all").alias("wider"))
+    groups = known(0, "own").drop("level").join(langs, F.col("lang").eqNullSafe(F.col("language"))).select(F.lit(0).alias("level"), "lang", "source", blended("own", "wider").alias("usual"))
+    groups = groups.select(*GROUP, "usual.centre", "usual.covariance").select(*GROUP, "centre", factor("covariance").alias("spread"))
+    named = groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "centre", "spread")
+    match = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
+    judged = rows.join(stored(named, "quality_groups"), match, "left").drop("of_lang", "of_source")
+    judged = judged.withColumn("distance", F.when(~F.col("base_failed"), distance(list(statistics.values()), "centre", "spread")))
+    return judged.withColumn("kept", F.coalesce(F.col("distance") <= LIMIT, F.lit(False))).drop("centre", "spread")
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
