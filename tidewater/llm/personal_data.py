@@ -32,8 +32,9 @@ LAID_OUT = f"(?:{FOURS}|{SIXES}|[0-9]{{13,19}}(?![0-9]))"
 #: Digits in other groups count as one number up to where a usual layout begins.
 CARD = rf"(?<![0-9])(?:{LAID_OUT}|[0-9](?:[ -]?(?!(?<![0-9]){LAID_OUT})[0-9]){{12,18}}(?![0-9]))"
 ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
-SECRET_NAME = "(?i:password|passwd|token|secret|api_key)"
-SECRET = rf"(?<![A-Za-z0-9])AKIA[0-9A-Z]{{16}}(?![A-Za-z0-9])|(?<={SECRET_NAME} {{0,2}}[=:] {{0,2}}[\"']?)[A-Za-z0-9_/+-]{{8,}}"
+SECRET_NAME = "(?i:password|passwd|token|secret(?:[_-]?key)?|api[_-]?key)"
+#: Access keys, and what follows a secret's name: any characters in quotes, or a run of usual ones.
+SECRET = rf"(?<![A-Za-z0-9])AKIA[0-9A-Z]{{16}}(?![A-Za-z0-9])|(?<={SECRET_NAME}[\"']? {{0,2}}[=:] {{0,2}})(?:\"[^\"\n]{{8,}}\"|'[^'\n]{{8,}}'|[A-Za-z0-9_/+-]{{8,}})"
 ANY = "|".join([EMAIL, SECRET, ADDRESS, DATE, PHONE, SOCIAL, CARD, ACCOUNT])
 
 
@@ -58,17 +59,28 @@ def permuted(units: Column, sizes: Column, key: str) -> Column:
 
 
 def permuted_characters(value: Column, key: str) -> Column:
-    """Letters and digits of ``value`` permuted within a-z, A-Z and 0-9; other characters stay."""
+    """Letters and digits of ``value`` permuted within a-z, A-Z and 0-9; other characters stay.
+
+    Only letters and digits enter the permutation, so a value gets the same ones however it is laid out.
+    """
 
     def base(c: Column) -> Column:
         return F.when(c.rlike("[0-9]"), 48).when(c.rlike("[a-z]"), 97).when(c.rlike("[A-Z]"), 65)
 
-    def rebuilt(characters: Column) -> Column:
-        sizes = F.transform(characters, lambda c: F.when(c.rlike("[0-9]"), 10).when(c.rlike("[A-Za-z]"), 26).otherwise(1).cast("bigint"))
-        units = F.transform(characters, lambda c: F.coalesce(F.ascii(c) - base(c), F.lit(0)).cast("bigint"))
-        return F.array_join(F.zip_with(characters, permuted(units, sizes, key), lambda c, x: F.coalesce(F.char(x + base(c)), c)), "")
+    def moved(plain: Column) -> Column:
+        sizes = F.transform(plain, lambda c: F.when(c.rlike("[0-9]"), 10).otherwise(26).cast("bigint"))
+        units = F.transform(plain, lambda c: (F.ascii(c) - base(c)).cast("bigint"))
+        return F.zip_with(plain, permuted(units, sizes, key), lambda c, x: F.char(x + base(c)))
+
+    def laid_out(done: Column) -> Column:
+        def step(state: Column, c: Column) -> Column:
+            plain = c.rlike("[0-9A-Za-z]")
+            shown = F.when(plain, F.get(done, state["next"])).otherwise(c)
+            return F.struct(F.concat(state["text"], shown).alias("text"), (state["next"] + plain.cast("int")).alias("next"))
+
+        return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("next")), step, lambda state: state["text"])
 
-    return let(F.split(value, ""), rebuilt)
+    return let(let(F.filter(F.split(value, ""), lambda c: c.rlike("[0-9A-Za-z]")), moved), laid_out)
 
 
 def luhn(digits: Column) -> Column:
