@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 
-from tidewater.llm.texts import PLAIN_WORDS, map_texts, stored, word_hashes
+from tidewater.llm.texts import PLAIN_WORDS, gram_hashes, map_texts, stored, word_hashes
 from tidewater.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -34,9 +34,16 @@ class Windows:
 
     def __init__(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray, length: int):
         self.words, self.length, self.block = words, length, min(2, length)
+        # A window that several items share is one pattern; its items lie side by side.
+        _, first, pattern = np.unique(gram_hashes(words, length)[starts], return_index=True, return_inverse=True)
+        starts = starts[first]
         ends = self._block(words, starts + length - 1)
         order = np.argsort(ends, kind="stable")
-        self.starts, self.items, self.ends = starts[order], items[order], ends[order]
+        self.starts, self.ends = starts[order], ends[order]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        owners = np.unique(np.stack([place[pattern], items]), axis=1)
+        self.items, self.borders = owners[1], np.searchsorted(owners[0], np.arange(len(order) + 1))
         self.shifts = np.full(1 << _SHIFT_BITS, length - self.block + 1, dtype=np.int64)
         for last in range(self.block - 1, length):
             slot = self._slot(self._block(words, starts + last))
@@ -49,7 +56,7 @@ class Windows:
         return blocks >> np.uint64(64 - _SHIFT_BITS)
 
     def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First word and item of every occurrence in ``words``."""
+        """First word and pattern of every occurrence in ``words``."""
         borders = np.linspace(self.length - 1, max(self.length - 1, len(words)), _STREAMS + 1).astype(np.int64)
         at, stop, stuck = borders[:-1], borders[1:], []
         while len(at := at[live := at < stop]):
@@ -66,7 +73,15 @@ class Windows:
         same = np.ones(len(first), dtype=bool)
         for i in range(self.length):
             same &= words[first + i] == self.words[self.starts[pattern] + i]
-        return first[same], self.items[pattern[same]]
+        return first[same], pattern[same]
+
+    def owners(self, documents: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and the items that they hold a pattern of."""
+        held = np.unique(documents * len(self.starts) + patterns)
+        documents, patterns = held // len(self.starts), held % len(self.starts)
+        count = self.borders[patterns + 1] - self.borders[patterns]
+        at = np.repeat(self.borders[patterns] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(documents, count), self.items[at]
 
 
 def tables(texts: list[str], window: int) -> list[Windows]:
@@ -91,12 +106,12 @@ def searcher(rows: list[tuple[str | None, str]], window: int) -> Callable[[pa.Ar
         hits = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         changes = np.zeros(len(words) + 1, dtype=np.int64)
         for table in found:
-            start, item = table.search(words)
+            start, pattern = table.search(words)
             document = np.searchsorted(first, start, "right") - 1
             whole = start + table.length <= first[document + 1]
             np.add.at(changes, start[whole], 1)
             np.add.at(changes, start[whole] + table.length, -1)
-            hits.append((document[whole], item[whole]))
+            hits.append(table.owners(document[whole], pattern[whole]))
         hit = np.flatnonzero(np.cumsum(changes[:-1]) > 0)
         borders = np.searchsorted(hit, first)
         positions = [hit[a:b] - w for a, b, w in zip(borders, borders[1:], first)]
