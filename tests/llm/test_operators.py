@@ -5,9 +5,11 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -320,3 +322,46 @@ def test_pipeline_keeps_the_right_documents(spark, tmp_path):
     assert all(r["n_tokens"] == len(r["ids"]) > 0 for r in found.values())
     decoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert "4111" not in decoder.decode(found[70]["ids"])
+
+
+def test_pseudonyms_link_values_in_any_layout(spark):
+    # Made-up personal data for this test.
+    layouts = [
+        ("4539 1488 0343 6467", "4539148803436467", "4539-1488-0343-6467"),
+        ("(988) 555-2485", "988-555-2485", "988.555.2485", "+1 988 555 2485"),
+        ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000"),
+    ]
+    for same in layouts:
+        rows = spark.createDataFrame([(i, f"see {v} now") for i, v in enumerate(same)], "doc_id long, text string")
+        found = [r.text[4:-4] for r in personal_data.pseudonymised(rows, "key").orderBy("doc_id").collect()]
+        plain = {re.sub("[^0-9A-Z]", "", t.removeprefix("+1")) for t in found}
+        assert len(plain) == 1 and plain != {re.sub("[^0-9A-Z]", "", same[0])}
+        assert [re.sub("[0-9]", "9", t) for t in found] == [re.sub("[0-9]", "9", v) for v in same]
+
+
+def test_secrets_in_settings_and_json(spark):
+    # Made-up secrets for this test.
+    rows = ['{"password": "hunter2hunter2"}', '{"api_key":"hunter2hunter2"}', "secret_key=hunter2hunter2", "api-key: hunter2hunter2", 'password = "hunter2!@ hunter2"', "token: 'hunter2!x1'"]
+    found = [r.text for r in personal_data.pseudonymised(spark.createDataFrame([(t,) for t in rows], "text string").coalesce(1), "key").collect()]
+    assert not any("hunter2" in text for text in found)
+    assert [re.sub("[A-Za-z0-9]", "a", t) for t in found] == [re.sub("[A-Za-z0-9]", "a", t) for t in rows]
+
+
+def test_instructions_shared_by_many_items(spark):
+    """2,000 made-up items begin alike, and a text repeats that beginning 4,000 times."""
+    prompt = "read the text and answer with one of the four letters below"
+    search = benchmarks.searcher([(str(i), f"{prompt} question{i}") for i in range(2000)], 10)
+    n_words, hits, items = search(pa.array([f"{prompt}. " * 4000, "nothing of it"]))
+    assert n_words.to_pylist() == [48_000, 3] and len(hits[0]) == 48_000 and len(hits[1]) == 0
+    assert items.to_pylist() == [sorted(map(str, range(2000))), []]
+
+
+def test_many_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    assert html_text.visible_text("<p>x<table><tr><td>" + "<b>" * 100_000 + "<div>y" * 100_000).count("y") == 100_000
+    assert time.process_time() - start < 60
+
+
+def test_closed_parts_and_numbered_lists():
+    page = "<dialog>no</dialog><dialog open>a</dialog><details><summary>b</summary>no</details><details open><summary>c</summary>d</details><ol start=5><li>e<li>f</ol>"
+    assert html_text.visible_text(page).split() == ["a", "b", "c", "d", "5.", "e", "6.", "f"]

@@ -8,6 +8,7 @@ elements, scripts, styles and the head give no text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -48,37 +49,42 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = ("html", {}, [])
         self.open = [self.root]
+        #: Where the open elements of each tag stand, so that no search walks through them all.
+        self.places: dict[str, list[int]] = {}
+
+    def nearest(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of ``tags``; 0 without one."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
 
     def end_head(self):
         if self.open[-1][0] == "head":
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
 
     def handle_starttag(self, tag, attrs):
         if tag not in HEAD:
             self.end_head()
         closed, border = ENDS.get(tag, ((), ()))
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in border:
+        while (place := self.nearest(closed)) > self.nearest(border):
+            self.close_from(place)
+            if tag not in ("tr", "tbody", "thead", "tfoot"):
                 break
-            if self.open[depth][0] in closed:
-                del self.open[depth:]
-                if tag not in ("tr", "tbody", "thead", "tfoot"):
-                    break
         node = (tag, dict(attrs), [])
         self.open[-1][2].append(node)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth][0] == "table" and tag != "table":
-                return
+        place = self.nearest([tag])
+        if place > (0 if tag == "table" else self.nearest(["table"])):
+            self.close_from(place)
 
     def handle_data(self, data):
         if SPACE.sub("", data):
@@ -124,7 +130,20 @@ class Flow:
 
 
 def seen(tag: str, attrs: dict) -> bool:
-    return not (tag in UNSEEN or "hidden" in attrs or HIDING.search(attrs.get("style") or ""))
+    closed = tag == "dialog" and "open" not in attrs
+    return not (closed or tag in UNSEEN or "hidden" in attrs or HIDING.search(attrs.get("style") or ""))
+
+
+def shown_children(tag: str, attrs: dict, children: list) -> list:
+    """All children, or only the summary of closed details."""
+    if tag != "details" or "open" in attrs:
+        return children
+    return [child for child in children if child[0] == "summary"][:1]
+
+
+def first_number(attrs: dict) -> int:
+    start = (attrs.get("start") or "").strip()
+    return int(start) if re.fullmatch("-?[0-9]{1,9}", start) else 1
 
 
 def aligned(rows: list[list[str]]) -> list[str]:
@@ -133,7 +152,9 @@ def aligned(rows: list[list[str]]) -> list[str]:
     widths: list[int] = []
     for row in cells:
         for i, cell in enumerate(row):
-            widths[i:] = [max([*widths[i : i + 1], *map(len, cell)]), *widths[i + 1 :]]
+            if i == len(widths):
+                widths.append(0)
+            widths[i] = max(widths[i], *map(len, cell))
     lines = []
     for row in cells:
         for k in range(max(map(len, row), default=0)):
@@ -173,7 +194,7 @@ def visible_text(html: str) -> str:
             elif tag in SPACING:
                 flow.finish()
             if tag in ("ul", "ol"):
-                lists.append([tag, 0])
+                lists.append([tag, first_number(attrs) - 1])
             elif tag in ("li", "blockquote", "dd"):
                 marker = ""
                 if tag == "li":
@@ -192,7 +213,7 @@ def visible_text(html: str) -> str:
             elif tag in ("pre", "textarea"):
                 verbatim += 1
             todo.append((node, True))
-            todo.extend((child, False) for child in reversed(children))
+            todo.extend((child, False) for child in reversed(shown_children(*node)))
             continue
         if tag in ("td", "th") and tables:
             flow.finish()
