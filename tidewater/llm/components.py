@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tidewater.llm.texts import stored
 
 
+def unfinished(links: DataFrame) -> bool:
+    """Whether some node still has two links to smaller nodes, or lies between a smaller and a larger one."""
+    up = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    down = links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    nodes = up.union(down).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not nodes.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its group, for every node of ``links`` (``a``, ``b``) but the roots.
 
@@ -15,23 +23,21 @@ def components(links: DataFrame) -> DataFrame:
     each node's larger neighbours are tied to its smallest one, then its smaller ones are, until
     all links lead to a root.  No node's neighbours are ever gathered in one place.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
-    while True:
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
+    while unfinished(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a"))
         large = stored(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "large_star")
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         links = stored(small.distinct(), "small_star")
-        now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first())
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The groups in ``roots`` (as ``components`` returns them) joined by more ``links``, without searching the known groups again."""
+    if links.isEmpty():
+        return roots
 
     def named(column: str) -> DataFrame:
         return roots.select(F.col("node").alias(column), F.col("root").alias(f"root_{column}"))
