@@ -186,3 +186,10 @@ def test_data_tests_find_each_kind_of_failure(spark):
     }
     with pytest.raises(quality.DataTestFailure):
         quality.raise_on_errors(quality.run_tests({"m": df}, tests))
+
+
+def test_top_popular_of_a_given_day(spark, folder):
+    """The day's pages alone give what the latest day gives by default."""
+    latest = jobs.silver_rows(spark, folder).agg(F.max("run_date")).first()[0]
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(jobs.top_popular_movies(spark, folder, run_date=latest)) == rows(jobs.top_popular_movies(spark, folder)) != []

@@ -55,9 +55,12 @@ def _materializer(spark: SparkSession, label: str):
     return lambda df: write_state(df, path)
 
 
-def silver_rows(spark: SparkSession, folder: str, batch: tuple[str, date] | None = None) -> DataFrame:
-    """The silver rows of all batches that pass, or of one."""
-    records, _ = movies.complete_batch_records(movie_pages(spark, folder, batch))
+def silver_rows(spark: SparkSession, folder: str, batch: tuple[str, date] | None = None, run_date: date | None = None) -> DataFrame:
+    """The silver rows of all batches that pass, or only of one batch or one run date."""
+    pages = movie_pages(spark, folder, batch)
+    if run_date is not None:
+        pages = pages.where(F.col("run_date") == F.lit(run_date))
+    records, _ = movies.complete_batch_records(pages)
     silver, _, _ = movies.silver_clean(records, materialize=_materializer(spark, "silver_clean"))
     return silver
 
@@ -180,10 +183,10 @@ def movie_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_popular_movies(spark: SparkSession, folder: str, pages: int = 3, page_size: int = 20, run_date: date | None = None) -> DataFrame:
     """The first ``pages`` pages of eligible movies of one run date (default: the latest with silver rows)."""
-    silver = silver_rows(spark, folder)
+    silver = silver_rows(spark, folder, run_date=run_date)
     if run_date is None:
-        run_date = silver.agg(F.max("run_date")).first()[0]
-    silver = silver.filter(F.col("run_date") == F.lit(run_date))
+        latest = silver.agg(F.max("run_date")).first()[0]
+        silver = silver.filter(F.col("run_date") == F.lit(latest))
     return movies.top_popular(silver, pages, page_size)
 
 
