@@ -33,7 +33,7 @@ def epoch_nanos_to_date(nanos: Column) -> Column:
     """
     n = nanos.cast("long")
     billion = F.lit(1_000_000_000)
-    whole = (n - n % billion) / billion
+    whole = F.call_function("div", n, billion)
     rest = n % billion
     seconds = (
         F.when(rest >= 500_000_000, whole + 1).when(rest <= -500_000_000, whole - 1).otherwise(whole)
