@@ -65,3 +65,61 @@ def test_call_plan_against_python(spark, request, scale):
         assert got[phone]["listings"] == len(rows) and got[phone]["already_called"] == sum(bool(r["ALREADY_CALLED"]) for r in rows)
         prices = [r["ListPrice"] for r in rows if r["ListPrice"] is not None]
         assert got[phone]["total_price"] == (pytest.approx(sum(prices)) if prices else None)
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_load_turnover_against_python(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    loads = defaultdict(set)
+    for r in spark.read.parquet(f"{folder}/listing_loads.parquet").select("load_ts", "ListingKey").collect():
+        loads[r["load_ts"]].add(r["ListingKey"])
+    wanted, ever, before = [], set(), set()
+    for ts in sorted(loads):
+        now = loads[ts]
+        wanted.append((ts, len(now), len(now - ever), len((now & ever) - before), len(before - now)))
+        ever, before = ever | now, now
+    assert sorted(tuple(r) for r in jobs.listing_load_turnover(spark, folder).collect()) == wanted
+
+
+def test_listings_that_return_and_go(spark):
+    rows = [(1, "a"), (1, "b"), (1, "a"), (2, "b"), (3, "a"), (3, "c"), (4, "c")]
+    loads = spark.createDataFrame(rows, "n int, ListingKey string").selectExpr("timestamp_seconds(n * 86400) as load_ts", "ListingKey")
+    got = sorted(jobs.load_turnover(loads).collect())
+    assert [tuple(r)[1:] for r in got] == [(2, 2, 0, 0), (1, 0, 0, 1), (2, 1, 1, 1), (1, 0, 0, 1)]
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_call_progress_against_python(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    columns = ["ALREADY_CALLED", "SEND_EMAIL", "EXCLUDE_FROM_CALLS"]
+    noted, first = defaultdict(set), [{} for _ in columns]
+    for r in spark.read.parquet(f"{folder}/listing_notes.parquet").selectExpr("*", "to_date(ts_job) as day").collect():
+        pair = r["ListAgentDirectPhone"], r["UnparsedAddress"]
+        noted[r["day"]].add(pair)
+        for days, column in zip(first, columns):
+            if r[column]:
+                days[pair] = min(days.get(pair, r["day"]), r["day"])
+    wanted, called = [], 0
+    for day in sorted(noted):
+        firsts = [sum(d == day for d in days.values()) for days in first]
+        called += firsts[0]
+        wanted.append((day, len(noted[day]), *firsts, called))
+    assert sorted(tuple(r) for r in jobs.call_progress_report(spark, folder).collect()) == wanted
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_lifted_exclusions_against_python(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    notes = spark.read.parquet(f"{folder}/listing_notes.parquet").collect()
+    wanted = []
+    for r in jobs.current_call_list(listings.notes_sync(spark, folder)).collect():
+        phone, address = r["ListAgentDirectPhone"], r["UnparsedAddress"]
+        of_phone = [n for n in notes if phone is not None and n["ListAgentDirectPhone"] == phone]
+        own = [n["ts_job"] for n in of_phone if address is not None and n["UnparsedAddress"] == address]
+        excluded = [n["ts_job"] for n in of_phone if n["EXCLUDE_FROM_CALLS"]]
+        if excluded:
+            lifted = ("own_note", max(own)) if own else ("phone_note", max(n["ts_job"] for n in of_phone))
+            wanted.append((address, phone, max(excluded), *lifted))
+    got = [tuple(r) for r in jobs.lifted_exclusions(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted(wanted, key=str)
+    assert all(r[4] > r[2] for r in got if r[3] == "phone_note")

@@ -7,7 +7,7 @@ import json
 import tempfile
 
 import pytest
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -244,3 +244,38 @@ def test_severity_trend_against_python(spark, request, scale):
         counts[None if missing else severity, when.replace(minute=0, second=0, microsecond=0)] += 1
     got = jobs.alert_severity_trend(spark, folder).collect()
     assert {(r["severity"], r["hour"]): r["entries"] for r in got} == counts and len(got) == len(counts)
+
+
+@pytest.mark.parametrize("scale", ["folder", "odd"])
+def test_incidents_against_python(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    first, alerts = {}, []
+    parsed = jobs.ops.titled_alerts(spark.read.parquet(f"{folder}/log_messages.parquet"))
+    for r in parsed.collect():
+        rank = r["publish_time"], r["title"], r["severity"] is None, r["severity"] or ""
+        if r["entry"] is None:
+            alerts.append(rank)
+        else:
+            first[r["entry"]] = min(first.get(r["entry"], rank), rank)
+    wanted = []
+    for at, title, unknown, severity in sorted([*alerts, *first.values()], key=lambda a: (a[1], a[0])):
+        if not wanted or wanted[-1][0] != title or at - wanted[-1][2] > timedelta(hours=1):
+            wanted.append([title, at, at, 0, set()])
+        wanted[-1][2] = at
+        wanted[-1][3] += 1
+        wanted[-1][4] |= set() if unknown else {severity}
+    got = [tuple(r) for r in jobs.alert_incidents(spark, folder).collect()]
+    assert sorted(got) == sorted((t, a, b, n, sorted(s)) for t, a, b, n, s in wanted)
+
+
+def test_an_incident_ends_after_more_than_the_quiet_time(spark):
+    rows = [("disk", 0, "ERROR"), ("disk", 3600, None), ("disk", 7201, "INFO"), ("disk", 7201, "INFO"), ("", 10, None)]
+    alerts = spark.createDataFrame(rows, "title string, at int, severity string").selectExpr("title", "timestamp_seconds(at) as publish_time", "severity")
+    got = jobs.ops.incidents(alerts, timedelta(hours=1)).selectExpr("title", "unix_seconds(first_seen)", "unix_seconds(last_seen)", "alerts", "severities").collect()
+    assert sorted(tuple(r) for r in got) == [("", 10, 10, 1, []), ("disk", 0, 3600, 2, ["ERROR"]), ("disk", 7201, 7201, 2, ["INFO"])]
+
+
+def test_titles_of_entries(spark):
+    entries = ['{"textPayload": "", "protoPayload": {"status": {"message": "made up"}}, "logName": "l"}', '{"jsonPayload": {"message": 5}, "logName": "l"}', '{"jsonPayload": {"message": " "}}', "{}"]
+    df = spark.createDataFrame([(i, e) for i, e in enumerate(entries)], "i int, e string").selectExpr("i", "parse_json(e) as v")
+    assert [r[1] for r in sorted(df.select("i", jobs.ops.title(df["v"])).collect())] == ["made up", "l", " ", ""]

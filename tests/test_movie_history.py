@@ -129,3 +129,23 @@ def test_daily_run_reports_changes_before_the_rebuild(spark, made_up, tmp_path):
         assert {r["id"]: r["change"] for r in found} == (wanted or last)
         last = wanted
     assert {tuple(r["changed_columns"]) for r in found if r["change"] == "changed"} == {("popularity", "popularity_tier")}
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_summary_mart_against_python(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    groups = defaultdict(list)
+    for m in movies.fct_movies(spark, folder).collect():
+        batch, lang = (m["feed"], m["run_date"]), m["original_language"]
+        genres = {g for g in m["genre_ids"] or [] if g is not None}
+        for key in [("all", None, None), ("language", lang, None), *[("genre", None, g) for g in genres], *[("language_genre", lang, g) for g in genres]]:
+            groups[*batch, *key].append(m)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in jobs.movie_summary_mart(spark, folder).collect()}
+    assert got.keys() == groups.keys()
+    for key, rows in groups.items():
+        liked = [m["popularity"] for m in rows if m["popularity"] is not None]
+        rated = [m for m in rows if m["vote_average"] is not None and m["vote_count"] is not None]
+        weight = sum(m["vote_count"] for m in rated)
+        rating = sum(m["vote_average"] * m["vote_count"] for m in rated) / weight if weight > 0 else None
+        wanted = (len(rows), sum(liked) / len(liked) if liked else None, sum(m["vote_count"] or 0 for m in rows), rating)
+        assert got[key] == pytest.approx(wanted)

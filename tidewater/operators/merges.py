@@ -49,25 +49,37 @@ def excluded_listing_delete(listings: DataFrame) -> DataFrame:
     return listings.filter(~filled(F.col("EXCLUDE_FROM_CALLS")))
 
 
-def stale_listing_purge(listings: DataFrame, as_of: date) -> DataFrame:
-    """Remove rows loaded (UTC date) before ``as_of`` with no call, email or note annotation.
+def stale(as_of: date) -> Column:
+    """True for rows loaded (UTC date) before ``as_of`` with no call, email or note annotation.
 
-    The exclusion flag plays no part; a NULL load stamp keeps the row.
+    The exclusion flag plays no part; a row without a load stamp is never stale.
     """
     empty = ~(filled(F.col("ALREADY_CALLED")) | filled(F.col("SEND_EMAIL")) | filled(F.col("NOTES")))
-    old = F.to_date("ingestion_ts") < F.lit(as_of)
-    return listings.filter(~F.coalesce(empty & old, F.lit(False)))
+    return F.coalesce(empty & (F.to_date("ingestion_ts") < F.lit(as_of)), F.lit(False))
 
 
-def notes_sync(listings: DataFrame, notes: DataFrame, as_of: date) -> DataFrame:
-    """Copy the newest notes onto the listings, then drop excluded and stale rows.
+def stale_listing_purge(listings: DataFrame, as_of: date) -> DataFrame:
+    """Remove the rows that are stale as of ``as_of``."""
+    return listings.filter(~stale(as_of))
+
+
+def annotated(listings: DataFrame, notes: DataFrame) -> DataFrame:
+    """``listings`` with the newest notes copied onto them: first the phone-wide exclusion, then the listing's own note.
 
-    Order matters: the phone-wide exclusion is applied first and the per-listing note overrides it,
-    so a listing's own newer note with a blank flag survives a phone-wide exclusion.
+    The order lets a listing's own note with a blank flag survive a phone-wide exclusion.
     """
-    step = phone_exclusion_merge(listings, latest_note_per_phone(notes))
-    step = listing_notes_merge(step, latest_note_per_listing(notes))
-    return stale_listing_purge(excluded_listing_delete(step), as_of)
+    return listing_notes_merge(phone_exclusion_merge(listings, latest_note_per_phone(notes)), latest_note_per_listing(notes))
+
+
+def notes_sync(listings: DataFrame, notes: DataFrame, as_of: date) -> DataFrame:
+    """Copy the newest notes onto the listings, then drop excluded and stale rows."""
+    return stale_listing_purge(excluded_listing_delete(annotated(listings, notes)), as_of)
+
+
+def sync_outcome(listings: DataFrame, notes: DataFrame, as_of: date) -> DataFrame:
+    """Every row after the notes were copied, with ``fate``: 'excluded' or 'purged' if ``notes_sync`` deletes it, else 'kept'."""
+    fate = F.when(filled(F.col("EXCLUDE_FROM_CALLS")), "excluded").when(stale(as_of), "purged").otherwise("kept")
+    return annotated(listings, notes).withColumn("fate", fate)
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, key: str = "id", update: list[str] = GOLD_METRICS,

@@ -75,3 +75,34 @@ def all_models(silver: DataFrame) -> dict[str, DataFrame]:
     staged = stg_movies(silver)
     enriched = int_movies_enriched(staged)
     return {"stg_movies_latest": silver, "stg_movies": staged, "int_movies_enriched": enriched, "fct_movies": fct_movies(enriched), "agg_movies_lang": agg_movies_lang(enriched)}
+
+
+def summary_mart(fct: DataFrame) -> DataFrame:
+    """Number, mean popularity, votes and vote-weighted rating of the movies of each batch, language, genre, and language with genre.
+
+    ``level`` says what a row sums up; the columns that don't belong to it are NULL.  A movie counts once in
+    each of its distinct genres, and without genres only for its batch and language.  NULL is a language.
+    """
+    language = F.col("original_language")
+
+    def group(level: str, lang: Column, genre: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), lang.cast("string").alias("original_language"), genre.cast("long").alias("genre_id"))
+
+    none = F.lit(None)
+    genres = F.coalesce(F.array_compact(F.array_distinct("genre_ids")), F.array().cast("array<long>"))
+    groups = F.concat(
+        F.array(group("all", none, none), group("language", language, none)),
+        F.transform(genres, lambda g: group("genre", none, g)),
+        F.transform(genres, lambda g: group("language_genre", language, g)),
+    )
+    weight = F.when(F.col("vote_average").isNotNull(), F.col("vote_count"))
+    rated = F.sum(weight)
+    return (
+        fct.select(*BATCH, "popularity", "vote_average", "vote_count", F.explode(groups).alias("_group"))
+        .select(*BATCH, "_group.*", "popularity", "vote_average", "vote_count")
+        .groupBy(*BATCH, "level", "original_language", "genre_id")
+        .agg(
+            F.count(F.lit(1)).alias("movies"), F.avg("popularity").alias("popularity"), F.coalesce(F.sum("vote_count"), F.lit(0)).alias("votes"),
+            F.when(rated > 0, F.sum(F.col("vote_average") * weight) / rated).alias("rating"),
+        )
+    )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.latest import current_call_list, latest_note_per_listing
+from tidewater.operators.merges import filled
 from tidewater.plans.listings import AS_OF, notes_sync
 from tidewater.schemas import ADDRESS, PHONE
 from tidewater.sources.tables import read_table
@@ -58,3 +59,59 @@ def calls_by_agent(call_list: DataFrame) -> DataFrame:
 def agent_call_plan(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Today's call list, after the notes sync, as one row per agent phone."""
     return calls_by_agent(current_call_list(notes_sync(spark, folder, as_of)))
+
+
+def load_turnover(loads: DataFrame) -> DataFrame:
+    """Per ``load_ts``: the listings in the load, those ``added``, those ``returned`` after missing the load before, and those ``gone`` since it."""
+    shown = loads.groupBy("ListingKey", "load_ts").agg(F.lit(1).alias("_one"))
+    seen_before = F.lag("load_ts").over(Window.partitionBy("ListingKey").orderBy("load_ts"))
+    # Windows without a key hold one small row per load.
+    by_time = Window.orderBy("load_ts")
+    calendar = loads.select("load_ts").distinct().withColumn("_before", F.lag("load_ts").over(by_time))
+    counts = shown.withColumn("_seen", seen_before).join(calendar, "load_ts").groupBy("load_ts").agg(
+        F.count("_one").alias("listings"), F.count_if(F.col("_seen").isNull()).alias("added"), F.count_if(F.col("_seen") < F.col("_before")).alias("returned"),
+    )
+    stayed = F.col("listings") - F.col("added") - F.col("returned")
+    return counts.withColumn("gone", F.coalesce(F.lag("listings").over(by_time) - stayed, F.lit(0)))
+
+
+def listing_load_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many listings each daily load adds, brings back and drops, so that incomplete loads show."""
+    return load_turnover(read_table(spark, folder, "listing_loads"))
+
+
+def call_progress(notes: DataFrame) -> DataFrame:
+    """Per UTC day with notes: the listings noted, and those marked as called, emailed or excluded for the first time.
+
+    The log repeats every standing note each day; only a listing's earliest marked one counts.
+    """
+    marks = {"first_called": "ALREADY_CALLED", "first_emailed": "SEND_EMAIL", "first_excluded": "EXCLUDE_FROM_CALLS"}
+    daily = notes.groupBy(PHONE, ADDRESS, F.to_date("ts_job").alias("day")).agg(*[F.max(filled(F.col(c))).alias(name) for name, c in marks.items()])
+    earlier = Window.partitionBy(PHONE, ADDRESS).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    first = [(F.col(name) & ~F.coalesce(F.max(name).over(earlier), F.lit(False))).alias(name) for name in marks]
+    days = daily.select("day", *first).groupBy("day").agg(F.count(F.lit(1)).alias("listings"), *[F.count_if(name).alias(name) for name in marks])
+    # One small row per day.
+    return days.withColumn("called_so_far", F.sum("first_called").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def call_progress_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the calling goes: listings called, emailed and excluded for the first time on each day."""
+    return call_progress(read_table(spark, folder, "listing_notes"))
+
+
+def once_excluded(call_list: DataFrame, notes: DataFrame) -> DataFrame:
+    """Rows of ``call_list`` whose phone some note excluded, with the time of the last such note and of the note that lifted it.
+
+    A listing's own newest note decides (``lifted_by`` 'own_note'), and without one its phone's newest note ('phone_note').
+    """
+    excludes = F.when(filled(F.col("EXCLUDE_FROM_CALLS")), F.col("ts_job"))
+    phones = notes.groupBy(PHONE).agg(F.max(excludes).alias("last_excluded"), F.max("ts_job").alias("_phone_at")).where("last_excluded is not null")
+    own = notes.groupBy(PHONE, ADDRESS).agg(F.max("ts_job").alias("_own_at"))
+    found = call_list.select(ADDRESS, PHONE).join(phones, PHONE).join(own, [PHONE, ADDRESS], "left")
+    lifted_by = F.when(F.col("_own_at").isNotNull(), "own_note").otherwise("phone_note")
+    return found.select(ADDRESS, PHONE, "last_excluded", lifted_by.alias("lifted_by"), F.coalesce("_own_at", "_phone_at").alias("lifted_at"))
+
+
+def lifted_exclusions(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Listings on today's call list whose agent was once marked do-not-call, to look at before anyone calls them."""
+    return once_excluded(current_call_list(notes_sync(spark, folder, as_of)), read_table(spark, folder, "listing_notes"))

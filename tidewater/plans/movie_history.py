@@ -99,6 +99,12 @@ def movie_tier_history(spark: SparkSession, folder: str) -> DataFrame:
     return label_periods(enriched.select(*BATCH, "id", "popularity_tier", "rating_bucket"), ["popularity_tier", "rating_bucket"])
 
 
+def movie_summary_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the summary mart kept in ``target``: movies per batch, language and genre, with subtotals."""
+    fct = models.fct_movies(models.int_movies_enriched(models.stg_movies(silver_rows(spark, folder))))
+    return files.replace_snapshot(models.summary_mart(fct), f"{(target or run_folder(spark, 'movie_summary_mart')).rstrip('/')}/movie_summary")
+
+
 def movie_daily_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Run the daily cycle for every run on file, in order, on the tables kept in ``target``; returns what each run did.
 

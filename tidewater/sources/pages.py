@@ -67,14 +67,14 @@ def unnest(pages: DataFrame, body: str, key: str, keep: list[str]) -> DataFrame:
     )
 
 
-def listing_page_records(listing_pages: DataFrame) -> DataFrame:
-    """Records of every successfully landed listing page, once per page URL.
+def listing_page_records(listing_pages: DataFrame, every_day: bool = False) -> DataFrame:
+    """Records of every successfully landed listing page, once per page URL, or with ``every_day`` once per URL and day.
 
     The landing that counts is the latest ``fetched_at``, ties to the greatest body.  Columns:
     page_url, fetch_date (UTC date of the landing), fetched_at, pos, record, value.
     """
-    latest = latest_landing(listing_pages.select("page_url", "fetched_at", "body", "http_status"), ["page_url"], ["fetched_at", "body"])
-    latest = latest.withColumn("fetch_date", F.to_date("fetched_at"))
+    landed = listing_pages.select("page_url", F.to_date("fetched_at").alias("fetch_date"), "fetched_at", "body", "http_status")
+    latest = latest_landing(landed, ["page_url", "fetch_date"] if every_day else ["page_url"], ["fetched_at", "body"])
     return unnest(latest, "body", "value", ["page_url", "fetch_date", "fetched_at"])
 
 
