@@ -1,13 +1,13 @@
 """Movie feed steps: page outcomes, batch records with arrival order, cleaning, dedup and top-k.
 
 A batch is one run of one feed, ``(feed, run_date)``.  Arrival order inside a batch is
-``seq``: 0 for page 1 position 0, rising by page then position without gaps.  It is computed
-from per-page record counts (one small row per page), so no task ever holds a whole batch.
+``seq``, rising by page then position.  Where it has to be free of gaps, it is computed from
+per-page record counts (one small row per page), so no task ever holds a whole batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.contracts import movie_contract, split_valid
@@ -57,50 +57,54 @@ def fetched_pages(movie_pages: DataFrame) -> DataFrame:
     return latest_landing(cols, PAGE, ["fetched_at", "fetch_id"])
 
 
-def batch_records(movie_pages: DataFrame, keep: DataFrame | None = None) -> DataFrame:
-    """Every record of every fetched page (of the batches in ``keep``, when given).
+def parsed_pages(movie_pages: DataFrame) -> DataFrame:
+    """The fetched pages, each with its records as the array ``_e``."""
+    return fetched_pages(movie_pages).select(*PAGE, "fetch_id", json_array_elements(F.col("body"), "results").alias("_e"))
+
+
+def batch_records(movie_pages: DataFrame) -> DataFrame:
+    """Every record of every fetched page.
 
     Columns: feed, run_date, page, fetch_id, pos, record, value, seq.  ``seq`` is the number of
     records on earlier pages of the batch plus the position.  The per-page counts (one small row
     per page) get a running sum per batch and are joined back on the page key; the page rows are
     already partitioned by that key, so only the small side moves and no task holds a batch.
     """
-    pages = fetched_pages(movie_pages)
-    if keep is not None:
-        pages = pages.join(keep, BATCH, "left_semi")
-    pages = pages.select(*PAGE, "fetch_id", json_array_elements(F.col("body"), "results").alias("_e"))
+    pages = parsed_pages(movie_pages)
     count = F.coalesce(F.size(F.col("_e")), F.lit(0))
     sizes = pages.select(*PAGE, F.when(count < 0, F.lit(0)).otherwise(count).alias("_n"))
     before = Window.partitionBy(*BATCH).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*PAGE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    recs = pages.join(offsets, PAGE).select(*PAGE, "fetch_id", "_offset", F.posexplode("_e").alias("pos", "_r"))
+    return unnested(pages.join(offsets, PAGE), F.col("_offset"))
+
+
+def unnested(pages: DataFrame, first: Column) -> DataFrame:
+    """One row per record of ``pages``; ``seq`` counts on from ``first`` within a page."""
+    recs = pages.select(*PAGE, "fetch_id", first.alias("_first"), F.posexplode("_e").alias("pos", "_r"))
     return recs.select(
         *PAGE, "fetch_id", F.col("pos").cast("int").alias("pos"), F.col("_r.record").alias("record"),
-        F.col("_r.value").alias("value"), (F.col("_offset") + F.col("pos")).cast("long").alias("seq"),
+        F.col("_r.value").alias("value"), (F.col("_first") + F.col("pos")).cast("long").alias("seq"),
     )
 
 
 def batch_status(movie_pages: DataFrame, pages: int = 3) -> DataFrame:
     """Per batch: whether each of pages 1..``pages`` has a successful landing, and which are missing."""
     wanted = F.sequence(F.lit(1), F.lit(pages))
-    got = (
-        movie_pages.filter(F.col("http_status") == 200)
-        .groupBy(*BATCH)
-        .agg(F.collect_set(F.when(F.col("page").between(1, pages), F.col("page"))).alias("_got"))
-    )
-    every = movie_pages.select(*BATCH).distinct()
-    status = every.join(got, BATCH, "left").select(
-        *BATCH, F.array_sort(F.array_except(wanted, F.coalesce(F.col("_got"), F.array().cast("array<int>")))).alias("missing_pages")
-    )
+    fetched = F.collect_set(F.when((F.col("http_status") == 200) & F.col("page").between(1, pages), F.col("page")))
+    status = movie_pages.groupBy(*BATCH).agg(F.array_sort(F.array_except(wanted, fetched)).alias("missing_pages"))
     return status.withColumn("complete", F.size("missing_pages") == 0)
 
 
 def complete_batch_records(movie_pages: DataFrame, pages: int = 3) -> tuple[DataFrame, DataFrame]:
-    """(records of batches whose pages were all fetched, report of failed batches with their missing pages)."""
+    """(records of batches whose pages were all fetched, report of failed batches with their missing pages).
+
+    ``seq`` rises in arrival order but has gaps between pages, so that each page is read and parsed
+    only once, without counting its records first.
+    """
     status = batch_status(movie_pages, pages)
     good = status.filter("complete").select(*BATCH)
     failed = status.filter(~F.col("complete")).select(*BATCH, "missing_pages")
-    return batch_records(movie_pages, keep=good), failed
+    return unnested(parsed_pages(movie_pages).join(good, BATCH, "left_semi"), F.shiftleft(F.col("page").cast("long"), 32)), failed
 
 
 def invalid_gate(checked: DataFrame, max_invalid_share: float = 0.05) -> DataFrame:

@@ -18,10 +18,9 @@ from tidewater.sources.files import new_version
 from tidewater.sources.pages import listing_page_records
 from tidewater.sources.tables import append, path_exists, read_table, write_state
 
-#: One row per run: what it did, and the folders that hold its notes, the listings after it and the list published last.
+#: One row per run: what it did, and the folders that hold its notes and the listings after it.
 LEDGER = """run_date date, outcome string, notes long, rejects long, appended long, excluded long, purged long, listings long, call_list long,
-    notes_path string, listings_path string, call_list_path string"""
-PATHS = ["notes_path", "listings_path", "call_list_path"]
+    notes_path string, listings_path string"""
 SYNCED = T.StructType([*LISTINGS_TABLE.fields, T.StructField("fate", T.StringType())])
 
 
@@ -69,8 +68,7 @@ def listing_daily_backfill(spark: SparkSession, folder: str, target: str | None
         valid, _ = split_valid(checked)
     notes = read_table(spark, folder, "listing_notes").select(*NOTES_COLUMNS)
     note_parts = [r["notes_path"] for r in past]
-    latest = {p: past[-1][p] if past else None for p in PATHS}
-    size, taken_to = (past[-1]["listings"], run_time(past[-1]["run_date"], hour)) if past else (0, None)
+    state, size, taken_to = (past[-1]["listings_path"], past[-1]["listings"], run_time(past[-1]["run_date"], hour)) if past else (None, 0, None)
     for day in days:
         now, part = run_time(day, hour), new_version(f"{kept}/parts")
         new = notes.where(F.col("ts_job") <= F.lit(now))
@@ -82,15 +80,15 @@ def listing_daily_backfill(spark: SparkSession, folder: str, target: str | None
         row |= {"appended": 0, "excluded": 0, "purged": 0, "call_list": 0}
         if count and count["passed"]:
             todays = as_listings_rows(valid.where(F.col("fetch_date") == F.lit(day)), now)
-            current = kept_listings(spark, latest["listings_path"]).unionByName(todays)
+            current = kept_listings(spark, state).unionByName(todays)
             log = spark.read.schema(NOTES_LOG).parquet(*note_parts)
-            latest["listings_path"], latest["call_list_path"] = f"{part}/listings", f"{part}/call_list"
-            sync_outcome(current, log, day).select(*SYNCED.names).write.partitionBy("fate").parquet(latest["listings_path"])
-            fates = {r["fate"]: r["count"] for r in spark.read.schema(SYNCED).parquet(latest["listings_path"]).groupBy("fate").count().collect()}
-            published = publish_call_list(kept_listings(spark, latest["listings_path"]), latest["call_list_path"])
+            state = f"{part}/listings"
+            sync_outcome(current, log, day).select(*SYNCED.names).write.partitionBy("fate").parquet(state)
+            fates = {r["fate"]: r["count"] for r in spark.read.schema(SYNCED).parquet(state).groupBy("fate").count().collect()}
+            published = publish_call_list(kept_listings(spark, state), f"{kept}/call_list")
             row |= {"outcome": "done", "appended": count["valid"], "excluded": fates.get("excluded", 0), "purged": fates.get("purged", 0), "call_list": published.count()}
             size = fates.get("kept", 0)
-        row |= {"listings": size, **latest, "notes_path": f"{part}/notes"}
+        row |= {"listings": size, "notes_path": f"{part}/notes", "listings_path": state}
         append(spark.createDataFrame([row], LEDGER).coalesce(1), ledger)
     runs = spark.read.schema(LEDGER).parquet(ledger) if past or days else spark.createDataFrame([], LEDGER)
-    return runs.drop(*PATHS)
+    return runs.drop("notes_path", "listings_path")

@@ -25,6 +25,7 @@ from tidewater.schemas import CALL_LIST_COLUMNS, CALL_SHEET, LISTING_FIELDS, LIS
 from tidewater.session import run_folder
 from tidewater.sources import pages as page_src
 from tidewater.sources import sheets
+from tidewater.sources.files import new_version, switch_version
 from tidewater.sources.tables import append, read_parquet, read_table, table_path, write_state
 from tidewater.streaming.pages import run_listing_ingest
 from tidewater.streaming.runner import landing_glob, read_output
@@ -107,14 +108,14 @@ def current_call_list(spark: SparkSession, folder: str) -> DataFrame:
     return latest.current_call_list(_listings(spark, table_path(folder, "home_listings")))
 
 
-def publish_call_list(listings: DataFrame, export_path: str, include_header: bool = True) -> DataFrame:
-    """Newest row per address, exported as a text grid replacing the old export, then read back."""
-    sheets.export_sheet(latest.current_call_list(listings).select(*CALL_LIST_COLUMNS), export_path, include_header)
+def publish_call_list(listings: DataFrame, exports: str, include_header: bool = True) -> DataFrame:
+    """Newest row per address, exported as a text grid that replaces the last one in ``exports``, then read back."""
+    spark, path = listings.sparkSession, new_version(exports)
+    sheets.export_sheet(latest.current_call_list(listings).select(*CALL_LIST_COLUMNS), path, include_header)
+    switch_version(spark, exports, path)
     if include_header:
-        return sheets.read_sheet(listings.sparkSession, export_path)
-    schema = CALL_SHEET
-    raw = listings.sparkSession.read.options(**sheets.CSV_OPTIONS).option("header", "false").schema(schema).csv(export_path)
-    return sheets.sheet_scan(raw)
+        return sheets.read_sheet(spark, path)
+    return sheets.sheet_scan(spark.read.options(**sheets.CSV_OPTIONS).option("header", "false").schema(CALL_SHEET).csv(path))
 
 
 def call_list_publish(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

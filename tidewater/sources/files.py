@@ -71,6 +71,11 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def switch_version(spark: SparkSession, root: str, path: str) -> None:
+    """Make the version folder ``path``, now complete, the one that readers of ``root`` get."""
+    spark.createDataFrame([(path,)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/versions")
+
+
 def replace_snapshot(df: DataFrame, root: str, table: str | None = None) -> DataFrame:
     """Replace the snapshot under ``root``: write a new version folder, then switch readers to it.
 
@@ -80,7 +85,7 @@ def replace_snapshot(df: DataFrame, root: str, table: str | None = None) -> Data
     """
     spark, path = df.sparkSession, new_version(root)
     df.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(path,)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/versions")
+    switch_version(spark, root, path)
     if table:
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{table}` USING parquet LOCATION '{path}'")
         spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{path}'")

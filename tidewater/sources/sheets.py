@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.text import shortest_decimal_text
 from tidewater.schemas import ANNOTATIONS, ADDRESS, CALL_LIST_COLUMNS, PHONE
+from tidewater.sources.tables import path_exists
 
 CSV_OPTIONS = {
     "quote": '"',
@@ -50,19 +51,13 @@ def as_cells(df: DataFrame) -> DataFrame:
 
 
 def export_sheet(df: DataFrame, path: str, include_header: bool = True) -> None:
-    """Replace the export at ``path`` wholly with ``df`` as a CSV text grid (header optional).
+    """Write ``df`` as a CSV text grid (header optional) to ``path``, a fresh folder.
 
-    Refuses when ``df`` itself reads from ``path``: the overwrite would delete its own input.
+    Refuses a folder that exists already, because the rows being exported may come from it.
     """
-    target = path.rstrip("/")
-    if any(f.split("://", 1)[-1].lstrip("/").startswith(target.split("://", 1)[-1].lstrip("/") + "/") for f in df.inputFiles()):
-        raise ValueError(f"the export at {path} is also an input of the rows being exported")
-    (
-        as_cells(df).write.mode("overwrite").options(**CSV_OPTIONS)
-        .option("header", "true" if include_header else "false")
-        .option("quoteAll", "false")
-        .csv(path)
-    )
+    if path_exists(df.sparkSession, path):
+        raise ValueError(f"there is an export at {path} already")
+    as_cells(df).write.options(**CSV_OPTIONS).option("header", "true" if include_header else "false").option("quoteAll", "false").csv(path)
 
 
 def nonblank_notes_filter(sheet: DataFrame) -> DataFrame:
