@@ -12,14 +12,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tidewater.plans import listings, logs, movies
+from tidewater.plans import listing_history, listing_reports, listings, logs, movie_history, movies
 from tidewater.session import build_session
 
 
 def jobs() -> dict:
     """Every public job of the plan modules: functions whose first two parameters are (spark, folder)."""
     found = {}
-    for module in (listings, logs, movies):
+    for module in (listing_history, listing_reports, listings, logs, movie_history, movies):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
