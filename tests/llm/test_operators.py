@@ -144,6 +144,29 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
     assert {r.doc_id: r.n_links for r in found} == links
 
 
+@pytest.mark.parametrize("rows_in_a_batch", [10_000, 3])
+def test_texts_meet_below_their_deepest_shared_prefix(spark, rows_in_a_batch):
+    """Random paths of few branches in one tree, in one range and in batches of any size."""
+    rnd = random.Random(11)
+    long, wide = near_duplicates.LONG_PREFIX, near_duplicates.LEVEL_BYTES
+    levels = {i: [rnd.choice([0, 0, 0, 255]) for _ in range(long)] for i in range(60)}
+    paths = {i: bytes([0, *(x for level in path for x in [level] * wide)]) for i, path in levels.items()}
+    expected = set()
+    for i, path in paths.items():
+        for length in range(long, 3, -1):
+            first = min((p, j) for j, p in paths.items() if p[: 1 + length * wide] == path[: 1 + length * wide])[1]
+            if first != i:
+                expected.add((min(i, first), max(i, first)))
+                break
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_in_a_batch)
+    try:
+        nodes = spark.createDataFrame([(i, [p]) for i, p in paths.items()], "node long, paths array<binary>")
+        found = near_duplicates.trie_pairs(nodes, 4).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.a, r.b) for r in found} == expected
+
+
 @pytest.mark.parametrize("block_sets", [512, 9])
 def test_links_are_counted_across_blocks(spark, block_sets):
     rnd = random.Random(5)

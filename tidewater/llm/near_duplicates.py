@@ -1,10 +1,11 @@
 """Near-duplicate texts: a MinHash forest proposes pairs, exact Jaccard similarity of word shingles decides.
 
 Each text gets the smallest hashes of its five-word shingles under many hash functions, dealt to
-trees.  Texts whose signatures share a prefix in a tree are candidates.  Long prefixes come first:
-they hold nearly only true copies, which a comparison with one text per prefix joins into groups.
-Then the prefix is shortened until the chance to miss a similar pair is below the target, and only
-texts that are still in different groups are compared, if they share more than common passages.
+trees.  Sorting a tree's signatures lays out its prefix trie: texts below one trie node follow each
+other.  Each text is compared with the first one below the deepest node that they share, so its
+prefix is shortened only as far as it must be, and never beyond the length at which the chance to
+miss a similar pair meets the target.  At that length, texts that are still in different groups are
+compared with the text that shares most prefixes, and then wherever they share a rare shingle.
 The similar pairs within each group are counted at the end, block by block, and never listed.
 """
 
@@ -17,10 +18,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
 from tidewater.llm.components import components, joined_components
-from tidewater.llm.texts import PLAIN_WORDS, gram_hashes, map_texts, mixed, slices, stored, word_hashes
+from tidewater.llm.texts import PLAIN_WORDS, gram_hashes, map_texts, mixed, slices, stored, text_bytes, word_hashes
 from tidewater.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -32,6 +33,8 @@ FILTER_BITS = 23
 #: Sets, and bytes of their hashes, that a block of a group holds on average at most.
 BLOCK_SETS, BLOCK_BYTES = 512, 1 << 20
 COLUMNS = 4096
+#: Bytes that a trie path holds for each level, after one for the tree.
+LEVEL_BYTES = 3
 
 
 def prefix_length(similarity: float, recall: float, trees: int, longest: int) -> int:
@@ -56,7 +59,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def signatures(docs: DataFrame, short: int) -> DataFrame:
-    """``doc_id``, a 128-bit ``set_id`` of the shingle set, and per tree a key of its long and of its short prefix."""
+    """``doc_id``, a 128-bit ``set_id`` of the shingle set, and per tree its path in the trie and a key of its short prefix."""
     random = np.random.default_rng(20_240_101)
     factors = random.integers(0, 1 << 63, TREES * LONG_PREFIX, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     salts = mixed(np.arange(1, TREES + 1, dtype=np.uint64))
@@ -67,6 +70,13 @@ def signatures(docs: DataFrame, short: int) -> DataFrame:
             key = mixed(key + least[:, :, i])
         return key.view(np.int64)
 
+    def paths(least: np.ndarray) -> pa.Array:
+        levels = mixed(least).view(np.uint8).reshape(*least.shape, 8)[..., :LEVEL_BYTES].reshape(-1, TREES, LONG_PREFIX * LEVEL_BYTES)
+        trees = np.broadcast_to(np.arange(TREES, dtype=np.uint8)[:, None], (len(levels), TREES, 1))
+        packed = np.concatenate([trees, levels], axis=2)
+        ends = np.arange(len(levels) * TREES + 1, dtype=np.int32) * packed.shape[2]
+        return pa.Array.from_buffers(pa.binary(), len(levels) * TREES, [None, pa.py_buffer(ends), pa.py_buffer(packed.tobytes())])
+
     def keys(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts)
         sizes = np.array([len(s) for s in sets])
@@ -82,12 +92,45 @@ def signatures(docs: DataFrame, short: int) -> DataFrame:
             ids[filled, 1] = np.add.reduceat(mixed(every ^ factors[0]), starts).view(np.int64)
         least = least.reshape(len(filled), TREES, LONG_PREFIX)
         offsets = np.concatenate([[0], np.cumsum((sizes > 0) * TREES)]).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix(least, n).reshape(-1))) for n in (LONG_PREFIX, short)]
+        lists = [pa.ListArray.from_arrays(pa.array(offsets), values) for values in (paths(least), pa.array(prefix(least, short).reshape(-1)))]
         pair = pa.ListArray.from_arrays(pa.array(np.arange(0, 2 * len(sets) + 1, 2, dtype=np.int32)), pa.array(ids.reshape(-1)))
         return [pair, *lists]
 
-    fields = [StructField(name, ArrayType(LongType())) for name in ("set_id", "long_keys", "short_keys")]
-    return map_texts(docs, "text", fields, keys, ["doc_id"]).select("row.doc_id", "set_id", "long_keys", "short_keys")
+    fields = [StructField("set_id", ArrayType(LongType())), StructField("paths", ArrayType(BinaryType())), StructField("short_keys", ArrayType(LongType()))]
+    return map_texts(docs, "text", fields, keys, ["doc_id"]).select("row.doc_id", "set_id", "paths", "short_keys")
+
+
+def trie_pairs(nodes: DataFrame, short: int) -> DataFrame:
+    """Each node (``node``, ``paths``) with the first one below the deepest trie node that they share, as pairs ``a`` < ``b``.
+
+    The first text below a trie node goes on to the next shorter prefix, down to ``short`` levels.
+    Sorted paths are cut into ranges wherever it suits, so any number of texts may share a path;
+    a trie node that lies in two ranges has a first text in each.
+    """
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, heads = None, np.zeros(LONG_PREFIX + 1, np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            path = text_bytes(batch.column(0))[0].reshape(batch.num_rows, -1)
+            node = batch.column(1).to_numpy()
+            before = np.concatenate([~path[:1] if last is None else last, path[:-1]])
+            shared = np.logical_and.accumulate(path == before, axis=1)
+            other = node
+            for length in range(short, LONG_PREFIX + 1):
+                opened = np.maximum.accumulate(np.where(shared[:, length * LEVEL_BYTES], -1, np.arange(len(node))))
+                head = np.where(opened < 0, heads[length], node[opened])
+                heads[length] = head[-1]
+                other = np.where(head == node, other, head)
+            last = path[-1:].copy()
+            found = np.flatnonzero(other != node)
+            pair = np.sort(np.stack([node[found], other[found]]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], names=["a", "b"])
+
+    order = ["path", "node"]
+    sorted_paths = nodes.select(F.explode("paths").alias("path"), "node").repartitionByRange(*order).sortWithinPartitions(*order)
+    return sorted_paths.mapInArrow(descend, "a long, b long").distinct()
 
 
 def candidate_sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -248,20 +291,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recal
     short = prefix_length(similarity, recall, TREES, LONG_PREFIX)
     signed = stored(signatures(docs, short), "signatures")
     # Equal shingle sets are one node from here on, named by their smallest doc_id.
-    filled = signed.where(F.size("long_keys") > 0).where("doc_id is not null")
+    filled = signed.where(F.size("paths") > 0).where("doc_id is not null")
     sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n"))
     sets = stored(sets, "shingle_sets")
     nodes = filled.join(sets.select("node"), filled["doc_id"] == sets["node"], "left_semi").dropDuplicates(["doc_id"])
 
-    def bucketed(column: str) -> DataFrame:
-        """Nodes that share a prefix, with its pivot: the node whose prefixes are shared most, so the likely original of many copies."""
-        keyed = nodes.select(F.col("doc_id").alias("node"), F.explode(column).alias("key"))
-        shared = keyed.join(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
-        shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("score")), "node")
-        pivots = shared.groupBy("key").agg(F.max(F.struct("score", (-F.col("node")).alias("node"))).alias("top"))
-        return shared.select("key", "node").join(pivots.select("key", (-F.col("top.node")).alias("pivot")), "key")
-
-    buckets = stored(bucketed("short_keys"), "short_prefixes")
+    # Nodes that share a short prefix, with its pivot: the node whose prefixes are shared most, so the likely original of many copies.
+    keyed = nodes.select(F.col("doc_id").alias("node"), F.explode("short_keys").alias("key"))
+    shared = keyed.join(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
+    shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("score")), "node")
+    pivots = shared.groupBy("key").agg(F.max(F.struct("score", (-F.col("node")).alias("node"))).alias("top"))
+    buckets = stored(shared.select("key", "node").join(pivots.select("key", (-F.col("top.node")).alias("pivot")), "key"), "short_prefixes")
     shingles = stored(candidate_sets(docs, buckets.select(F.col("node").alias("doc_id"))), "candidate_shingles").dropDuplicates(["doc_id"])
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -277,12 +317,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recal
         named = roots.select(F.col("node").alias(column), F.col("root").alias(root))
         return rows.join(named, column, "left").withColumn(root, F.coalesce(root, column))
 
-    def to_pivot(rows: DataFrame) -> DataFrame:
-        return rows.where("node <> pivot").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
-
-    roots = components(confirmed(to_pivot(bucketed("long_keys"))))
+    roots = components(confirmed(trie_pairs(nodes.select(F.col("doc_id").alias("node"), "paths"), short)))
     apart = grouped(grouped(buckets, roots), roots, "pivot", "pivot_root").where("root <> pivot_root")
-    roots = joined_components(roots, confirmed(to_pivot(apart)))
+    to_pivot = apart.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
+    roots = joined_components(roots, confirmed(to_pivot))
     # What is left in other groups is compared when it shares one of its rarest shingles.
     members = stored(grouped(buckets.select("key", "node"), roots), "grouped_prefixes")
     split = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
