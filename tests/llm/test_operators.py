@@ -292,6 +292,32 @@ def test_language_with_many_copies_of_one_text(spark):
     assert set(model.languages) == {lang for lang, _ in rows}
 
 
+def test_sample_of_a_language_does_not_grow_with_its_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_TEXTS", 0.02)
+    rows = spark.range(5_000_000).selectExpr("'en' as lang", "concat('text ', id) as text")
+    # One text in 250 million is wanted, so none of these is taken.
+    assert language.fit(rows).languages == []
+
+
+def test_result_columns_over_tables(spark, docs, texts, tmp_path):
+    """The digests and flags that the jobs over whole tables add to their operators' results."""
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items = [("b", " ".join(texts[3].split()[5:25])), ("a", " ".join(texts[3].split()[40:52])), ("c", "found nowhere at all")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = lambda job: {r.doc_id: r for r in job(spark, str(tmp_path)).collect()}
+    languages, leaks, rules, tokens = map(rows, (language.document_languages, benchmarks.document_contamination, quality.document_quality, token_files.document_token_files))
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        text = text or ""
+        assert languages[i].held_out == (zlib.crc32(str(i).encode()) % 4 == 2)
+        names = ["a", "b"] if i == 3 else []
+        assert (leaks[i].n_items, leaks[i].items_sha256) == (len(names), hashlib.sha256(",".join(names).encode()).hexdigest())
+        assert (leaks[i].n_hit, leaks[i].contaminated) == ((32, True) if i == 3 else (0, False))
+        assert rules[i].n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        ids = [*reference.encode(text, add_special_tokens=False).ids, 0]
+        assert tokens[i].ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 def test_page_layout():
     page = (
         "<title>no</title><p>One<p>two <b>bold</b>  x<br>next<ul><li>a<li>b<ol><li>c<li>d</ol></ul>"

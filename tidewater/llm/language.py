@@ -89,8 +89,9 @@ def fit(labelled: DataFrame) -> Model:
     labelled = labelled.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
     # Copies are chosen together, so the chance depends on the number of different texts.
     texts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n_texts"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n_texts")
-    chosen = labelled.join(F.broadcast(texts), "lang").where(chance < 1_000_000 * SAMPLE_TEXTS).groupBy("lang", F.md5("text").alias("id")).agg(F.min("text").alias("text"))
+    # A text's place between 0 and 1, fine enough for any number of texts.
+    place = F.xxhash64("text") / F.lit(2.0**64) + 0.5
+    chosen = labelled.join(F.broadcast(texts), "lang").where(place * F.col("n_texts") < SAMPLE_TEXTS).groupBy("lang", F.md5("text").alias("id")).agg(F.min("text").alias("text"))
     sample = stored(chosen.select("lang", "text"), "language_sample")
 
     def spread(group: pd.DataFrame) -> pd.DataFrame:
