@@ -37,13 +37,14 @@ def latest_note_per_listing(notes: DataFrame) -> DataFrame:
     return latest_per_key(notes, [PHONE, ADDRESS], ["ts_job", *ANNOTATIONS], notes.columns)
 
 
-def current_call_list(listings: DataFrame) -> DataFrame:
-    """Newest listing row per street address, without the load stamp.
+def current_call_list(listings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Newest listing row per street address, without the load stamp; with ``by``, one such list for each value of these columns.
 
     The address is compared exactly; equal addresses in two cities are one group.  Ties go to the row
     greatest on the other output columns in schema order.
     """
     output = [c for c in listings.columns if c != "ingestion_ts"]
-    rest = [c for c in output if c != ADDRESS]
-    best = listings.groupBy(ADDRESS).agg(F.max(F.struct("ingestion_ts", *rest)).alias("_best"))
-    return best.select(*[F.col(ADDRESS) if c == ADDRESS else F.col(f"_best.{c}").alias(c) for c in output])
+    keys = [*by, ADDRESS]
+    rest = [c for c in output if c not in keys]
+    best = listings.groupBy(*keys).agg(F.max(F.struct("ingestion_ts", *rest)).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in output])

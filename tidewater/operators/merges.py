@@ -17,26 +17,33 @@ from tidewater.operators.latest import latest_note_per_listing, latest_note_per_
 from tidewater.schemas import ANNOTATIONS, ADDRESS, GOLD_COLUMNS, GOLD_METRICS, PHONE
 
 
-def _copy_from_match(listings: DataFrame, notes: DataFrame, keys: list[str], cols: list[str], tag: str) -> DataFrame:
-    """Left-join ``notes`` (unique on ``keys``) and overwrite ``cols`` on matched rows, '' and NULL included."""
-    right = notes.select(*keys, *[F.col(c).alias(f"{tag}{c}") for c in cols], F.lit(True).alias(f"{tag}matched"))
-    joined = listings.join(right, keys, "left")
+def _copy_from_match(listings: DataFrame, notes: DataFrame, keys: list[str], cols: list[str], tag: str, at: str | None = None) -> DataFrame:
+    """Left-join ``notes`` (unique on ``keys``) and overwrite ``cols`` on matched rows, '' and NULL included.
+
+    With ``at``, a column of ``listings``, a key may have many notes, of which the one with ``since <= at < until`` counts.
+    """
+    times = ["since", "until"] if at else []
+    right = notes.select(*[F.col(c).alias(f"{tag}{c}") for c in [*dict.fromkeys([*keys, *cols]), *times]], F.lit(True).alias(f"{tag}matched"))
+    on = [F.col(k) == F.col(f"{tag}{k}") for k in keys]
+    if at:
+        on += [F.col(f"{tag}since") <= F.col(at), F.col(at) < F.col(f"{tag}until")]
+    joined = listings.join(right, on, "left")
     matched = F.col(f"{tag}matched").isNotNull()
     out = [F.when(matched, F.col(f"{tag}{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in listings.columns]
     return joined.select(*out)
 
 
-def phone_exclusion_merge(listings: DataFrame, latest_phone_notes: DataFrame) -> DataFrame:
+def phone_exclusion_merge(listings: DataFrame, latest_phone_notes: DataFrame, at: str | None = None) -> DataFrame:
     """Every listing whose phone equals a note's phone takes that note's exclusion flag.
 
     Equality is exact: '' matches '', NULL matches nothing (an equi-join never matches NULL).
     """
-    return _copy_from_match(listings, latest_phone_notes, [PHONE], ["EXCLUDE_FROM_CALLS"], "_p_")
+    return _copy_from_match(listings, latest_phone_notes, [PHONE], ["EXCLUDE_FROM_CALLS"], "_p_", at)
 
 
-def listing_notes_merge(listings: DataFrame, latest_pair_notes: DataFrame) -> DataFrame:
+def listing_notes_merge(listings: DataFrame, latest_pair_notes: DataFrame, at: str | None = None) -> DataFrame:
     """Every listing whose phone and address both equal a note's takes all four annotations of it."""
-    return _copy_from_match(listings, latest_pair_notes, [PHONE, ADDRESS], ANNOTATIONS, "_n_")
+    return _copy_from_match(listings, latest_pair_notes, [PHONE, ADDRESS], ANNOTATIONS, "_n_", at)
 
 
 def filled(c: Column) -> Column:
@@ -49,18 +56,14 @@ def excluded_listing_delete(listings: DataFrame) -> DataFrame:
     return listings.filter(~filled(F.col("EXCLUDE_FROM_CALLS")))
 
 
-def stale(as_of: date) -> Column:
-    """True for rows loaded (UTC date) before ``as_of`` with no call, email or note annotation.
-
-    The exclusion flag plays no part; a row without a load stamp is never stale.
-    """
-    empty = ~(filled(F.col("ALREADY_CALLED")) | filled(F.col("SEND_EMAIL")) | filled(F.col("NOTES")))
-    return F.coalesce(empty & (F.to_date("ingestion_ts") < F.lit(as_of)), F.lit(False))
+def unworked() -> Column:
+    """True for rows with no call, email or note annotation; the exclusion flag plays no part."""
+    return ~(filled(F.col("ALREADY_CALLED")) | filled(F.col("SEND_EMAIL")) | filled(F.col("NOTES")))
 
 
 def stale_listing_purge(listings: DataFrame, as_of: date) -> DataFrame:
-    """Remove the rows that are stale as of ``as_of``."""
-    return listings.filter(~stale(as_of))
+    """Remove the unworked rows loaded (UTC date) before ``as_of``; a row without a load stamp is never stale."""
+    return listings.filter(~F.coalesce(unworked() & (F.to_date("ingestion_ts") < F.lit(as_of)), F.lit(False)))
 
 
 def annotated(listings: DataFrame, notes: DataFrame) -> DataFrame:
@@ -76,12 +79,6 @@ def notes_sync(listings: DataFrame, notes: DataFrame, as_of: date) -> DataFrame:
     return stale_listing_purge(excluded_listing_delete(annotated(listings, notes)), as_of)
 
 
-def sync_outcome(listings: DataFrame, notes: DataFrame, as_of: date) -> DataFrame:
-    """Every row after the notes were copied, with ``fate``: 'excluded' or 'purged' if ``notes_sync`` deletes it, else 'kept'."""
-    fate = F.when(filled(F.col("EXCLUDE_FROM_CALLS")), "excluded").when(stale(as_of), "purged").otherwise("kept")
-    return annotated(listings, notes).withColumn("fate", fate)
-
-
 def merge_upsert(target: DataFrame, source: DataFrame, key: str = "id", update: list[str] = GOLD_METRICS,
                  columns: list[str] = GOLD_COLUMNS) -> DataFrame:
     """Upsert ``source`` (unique on ``key``) into ``target``.

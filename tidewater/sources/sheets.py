@@ -50,14 +50,14 @@ def as_cells(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def export_sheet(df: DataFrame, path: str, include_header: bool = True) -> None:
-    """Write ``df`` as a CSV text grid (header optional) to ``path``, a fresh folder.
+def export_sheet(df: DataFrame, path: str, include_header: bool = True, by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as a CSV text grid (header optional) to ``path``, a fresh folder; with ``by``, one grid for each value of these columns.
 
     Refuses a folder that exists already, because the rows being exported may come from it.
     """
     if path_exists(df.sparkSession, path):
         raise ValueError(f"there is an export at {path} already")
-    as_cells(df).write.options(**CSV_OPTIONS).option("header", "true" if include_header else "false").option("quoteAll", "false").csv(path)
+    as_cells(df).write.options(**CSV_OPTIONS).option("header", "true" if include_header else "false").option("quoteAll", "false").partitionBy(*by).csv(path)
 
 
 def nonblank_notes_filter(sheet: DataFrame) -> DataFrame:
