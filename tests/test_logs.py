@@ -279,3 +279,14 @@ def test_titles_of_entries(spark):
     entries = ['{"textPayload": "", "protoPayload": {"status": {"message": "made up"}}, "logName": "l"}', '{"jsonPayload": {"message": 5}, "logName": "l"}', '{"jsonPayload": {"message": " "}}', "{}"]
     df = spark.createDataFrame([(i, e) for i, e in enumerate(entries)], "i int, e string").selectExpr("i", "parse_json(e) as v")
     assert [r[1] for r in sorted(df.select("i", jobs.ops.title(df["v"])).collect())] == ["made up", "l", " ", ""]
+
+
+@pytest.mark.parametrize("job", [jobs.alert_digest])
+def test_messages_are_put_in_order_without_gathering_them(spark, monkeypatch, job):
+    """Spark gathers up to 300 sort keys for each range it deals rows to, so few messages need few ranges, and keys without their data."""
+    kind, dealt = type(spark.range(0)), []
+    deal = kind.repartitionByRange
+    monkeypatch.setattr(kind, "repartitionByRange", lambda df, *args: dealt.append(args) or deal(df, *args))
+    folder = landing(spark, [[message(i, json.dumps({**BASE, "insertId": str(i)})) for i in range(30)]])
+    assert job(spark, folder).count() == (1 if job is jobs.alert_digest else 0 if job is jobs.log_dead_letter else 30)
+    assert dealt and all(ranges == 1 and not any("data" in str(c) for c in order) for ranges, *order in dealt)
