@@ -281,7 +281,7 @@ def test_titles_of_entries(spark):
     assert [r[1] for r in sorted(df.select("i", jobs.ops.title(df["v"])).collect())] == ["made up", "l", " ", ""]
 
 
-@pytest.mark.parametrize("job", [jobs.alert_digest, jobs.log_alert_run, jobs.log_dead_letter, jobs.log_stream_drain])
+@pytest.mark.parametrize("job", [jobs.alert_digest, jobs.log_alert_run, jobs.log_dead_letter, jobs.log_stream_drain, jobs.log_stream_restart])
 def test_messages_are_put_in_order_without_gathering_them(spark, monkeypatch, job):
     """Spark gathers up to 300 sort keys for each range it deals rows to, so few messages need few ranges, and keys without their data."""
     kind, dealt = type(spark.range(0)), []
