@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import latest, merges
+from tidewater.operators import latest, lifetimes, merges
 from tidewater.operators import movies as movie_ops
 from tidewater.operators.contracts import movie_contract, project_listing_defaults
 from tidewater.operators.contracts import county_allowlist as county_rule_columns
@@ -300,11 +300,10 @@ def listing_history_replay(spark: SparkSession, folder: str, system: str = SYSTE
     """Replay the daily listing cycle for every fetch day in date order and return the final listings.
 
     Every stored listing enters the state on the day it was loaded, and those without a load time
-    are there from the start.  All days' fetched records are windowed, validated, reconciled per
-    day and stamped in one pass; then each day, in order, adds the day's stored rows and its
-    fetched rows (if their counts reconcile), syncs the notes recorded up to that day's run and
-    purges as of the day.  Each day's state is written before the next starts, which also cuts
-    the lineage.
+    are there from the start.  Each day adds its stored rows and its fetched rows (if their counts
+    reconcile), syncs the notes recorded up to that day's run and purges as of the day.  What the days
+    delete is found for all of them at once, so no day's state is rewritten for the next; the last
+    day's sync then gives the rows that are left their annotations.
     """
     run = run_folder(spark, "listing_history_replay")
     records = _records(spark, folder)
@@ -314,22 +313,15 @@ def listing_history_replay(spark: SparkSession, folder: str, system: str = SYSTE
     quarantine(checked, ["page_url", "fetch_date", "pos"]).write.mode("overwrite").parquet(f"{run}/quarantine")
     passed = [r["fetch_date"] for r in count_reconcile(checked, ["fetch_date"]).filter("passed").select("fetch_date").collect()]
     valid, _ = split_valid(checked)
-    stamp = F.to_utc_timestamp(F.make_timestamp_ntz(F.year("fetch_date"), F.month("fetch_date"), F.dayofmonth("fetch_date"), F.lit(hour), F.lit(0), F.lit(0)), "UTC")
-    appended = f"{run}/appended"
-    rows = as_listings_rows(valid.withColumn("_stamp", stamp), F.col("_stamp")).withColumn("_day", F.to_date("ingestion_ts"))
-    rows.repartitionByRange("_day", "UnparsedAddress").write.partitionBy("_day").parquet(appended)
+    stamp = F.timestamp_seconds(F.unix_date("fetch_date").cast("long") * 86400 + hour * 3600)
     stored = _listings(spark, table_path(folder, "home_listings"))
-    loaded = F.to_date("ingestion_ts")
-    dates = records.select("fetch_date").union(stored.select(loaded)).where("fetch_date is not null").distinct()
+    dates = records.select("fetch_date").union(stored.select(F.to_date("ingestion_ts"))).where("fetch_date is not null").distinct()
     days = sorted(r["fetch_date"] for r in dates.collect())
-    state = write_state(stored.filter(F.col("ingestion_ts").isNull()), f"{run}/state=start")
-    notes = _notes(spark, table_path(folder, "listing_notes"))
-    for i, day in enumerate(days):
-        run_ts = datetime(day.year, day.month, day.day, hour, 0, tzinfo=timezone.utc)
-        current = state.unionByName(stored.filter(loaded == F.lit(day)))
-        if day in passed:
-            todays = spark.read.parquet(appended).filter(F.col("_day") == F.lit(day)).select(*LISTINGS_COLUMNS)
-            current = current.unionByName(todays)
-        known = notes.filter(F.col("ts_job") <= F.lit(run_ts))
-        state = write_state(merges.notes_sync(current, known, day).select(*LISTINGS_COLUMNS), f"{run}/state={i:04d}")
-    return state
+    if not days:
+        return write_state(stored, f"{run}/home_listings")
+    times = [datetime(day.year, day.month, day.day, hour, tzinfo=timezone.utc) for day in days]
+    notes = _notes(spark, table_path(folder, "listing_notes")).where(F.col("ts_job") <= F.lit(times[-1]))
+    newest = lifetimes.newest_notes(notes.withColumn("since", lifetimes.first_run_at(times, F.col("ts_job"))))
+    every = stored.unionByName(as_listings_rows(valid.where(F.col("fetch_date").isin(passed)), stamp))
+    left = lifetimes.lifetimes(lifetimes.loaded(every, days), *newest, len(days)).where("fate = 'kept'")
+    return write_state(merges.notes_sync(left.select(*LISTINGS_COLUMNS), notes, days[-1]), f"{run}/home_listings")
