@@ -4,6 +4,8 @@ import collections
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -166,3 +168,13 @@ def test_tables_without_rows_or_ids(spark):
     rows = [(None, "a b c", "en", "s", "", 0, "", 0), (4, "a b c", "en", "s", "", 0, "", 0), (None, "other words here", "en", "s", "", 0, "", 0)]
     found = fingerprints.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in found if r.component_id) == [(0, 4), (4, 4)] and len(found) == 3
+
+
+def test_a_tally_hands_its_phrases_on_in_parts(monkeypatch):
+    monkeypatch.setattr(phrases, "BATCH_PHRASES", 4)
+    tally = phrases.Tally(np.full((1 << phrases.BITMAP_BITS) // 8, 255, dtype=np.uint8), None)
+    tally.add(["en", "de"], pa.array(["A b\ta  b, c", "a"]))
+    batches = list(tally.rows())
+    rows = [tuple(r[c] for c in ("lang", "phrase", "n")) for batch in batches for r in batch.to_pylist()]
+    assert [batch.num_rows for batch in batches] == [4, 4, 1]
+    assert sorted(rows) == [("de", "a", 1), *(("en", p, n) for p, n in [("a", 2), ("a b", 2), ("a b a", 1), ("a b a b", 1), ("b", 2), ("b a", 1), ("b a b", 1), ("c", 1)])]

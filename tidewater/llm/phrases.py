@@ -31,6 +31,8 @@ SHARDS = 3
 BITMAP_BITS = 25
 #: Bytes of text whose counts a task holds before it hands them on.
 HELD_BYTES = 8 << 20
+#: Phrases whose texts are put together at a time.
+BATCH_PHRASES = 100_000
 #: Parts in which a language's phrases are ranked before the last ranking.
 RANKING_PARTS = 64
 
@@ -109,25 +111,30 @@ class Tally:
         known = marked(bits, shorter)
         return known[:-1] & known[1:]
 
-    def rows(self) -> pa.RecordBatch:
+    def rows(self) -> Iterator[pa.RecordBatch]:
         """``lang``, ``phrase``, ``slot`` (its bit) and ``n``, once for each phrase held; the tally starts anew."""
         keys, times, starts, ends, codes = (np.concatenate(x) for x in zip(*self.found))
-        known, one, owner = np.unique(keys, return_index=True, return_inverse=True)
-        sizes = (ends - starts)[one]
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        place = np.repeat(starts[one] - offsets[:-1], sizes) + np.arange(offsets[-1])
-        phrases = pa.LargeStringArray.from_buffers(len(one), pa.py_buffer(offsets), pa.py_buffer(np.concatenate(self.raw)[place]))
-        batch = pa.RecordBatch.from_arrays(
-            [
-                pa.array(list(self.langs), pa.string()).take(pa.array(codes[one])),
-                pc.replace_substring_regex(phrases, " +", " ").cast(pa.string()),
-                pa.array((known >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)),
-                pa.array(np.bincount(owner, times, len(known)).astype(np.int64)),
-            ],
-            names=["lang", "phrase", "slot", "n"],
-        )
+        raw, langs = np.concatenate(self.raw), pa.array(list(self.langs), pa.string())
         self.clear()
-        return batch
+        known, one, owner = np.unique(keys, return_index=True, return_inverse=True)
+        counts = np.bincount(owner, times, len(known)).astype(np.int64)
+        starts, ends, codes = starts[one], ends[one], codes[one]
+        del keys, times, one, owner
+        for i in range(0, len(known), BATCH_PHRASES):
+            part = slice(i, i + BATCH_PHRASES)
+            sizes = ends[part] - starts[part]
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            place = np.repeat(starts[part] - offsets[:-1], sizes) + np.arange(offsets[-1])
+            phrases = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(raw[place]))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    langs.take(pa.array(codes[part])),
+                    pc.replace_substring_regex(phrases, " +", " ").cast(pa.string()),
+                    pa.array((known[part] >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)),
+                    pa.array(counts[part]),
+                ],
+                names=["lang", "phrase", "slot", "n"],
+            )
 
 
 def scanned(shard: DataFrame, frequent: np.ndarray, counted: np.ndarray | None) -> DataFrame:
@@ -145,11 +152,11 @@ def scanned(shard: DataFrame, frequent: np.ndarray, counted: np.ndarray | None)
                     for piece in short_parts(texts[0].as_buffer().to_pybytes(), 1 << 20):
                         tally.add(langs, pa.array([piece], pa.large_binary()))
                         if tally.bytes >= HELD_BYTES:
-                            yield tally.rows()
+                            yield from tally.rows()
                 if tally.bytes >= HELD_BYTES:
-                    yield tally.rows()
+                    yield from tally.rows()
         if tally.found:
-            yield tally.rows()
+            yield from tally.rows()
 
     counts = shard.select("lang", "text").mapInArrow(count, "lang string, phrase string, slot long, n long")
     return counts.groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n"))
